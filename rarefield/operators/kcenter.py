@@ -63,9 +63,9 @@ def _nearest_expr(centers_col: str) -> F.Column:
 
 def _centers_frame(
     spark: SparkSession, trav: Traversal, key_type: T.DataType, coords_type: T.DataType,
-    group_types: list[T.DataType],
+    group_types: list[T.DataType], groups: set,
 ) -> DataFrame:
-    """One row per group holding its centers as an array of (rank, coords)."""
+    """One row per given group holding its centers as an array of (rank, coords)."""
     center = T.StructType(
         [T.StructField("rank", T.IntegerType()), T.StructField("coords", coords_type)]
     )
@@ -76,6 +76,7 @@ def _centers_frame(
     rows = [
         (*group, [(r + 1, coords) for r, (_, coords, _) in enumerate(chosen)])
         for group, chosen in trav.centers.items()
+        if group in groups
     ]
     return spark.createDataFrame(rows, schema)
 
@@ -110,9 +111,11 @@ def farthest_first(
 
     active = set(trav.centers)
     while active:
-        centers = _centers_frame(spark, trav, fields["key"], fields["coords"], group_types)
-        n_rows = sum(len(v) for v in trav.centers.values())
-        nearest = _attach(base, centers.where(_group_filter(group_cols, active)), group_cols, n_rows)
+        centers = _centers_frame(
+            spark, trav, fields["key"], fields["coords"], group_types, active
+        )
+        n_rows = sum(len(trav.centers[g]) for g in active)
+        nearest = _attach(base, centers, group_cols, n_rows)
         dist = F.sqrt(_nearest_expr("_centers")["d2"])
         best = (
             nearest.select(*group_cols, "key", "coords", dist.alias("dist"))
@@ -135,13 +138,6 @@ def farthest_first(
     return trav
 
 
-def _group_filter(group_cols: list[str], groups: set) -> F.Column:
-    """Keep the rows of the given groups (a short literal list)."""
-    if len(group_cols) == 1:
-        return F.col(group_cols[0]).isin([g[0] for g in groups])
-    return F.struct(*group_cols).isin([F.struct(*[F.lit(v) for v in g]) for g in groups])
-
-
 def centers_frame(spark: SparkSession, trav: Traversal, points: DataFrame) -> DataFrame:
     """(group..., center_rank, key, coords, added_distance) of a traversal."""
     fields = {f.name: f.dataType for f in points.schema.fields}
