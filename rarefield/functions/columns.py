@@ -63,11 +63,13 @@ def parse_decimal(field: Column) -> Column:
 def uniform(seed: int, tag: str, *cols: Column) -> Column:
     """Repeatable uniform double in [0, 1) from a seed, a tag and key columns.
 
-    The top 53 bits of a 64-bit xxHash of (seed, tag, keys) become the
-    mantissa, so equal inputs give equal values on any partitioning.
+    The first 13 hex digits (52 bits) of the MD5 of "seed:tag:key:..." are
+    divided by 2**52.  Equal inputs give equal values on any partitioning,
+    and any engine with MD5 can reproduce them.
     """
-    h = F.xxhash64(F.lit(int(seed)), F.lit(tag), *cols)
-    return F.shiftrightunsigned(h, 11).cast("double") * F.lit(2.0 ** -53)
+    text = F.concat_ws(":", F.lit(str(int(seed))), F.lit(tag), *[c.cast("string") for c in cols])
+    digits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint")
+    return digits.cast("double") / F.lit(float(2 ** 52))
 
 
 def squared_distance(a: Column, b: Column) -> Column:
