@@ -9,6 +9,7 @@ that folder instead of a recomputation from the raw input.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +18,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of this session.
 
-    It comes from the SparkContext or from ``spark.checkpoint.dir``; the
-    library never invents one, because a folder local to one machine would
-    not survive on a cluster.
+    It comes from the SparkContext or from ``spark.checkpoint.dir``.  Only a
+    session in local mode, where every task runs on one machine, gets a fresh
+    temporary folder when none is set; on a cluster a missing setting is an
+    error, because a machine-local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured and sc.master.startswith("local"):
+        configured = tempfile.mkdtemp(prefix="rarefield-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
