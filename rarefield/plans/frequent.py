@@ -89,7 +89,7 @@ def frequent_items_whole_stream(spark: SparkSession, tables_dir: str, phi: float
     return fq.whole_stream_frequent_items(items, phi)
 
 
-_ITEMS_SQL = """
+PREFIX_ITEMS_SQL = """
 WITH records AS (
     SELECT DISTINCT stream_id, seq, received_at, payload FROM item_events
 ),
@@ -148,16 +148,16 @@ reported AS (
     SELECT stream_id, 'sticky' AS method, item FROM sticky_reported
 )"""
 
-ITEM_COUNTS_SQL = _ITEMS_SQL + "\nSELECT stream_id, item, freq FROM counts"
+ITEM_COUNTS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, item, freq FROM counts"
 
-FREQUENT_ITEMS_SQL = _ITEMS_SQL + "\nSELECT stream_id, item, freq FROM truth"
+FREQUENT_ITEMS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, item, freq FROM truth"
 
 FIRST_N_ITEMS_SQL = (
-    _ITEMS_SQL + "\nSELECT stream_id, seq, position::BIGINT AS position, item FROM prefix"
+    PREFIX_ITEMS_SQL + "\nSELECT stream_id, seq, position::BIGINT AS position, item FROM prefix"
 )
 
 PREFIX_CUTOFF_SQL = (
-    _ITEMS_SQL
+    PREFIX_ITEMS_SQL
     + """
 SELECT s.stream_id, coalesce(p.items_seen, 0)::BIGINT AS items_seen,
        coalesce(p.items_seen, 0) = 10000 AS complete, p.cutoff_seq,
@@ -169,7 +169,7 @@ LEFT JOIN (SELECT stream_id, count(*) AS items_seen, max(seq) AS cutoff_seq,
 )
 
 FREQUENT_ITEMS_WHOLE_STREAM_SQL = (
-    _ITEMS_SQL
+    PREFIX_ITEMS_SQL
     + """
 SELECT c.stream_id, c.item, c.freq, c.freq::DOUBLE / t.total::DOUBLE AS share
 FROM (SELECT stream_id, item, count(*)::BIGINT AS freq FROM items GROUP BY stream_id, item) c
@@ -276,25 +276,25 @@ def frequent_items_report(
     return fq.report(job.cutoffs, job.counts(), job.truth(phi), sample, sticky, sticky_reported)
 
 
-RESERVOIR_SAMPLE_SQL = _ITEMS_SQL + "\nSELECT stream_id, seq, item FROM sample"
+RESERVOIR_SAMPLE_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, seq, item FROM sample"
 
 RESERVOIR_FREQUENT_ITEMS_SQL = (
-    _ITEMS_SQL + "\nSELECT stream_id, item, count(*)::BIGINT AS sampled FROM sample GROUP BY stream_id, item"
+    PREFIX_ITEMS_SQL + "\nSELECT stream_id, item, count(*)::BIGINT AS sampled FROM sample GROUP BY stream_id, item"
 )
 
-STICKY_COUNTS_SQL = _ITEMS_SQL + "\nSELECT stream_id, item, est_freq FROM sticky"
+STICKY_COUNTS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, item, est_freq FROM sticky"
 
-STICKY_FREQUENT_ITEMS_SQL = _ITEMS_SQL + "\nSELECT stream_id, item, est_freq FROM sticky_reported"
+STICKY_FREQUENT_ITEMS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, item, est_freq FROM sticky_reported"
 
 LABEL_ESTIMATES_SQL = (
-    _ITEMS_SQL
+    PREFIX_ITEMS_SQL
     + """
 SELECT r.stream_id, r.method, r.item, CASE WHEN t.item IS NULL THEN '-' ELSE '+' END AS label
 FROM reported r LEFT JOIN truth t ON r.stream_id = t.stream_id AND r.item = t.item"""
 )
 
 MISSED_FREQUENT_ITEMS_SQL = (
-    _ITEMS_SQL
+    PREFIX_ITEMS_SQL
     + """
 SELECT t.stream_id, 'reservoir' AS method, t.item, t.freq FROM truth t
 WHERE NOT EXISTS (SELECT 1 FROM reported r
@@ -306,7 +306,7 @@ WHERE NOT EXISTS (SELECT 1 FROM reported r
 )
 
 FREQUENT_ITEMS_REPORT_SQL = (
-    _ITEMS_SQL
+    PREFIX_ITEMS_SQL
     + """,
 seen AS (SELECT stream_id, count(*) AS items_seen FROM prefix GROUP BY stream_id),
 per_method AS (
@@ -463,10 +463,10 @@ def item_stream_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-READ_ITEMS_SQL = _ITEMS_SQL + "\nSELECT stream_id, seq, item, received_at FROM items"
+READ_ITEMS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, seq, item, received_at FROM items"
 
 REJECTED_ITEM_PAYLOADS_SQL = (
-    _ITEMS_SQL + "\nSELECT stream_id, seq, payload, received_at FROM typed WHERE item IS NULL"
+    PREFIX_ITEMS_SQL + "\nSELECT stream_id, seq, payload, received_at FROM typed WHERE item IS NULL"
 )
 
 REDELIVERED_ITEMS_SQL = """

@@ -542,3 +542,47 @@ LEFT JOIN (
            min(y) AS min_y, max(y) AS max_y, count(DISTINCT (x, y)) AS distinct_locations
     FROM usable GROUP BY set_id) u USING (set_id)"""
 )
+
+OUTLIER_PARAMETER_SWEEP_SQL = (
+    "WITH"
+    + _USABLE_POINTS_SQL
+    + """,
+ds AS (
+    SELECT unnest([CAST('0.5' AS DOUBLE), CAST('1.0' AS DOUBLE), CAST('2.0' AS DOUBLE), CAST('4.0' AS DOUBLE)]) AS d
+),
+ms AS (SELECT unnest([1, 5, 10, 50])::BIGINT AS m),
+balls AS (
+    SELECT ds.d, a.set_id, a.point_id, count(*) AS ball_size
+    FROM ds, usable a JOIN usable b
+      ON a.set_id = b.set_id
+     AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= ds.d
+    GROUP BY ds.d, a.set_id, a.point_id
+),
+cells AS (
+    SELECT ds.d, set_id, CAST(floor(x / (ds.d / (2 * sqrt(2)))) AS BIGINT) AS i,
+           CAST(floor(y / (ds.d / (2 * sqrt(2)))) AS BIGINT) AS j, count(*) AS size
+    FROM ds, usable GROUP BY ds.d, set_id, i, j
+),
+blocks AS (
+    SELECT a.d, a.set_id, a.size,
+           sum(CASE WHEN abs(b.i - a.i) <= 1 AND abs(b.j - a.j) <= 1 THEN b.size ELSE 0 END) AS n3,
+           sum(b.size) AS n7
+    FROM cells a JOIN cells b
+      ON a.d = b.d AND a.set_id = b.set_id
+     AND b.i BETWEEN a.i - 3 AND a.i + 3 AND b.j BETWEEN a.j - 3 AND a.j + 3
+    GROUP BY a.d, a.set_id, a.i, a.j, a.size
+),
+exact_counts AS (
+    SELECT b.d, b.set_id, ms.m, count(*) FILTER (WHERE b.ball_size <= ms.m) AS exact_outliers
+    FROM balls b, ms GROUP BY b.d, b.set_id, ms.m
+),
+grid_counts AS (
+    SELECT c.d, c.set_id, ms.m,
+           coalesce(sum(c.size) FILTER (WHERE c.n7 <= ms.m), 0) AS sure_outliers,
+           coalesce(sum(c.size) FILTER (WHERE c.n3 <= ms.m AND c.n7 > ms.m), 0) AS uncertain_points
+    FROM blocks c, ms GROUP BY c.d, c.set_id, ms.m
+)
+SELECT g.set_id, g.d, g.m, e.exact_outliers::BIGINT AS exact_outliers,
+       g.sure_outliers::BIGINT AS sure_outliers, g.uncertain_points::BIGINT AS uncertain_points
+FROM grid_counts g JOIN exact_counts e USING (d, set_id, m)"""
+)

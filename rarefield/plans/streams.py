@@ -12,15 +12,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rarefield.operators import frequent as fq
-from rarefield.operators.grid import check_count
 from rarefield.session import work_dir
 from rarefield.sources.tables import table
 from rarefield.streaming import cells as sc
 from rarefield.streaming import items as si
-from rarefield.streaming import ledger
+from rarefield.plans.frequent import PREFIX_ITEMS_SQL
 
 
 def _item_sink(spark, tables_dir, state_dir, n, name, max_files_per_trigger=None):
@@ -136,3 +134,25 @@ def incremental_cell_sizes(
     points = table(spark, tables_dir, "points")
     return sc.merge_daily_loads(spark, points, store, d)
 
+
+
+INCREMENTAL_CELL_SIZES_SQL = """
+SELECT set_id,
+       CAST(floor((x + 0.0) / (CAST('1.0' AS DOUBLE) / (2 * sqrt(2)))) AS BIGINT) AS i,
+       CAST(floor((y + 0.0) / (CAST('1.0' AS DOUBLE) / (2 * sqrt(2)))) AS BIGINT) AS j,
+       count(*)::BIGINT AS size, max(loaded_at) AS last_loaded_at
+FROM points
+WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+GROUP BY ALL"""
+
+FREQUENT_ITEMS_STREAM_RUN_SQL = (
+    PREFIX_ITEMS_SQL
+    + """
+SELECT stream_id, 'exact' AS method, item, freq AS estimate, true AS truly_frequent FROM truth
+UNION ALL
+SELECT DISTINCT s.stream_id, 'reservoir', s.item, NULL::BIGINT, c.freq >= 10000 * CAST('0.05' AS DOUBLE)
+FROM sample s JOIN counts c USING (stream_id, item)
+UNION ALL
+SELECT r.stream_id, 'sticky', r.item, r.est_freq, c.freq >= 10000 * CAST('0.05' AS DOUBLE)
+FROM sticky_reported r JOIN counts c USING (stream_id, item)"""
+)
