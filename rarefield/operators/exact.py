@@ -234,7 +234,7 @@ def _bucket_keys(df: DataFrame) -> DataFrame:
             f"b{k}",
             F.when(
                 F.col("dims") > k,
-                F.floor(F.element_at("coords", k + 1) / side).cast("bigint"),
+                F.floor(F.try_element_at("coords", F.lit(k + 1)) / side).cast("bigint"),
             ).otherwise(F.lit(0).cast("bigint")),
         )
     return df

@@ -25,6 +25,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import Window
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,25 +66,48 @@ def _nearest_expr(centers_col: str) -> F.Column:
 
 
 def _centers_frame(
-    spark: SparkSession, trav: Traversal, key_type: T.DataType, coords_type: T.DataType,
-    group_types: list[T.DataType], groups: set,
+    spark: SparkSession, trav: Traversal, group_cols: list[str], group_types: list[T.DataType],
+    groups: set, width: int, dims: int,
 ) -> DataFrame:
-    """One row per given group holding its centers as an array of (rank, coords)."""
-    center = T.StructType(
-        [T.StructField("rank", T.IntegerType()), T.StructField("coords", coords_type)]
-    )
+    """One row per given group with its centers spread over plain columns.
+
+    Column ``c{r}_{d}`` holds coordinate d of the group's center r, or null
+    when the group has fewer centers; plain double columns keep the distance
+    computation inside generated code.
+    """
     schema = T.StructType(
-        [T.StructField(c, t) for c, t in zip(trav.group_cols, group_types)]
-        + [T.StructField("_centers", T.ArrayType(center))]
+        [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
+        + [
+            T.StructField(f"c{r}_{d}", T.DoubleType())
+            for r in range(width)
+            for d in range(dims)
+        ]
     )
-    rows = [
-        (*group, [(r + 1, coords) for r, (_, coords, _) in enumerate(chosen)])
-        for group, chosen in trav.centers.items()
-        if group in groups
-    ]
+    rows = []
+    for group, chosen in trav.centers.items():
+        if group not in groups:
+            continue
+        values = []
+        for r in range(width):
+            coords = chosen[r][1] if r < len(chosen) else []
+            values.extend(float(coords[d]) if d < len(coords) else None for d in range(dims))
+        rows.append((*group, *values))
     return spark.createDataFrame(rows, schema)
 
 
+def _nearest_distance(width: int, dims: int) -> F.Column:
+    """Distance from ``coords`` to the nearest of the attached centers."""
+    per_center = []
+    for r in range(width):
+        total = F.lit(0.0)
+        for d in range(dims):
+            diff = F.try_element_at(F.col("coords"), F.lit(d + 1)) - F.col(f"c{r}_{d}")
+            total = total + F.coalesce(diff * diff, F.lit(0.0))
+        per_center.append(F.when(F.col(f"c{r}_0").isNotNull(), total))
+    nearest = per_center[0] if width == 1 else F.least(*per_center)
+    return F.sqrt(nearest)
+
+
 def _attach(points: DataFrame, centers: DataFrame, group_cols: list[str], n_rows: int) -> DataFrame:
     small = F.broadcast(centers) if n_rows <= _BROADCAST_CENTER_ROWS else centers
     return points.join(small, group_cols)
@@ -98,7 +125,11 @@ def farthest_first(
     spark = points.sparkSession
     base = points.select(*group_cols, "key", "coords")
     if checkpoint:
+        parallelism = spark.sparkContext.defaultParallelism
+        if base.rdd.getNumPartitions() < parallelism:
+            base = base.repartition(parallelism)
         base = stable(base)
+    base = base.persist()
     fields = {f.name: f.dataType for f in base.schema.fields}
     group_types = [fields[c] for c in group_cols]
 
@@ -111,12 +142,11 @@ def farthest_first(
 
     active = set(trav.centers)
     while active:
-        centers = _centers_frame(
-            spark, trav, fields["key"], fields["coords"], group_types, active
-        )
-        n_rows = sum(len(trav.centers[g]) for g in active)
-        nearest = _attach(base, centers, group_cols, n_rows)
-        dist = F.sqrt(_nearest_expr("_centers")["d2"])
+        width = max(len(trav.centers[g]) for g in active)
+        dims = max(len(c[1]) for g in active for c in trav.centers[g])
+        centers = _centers_frame(spark, trav, group_cols, group_types, active, width, dims)
+        nearest = _attach(base, centers, group_cols, len(active))
+        dist = _nearest_distance(width, dims)
         best = (
             nearest.select(*group_cols, "key", "coords", dist.alias("dist"))
             .groupBy(*group_cols)
@@ -135,6 +165,7 @@ def farthest_first(
                 )
                 still.add(group)
         active = still
+    base.unpersist()
     return trav
 
 
@@ -177,12 +208,63 @@ def shard_of(key: F.Column, shards: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(int(shards))).cast("int")
 
 
+def small_farthest_first(points: DataFrame, k: int) -> DataFrame:
+    """Traversal per set of a table with a proven small number of rows per
+    set (a coreset of at most L*k points): one grouped pandas task per set
+    instead of k distributed passes.  Returns (set_id, center_rank, key,
+    coords, added_distance)."""
+    def traverse(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
+        """Farthest-first traversal of one small group held in pandas.
+
+        Rows are visited in ``order`` (the rank of the key); distances add the
+        squared coordinate differences in coordinate order, like the Spark
+        expression, so both give identical doubles.
+        """
+        pdf = pdf.sort_values("order", kind="stable").reset_index(drop=True)
+        coords = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
+        nearest = np.full(len(pdf), np.inf)
+        chosen, added = [0], [None]
+        while True:
+            last = coords[chosen[-1]]
+            total = np.zeros(len(pdf))
+            for d in range(coords.shape[1]):
+                diff = coords[:, d] - last[d]
+                total = total + diff * diff
+            nearest = np.minimum(nearest, np.sqrt(total))
+            radius = nearest.max()
+            if radius <= 0 or len(chosen) >= k:
+                break
+            chosen.append(int(np.flatnonzero(nearest == radius)[0]))
+            added.append(float(radius))
+        return pd.DataFrame(
+            {
+                "set_id": pdf["set_id"].iloc[0],
+                "center_rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
+                "order": pdf["order"].iloc[chosen].to_numpy(),
+                "added_distance": added,
+            }
+        )
+
+    ranked = points.withColumn(
+        "order", F.dense_rank().over(Window.partitionBy("set_id").orderBy("key")).cast("bigint")
+    )
+    chosen = ranked.select("set_id", "order", "coords").groupBy("set_id").applyInPandas(
+        lambda pdf: traverse(pdf, k),
+        "set_id bigint, center_rank int, order bigint, added_distance double",
+    )
+    return chosen.join(ranked, ["set_id", "order"]).select(
+        "set_id", "center_rank", "key", "coords", "added_distance"
+    )
+
+
 def two_round(points: DataFrame, k: int, shards: int, checkpoint: bool = True):
     """Composable traversal per set.
 
-    Round 1 traverses each (set_id, shard) group; round 2 traverses the
-    union of round-1 centers per set.  Returns (coreset, final traversal),
-    where coreset is (set_id, shard, center_rank, key, coords).
+    Round 1 traverses each (set_id, shard) group with distributed passes;
+    round 2 traverses the union of round-1 centers per set, at most
+    ``shards * k`` points, in one grouped pandas task per set.  Returns
+    (coreset, final traversal), where coreset is (set_id, shard,
+    center_rank, key, coords).
     """
     check_count("k", k, 1)
     check_count("shards", shards, 1)
@@ -192,8 +274,16 @@ def two_round(points: DataFrame, k: int, shards: int, checkpoint: bool = True):
     )
     round1 = farthest_first(sharded, ["set_id", "shard"], k, checkpoint=checkpoint)
     coreset = centers_frame(spark, round1, sharded).drop("added_distance")
-    round2 = farthest_first(coreset.select("set_id", "key", "coords"), ["set_id"], k, checkpoint=False)
-    return coreset, round2
+    final = Traversal(group_cols=["set_id"])
+    rows = small_farthest_first(coreset.select("set_id", "key", "coords"), k).orderBy(
+        "set_id", "center_rank"
+    ).collect()
+    for row in rows:
+        group = (row["set_id"],)
+        final.centers.setdefault(group, []).append(
+            (row["key"], list(row["coords"]), row["added_distance"])
+        )
+    return coreset, final
 
 
 def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
