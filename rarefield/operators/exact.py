@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from rarefield.functions.columns import CELL_SIDE_DIVISOR, squared_distance
 from rarefield.operators import grid
 from rarefield.operators.grid import Threshold, check_count, with_threshold
+from rarefield.session import stable
 
 # Relative slack that keeps the whole-cell decisions exact under rounding.
 _MARGIN = 1e-12
@@ -83,15 +84,29 @@ def _probe_kinds(probes: DataFrame) -> DataFrame:
     return probes.withColumn("kind", kind).where(F.col("kind") != "none")
 
 
+def located_locations(locs: DataFrame, d: Threshold) -> DataFrame:
+    """Distinct locations with their cells, materialised once.
+
+    Every later step (cell sizes, neighbourhoods, probes and join targets)
+    reads this compact table instead of rescanning and regrouping the points.
+    """
+    return stable(locate_cells(locs, d))
+
+
 def location_ball_sizes(
-    locs: DataFrame, d: Threshold, probe_cells: DataFrame | None = None
+    locs: DataFrame,
+    d: Threshold,
+    probe_cells: DataFrame | None = None,
+    located: DataFrame | None = None,
 ) -> DataFrame:
     """Ball size of distinct locations: (set_id, x, y, w, ball_size).
 
     ``locs`` is (set_id, x, y, w).  When ``probe_cells`` (set_id, i, j) is
-    given, only locations in those cells are measured.
+    given, only locations in those cells are measured.  ``located`` is the
+    result of :func:`located_locations` when the caller already has it.
     """
-    located = locate_cells(locs, d)
+    if located is None:
+        located = located_locations(locs, d)
     cells = located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
     probers = located
     if probe_cells is not None:
@@ -113,7 +128,10 @@ def location_ball_sizes(
             (F.col("j") + F.col("dj")).alias("tj"),
         )
     )
-    probes = _probe_kinds(probes)
+    # The probe table is the largest of the job (up to 49 rows per location)
+    # and its size is never measured before the join, so it is always joined
+    # by a shuffle; adaptive execution still splits skewed partitions.
+    probes = _probe_kinds(probes).hint("merge")
 
     whole = (
         probes.where(F.col("kind") == "full")
@@ -155,18 +173,21 @@ def ball_sizes(points: DataFrame, d: Threshold) -> DataFrame:
     )
 
 
-def _candidate_cells(locs: DataFrame, d: Threshold, m: int) -> DataFrame:
+def _candidate_cells(located: DataFrame, m: int) -> DataFrame:
     """Cells whose 3x3 block holds at most m points: only they can hold outliers."""
-    located = locate_cells(locs, d)
     cells = located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
     return grid.cell_neighborhoods(cells).where(F.col("n3") <= int(m))
 
 
-def outlier_locations(locs: DataFrame, d: Threshold, m: int) -> DataFrame:
+def outlier_locations(
+    locs: DataFrame, d: Threshold, m: int, located: DataFrame | None = None
+) -> DataFrame:
     """Locations whose ball size is at most m: (set_id, x, y, w, ball_size)."""
     check_count("m", m, 0)
-    candidates = _candidate_cells(locs, d, m)
-    balls = location_ball_sizes(locs, d, probe_cells=candidates)
+    if located is None:
+        located = located_locations(locs, d)
+    candidates = _candidate_cells(located, m)
+    balls = location_ball_sizes(locs, d, probe_cells=candidates, located=located)
     return balls.where(F.col("ball_size") <= int(m))
 
 
@@ -182,7 +203,7 @@ def exact_outliers(points: DataFrame, d: Threshold, m: int) -> DataFrame:
 def exact_outlier_count(points: DataFrame, d: Threshold, m: int) -> DataFrame:
     """(set_id, valid_points, outliers) per set with usable points."""
     grid.check_distance(d)
-    locs = location_weights(points)
+    locs = stable(location_weights(points))
     totals = locs.groupBy("set_id").agg(F.sum("w").alias("valid_points"))
     found = (
         outlier_locations(locs, d, m)
@@ -257,7 +278,7 @@ def vector_location_ball_sizes(locs: DataFrame, d: Threshold) -> DataFrame:
         "coords",
         "_d",
         *[(F.col(f"b{k}") + F.col(f"o{k}")).alias(f"b{k}") for k in range(_VECTOR_KEY_DIMS)],
-    )
+    ).hint("merge")
     targets = keyed.select(
         "set_id", *keys, F.col("coords").alias("q"), F.col("w").alias("qw")
     )

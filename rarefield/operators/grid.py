@@ -86,17 +86,6 @@ def cell_sizes(points: DataFrame, d: Threshold) -> DataFrame:
     )
 
 
-def _offsets(reach: int) -> F.Column:
-    """All (di, dj) with |di|, |dj| <= reach, as an array of structs."""
-    return F.array(
-        *[
-            F.struct(F.lit(di).alias("di"), F.lit(dj).alias("dj"))
-            for di in range(-reach, reach + 1)
-            for dj in range(-reach, reach + 1)
-        ]
-    )
-
-
 def cell_neighborhoods(cells: DataFrame) -> DataFrame:
     """Size, n3 and n7 of every non-empty cell.
 
@@ -106,15 +95,19 @@ def cell_neighborhoods(cells: DataFrame) -> DataFrame:
     n3, and the part it sends to itself is its own size, which also tells the
     non-empty cells apart from empty targets.
     """
-    scattered = cells.select(
-        "set_id", "i", "j", "size", F.explode(_offsets(3)).alias("o")
-    ).select(
-        "set_id",
-        (F.col("i") + F.col("o.di")).alias("i"),
-        (F.col("j") + F.col("o.dj")).alias("j"),
-        F.col("size"),
-        ((F.col("o.di") == 0) & (F.col("o.dj") == 0)).alias("own"),
-        ((F.abs(F.col("o.di")) <= 1) & (F.abs(F.col("o.dj")) <= 1)).alias("inner"),
+    offset = F.explode(F.sequence(F.lit(-3), F.lit(3)))
+    scattered = (
+        cells.select("set_id", "i", "j", "size")
+        .withColumn("di", offset)
+        .withColumn("dj", offset)
+        .select(
+            "set_id",
+            (F.col("i") + F.col("di")).alias("i"),
+            (F.col("j") + F.col("dj")).alias("j"),
+            F.col("size"),
+            ((F.col("di") == 0) & (F.col("dj") == 0)).alias("own"),
+            ((F.abs(F.col("di")) <= 1) & (F.abs(F.col("dj")) <= 1)).alias("inner"),
+        )
     )
     return (
         scattered.groupBy("set_id", "i", "j")

@@ -96,16 +96,21 @@ def _centers_frame(
 
 
 def _nearest_distance(width: int, dims: int) -> F.Column:
-    """Distance from ``coords`` to the nearest of the attached centers."""
+    """Distance from ``coords`` to the nearest of the attached centers.
+
+    Written as one SQL expression so that it is parsed in a single call; the
+    squared differences are added in coordinate order starting from 0.0.
+    """
     per_center = []
     for r in range(width):
-        total = F.lit(0.0)
-        for d in range(dims):
-            diff = F.try_element_at(F.col("coords"), F.lit(d + 1)) - F.col(f"c{r}_{d}")
-            total = total + F.coalesce(diff * diff, F.lit(0.0))
-        per_center.append(F.when(F.col(f"c{r}_0").isNotNull(), total))
-    nearest = per_center[0] if width == 1 else F.least(*per_center)
-    return F.sqrt(nearest)
+        terms = " + ".join(
+            f"coalesce((try_element_at(coords, {d + 1}) - c{r}_{d}) * "
+            f"(try_element_at(coords, {d + 1}) - c{r}_{d}), 0.0D)"
+            for d in range(dims)
+        )
+        per_center.append(f"CASE WHEN c{r}_0 IS NOT NULL THEN 0.0D + {terms} END")
+    nearest = per_center[0] if width == 1 else "least(" + ", ".join(per_center) + ")"
+    return F.expr(f"sqrt({nearest})")
 
 
 def _attach(points: DataFrame, centers: DataFrame, group_cols: list[str], n_rows: int) -> DataFrame:
@@ -141,12 +146,14 @@ def farthest_first(
         trav.radii[group] = []
 
     active = set(trav.centers)
+    # Every pass uses the same shape (k center slots, null-padded), so the
+    # generated code of the first pass is reused by the others.
+    width = k
+    dims = max((len(c[0][1]) for c in trav.centers.values()), default=0)
+    dist = _nearest_distance(width, dims)
     while active:
-        width = max(len(trav.centers[g]) for g in active)
-        dims = max(len(c[1]) for g in active for c in trav.centers[g])
         centers = _centers_frame(spark, trav, group_cols, group_types, active, width, dims)
         nearest = _attach(base, centers, group_cols, len(active))
-        dist = _nearest_distance(width, dims)
         best = (
             nearest.select(*group_cols, "key", "coords", dist.alias("dist"))
             .groupBy(*group_cols)

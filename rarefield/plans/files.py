@@ -139,11 +139,12 @@ def outlier_detection_run(
 
     points = _line_points(parsed)
     locs = exact.location_weights(points)
+    located = exact.located_locations(locs, d)
     cells = grid.cell_neighborhoods(
-        exact.locate_cells(locs, d).groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
+        located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
     )
     approx = grid.outlier_counts_from_cells(cells, m)
-    found = exact.outlier_locations(locs, d, m)
+    found = exact.outlier_locations(locs, d, m, located=located)
     exact_counts = found.groupBy("set_id").agg(F.sum("w").alias("exact_outliers"))
     rejects_per_set = rejected.groupBy("set_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
     sets = parsed.select("set_id").distinct()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarefield.operators import exact, grid
+from rarefield.session import stable
 from rarefield.sources.tables import (
     load_usable_points,
     load_usable_vectors,
@@ -325,10 +326,10 @@ def resolve_uncertain_points(
     grid.check_count("m", m, 0)
     points = load_usable_points(spark, tables_dir)
     locs = exact.location_weights(points)
-    candidates = grid.classify_cells(
-        grid.neighborhoods(points, d).where(F.col("n3") <= int(m)), m
-    )
-    balls = exact.location_ball_sizes(locs, d, probe_cells=candidates).drop("w")
+    located = exact.located_locations(locs, d)
+    cells = grid.cell_neighborhoods(located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size")))
+    candidates = grid.classify_cells(cells.where(F.col("n3") <= int(m)), m)
+    balls = exact.location_ball_sizes(locs, d, probe_cells=candidates, located=located).drop("w")
     labelled = grid.assign_cells(points, d).join(
         candidates.select("set_id", "i", "j", "class"), ["set_id", "i", "j"]
     )
@@ -353,16 +354,17 @@ def outlier_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     with n3 at most the largest m) and every m is read off them.
     """
     points = load_usable_points(spark, tables_dir)
-    locs = exact.location_weights(points)
+    locs = stable(exact.location_weights(points))
     top_m = max(SWEEP_COUNTS)
     ms = F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in SWEEP_COUNTS]))
     parts = []
     for d in SWEEP_DISTANCES:
+        located = exact.located_locations(locs, d)
         cells = grid.cell_neighborhoods(
-            exact.locate_cells(locs, d).groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
+            located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
         )
         balls = exact.location_ball_sizes(
-            locs, d, probe_cells=cells.where(F.col("n3") <= top_m)
+            locs, d, probe_cells=cells.where(F.col("n3") <= top_m), located=located
         )
         per_m_exact = (
             balls.select("set_id", "w", "ball_size", ms.alias("m"))

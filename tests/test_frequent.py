@@ -83,18 +83,23 @@ def test_sampling_laws(spark, tiny):
 
 
 def test_reservoir_inclusion_is_uniform(spark):
-    """Over many seeds every position of a 40-item prefix is sampled about
-    m/L of the time."""
-    items = spark.createDataFrame([(1, s, s % 5) for s in range(40)], "stream_id bigint, seq bigint, item bigint")
+    """Every position of a 40-item prefix is sampled about m/L of the time.
+
+    The priority hash covers the stream id, so 300 streams of the same 40
+    positions are 300 independent draws made in one job.
+    """
+    trials = 300
+    items = spark.createDataFrame(
+        [(t, s, s % 5) for t in range(trials) for s in range(40)], "stream_id bigint, seq bigint, item bigint"
+    )
     cut = fq.prefix_cutoffs(items, 40)
-    hits = {}
-    seeds = 150
-    for seed in range(seeds):
-        for r in fq.reservoir_sample(items, cut, 0.1, seed).collect():
-            hits[r["seq"]] = hits.get(r["seq"], 0) + 1
-    expected = seeds * 10 / 40
-    assert sum(hits.values()) == seeds * 10
-    assert all(abs(hits.get(s, 0) - expected) < 5 * math.sqrt(expected) for s in range(40))
+    sample = fq.reservoir_sample(items, cut, 0.1, 11).toPandas()
+    assert len(sample) == trials * 10
+    assert (sample.groupby("stream_id").size() == 10).all()
+    hits = sample.groupby("seq").size()
+    expected = trials * 10 / 40
+    assert len(hits) == 40
+    assert (abs(hits - expected) < 5 * math.sqrt(expected)).all()
 
 
 NAMES = [
