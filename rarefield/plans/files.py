@@ -72,7 +72,7 @@ checked AS (
                END) AS vals
     FROM split
 ),
-judged AS (
+classified AS (
     SELECT *,
            CASE WHEN len(fields) <> dims THEN 'field_count'
                 WHEN list_bool_or(list_transform(vals, lambda v: v IS NULL)) THEN 'bad_number' END AS reason
@@ -83,17 +83,17 @@ READ_POINTS_SQL = (
     _LINES_SQL
     + """
 SELECT file_name, line_no, set_id, vals[1] AS x, vals[2] AS y
-FROM judged WHERE reason IS NULL AND dims = 2"""
+FROM classified WHERE reason IS NULL AND dims = 2"""
 )
 
 REJECTED_POINT_LINES_SQL = (
-    _LINES_SQL + "\nSELECT file_name, line_no, set_id, line, reason FROM judged WHERE reason IS NOT NULL"
+    _LINES_SQL + "\nSELECT file_name, line_no, set_id, line, reason FROM classified WHERE reason IS NOT NULL"
 )
 
 READ_VECTORS_SQL = (
     _LINES_SQL
     + """
-SELECT file_name, line_no, set_id, vals AS coords FROM judged WHERE reason IS NULL AND dims > 2"""
+SELECT file_name, line_no, set_id, vals AS coords FROM classified WHERE reason IS NULL AND dims > 2"""
 )
 
 
@@ -241,7 +241,7 @@ OUTLIER_DETECTION_RUN_SQL = (
     + """,
 pts AS (
     SELECT set_id, file_name, line_no, vals[1] + 0.0 AS x, vals[2] + 0.0 AS y
-    FROM judged WHERE reason IS NULL AND dims = 2
+    FROM classified WHERE reason IS NULL AND dims = 2
 ),
 balls AS (
     SELECT a.set_id, a.file_name, a.line_no, count(*) AS ball_size
@@ -271,7 +271,7 @@ SELECT s.set_id,
            AS sure_outliers,
        coalesce((SELECT sum(size) FROM blocks c WHERE c.set_id = s.set_id AND c.n3 <= 10 AND c.n7 > 10), 0)::BIGINT
            AS uncertain_points,
-       coalesce((SELECT count(*) FROM judged j WHERE j.set_id = s.set_id AND j.reason IS NOT NULL), 0)::BIGINT
+       coalesce((SELECT count(*) FROM classified j WHERE j.set_id = s.set_id AND j.reason IS NOT NULL), 0)::BIGINT
            AS rejected_lines
-FROM (SELECT DISTINCT set_id FROM judged WHERE dims = 2) s"""
+FROM (SELECT DISTINCT set_id FROM classified WHERE dims = 2) s"""
 )
