@@ -48,7 +48,7 @@ def load_point_files(spark: SparkSession, tables_dir: str, store: str | None = N
     """
     store = store or work_dir(spark, "point-store")
     parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
-    pf.rejects(parsed).write.mode("append").parquet(os.path.join(store + "-rejects"))
+    pf.quarantine(spark, store + "-rejects", pf.rejects(parsed))
     pf.merge_points(spark, store, pf.typed_points(parsed))
     return pf.read_store(spark, store)
 

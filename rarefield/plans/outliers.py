@@ -163,6 +163,69 @@ WHERE rank <= 20"""
 )
 
 
+VECTOR_SWEEP_DISTANCES = (2.0, 5.0, 10.0, 20.0)
+
+
+def vector_outlier_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact vector outlier counts per spatial set over a grid of (d, m).
+
+    For each d the ball sizes of the distinct vectors are measured once and
+    every m is read off them: (set_id, d, m, valid_vectors, exact_outliers).
+    """
+    locs = stable(exact.vector_weights(load_usable_vectors(spark, tables_dir)))
+    ms = F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in SWEEP_COUNTS]))
+    parts = []
+    for d in VECTOR_SWEEP_DISTANCES:
+        balls = exact.vector_location_ball_sizes(locs, d)
+        parts.append(
+            balls.select("set_id", "w", "ball_size", ms.alias("m"))
+            .groupBy("set_id", "m")
+            .agg(
+                F.sum("w").alias("valid_vectors"),
+                F.sum(F.when(F.col("ball_size") <= F.col("m"), F.col("w")).otherwise(0)).alias(
+                    "exact_outliers"
+                ),
+            )
+            .select(
+                "set_id",
+                F.lit(float(d)).alias("d"),
+                "m",
+                F.col("valid_vectors").cast("bigint").alias("valid_vectors"),
+                F.col("exact_outliers").cast("bigint").alias("exact_outliers"),
+            )
+        )
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
+VECTOR_OUTLIER_PARAMETER_SWEEP_SQL = """
+WITH usable AS (
+    SELECT v.vec_id, v.set_id, list_transform(v.coords, lambda e: e + 0.0) AS coords
+    FROM vectors v JOIN point_sets s ON v.set_id = s.set_id
+    WHERE v.coords IS NOT NULL AND len(v.coords) = s.dims
+      AND list_bool_and(list_transform(v.coords, lambda e: e IS NOT NULL AND isfinite(e)))
+),
+ds AS (
+    SELECT unnest([CAST('2.0' AS DOUBLE), CAST('5.0' AS DOUBLE), CAST('10.0' AS DOUBLE),
+                   CAST('20.0' AS DOUBLE)]) AS d
+),
+ms AS (SELECT unnest([1, 5, 10, 50])::BIGINT AS m),
+balls AS (
+    SELECT ds.d, a.vec_id, a.set_id, count(*) AS ball_size
+    FROM ds, usable a JOIN usable b
+      ON a.set_id = b.set_id
+     AND sqrt(list_reduce(list_transform(list_zip(a.coords, b.coords),
+                                         lambda p: (p[1] - p[2]) * (p[1] - p[2])),
+                          lambda s, t: s + t, 0.0)) <= ds.d
+    GROUP BY ds.d, a.vec_id, a.set_id
+)
+SELECT b.set_id, b.d, ms.m, count(*)::BIGINT AS valid_vectors,
+       count(*) FILTER (WHERE b.ball_size <= ms.m)::BIGINT AS exact_outliers
+FROM balls b, ms GROUP BY b.set_id, b.d, ms.m"""
+
+
 # ---------------------------------------------------------------------------
 # Grid approximation
 

@@ -18,6 +18,7 @@ from rarefield.session import work_dir
 from rarefield.sources.tables import table
 from rarefield.streaming import cells as sc
 from rarefield.streaming import items as si
+from rarefield.streaming import ledger
 from rarefield.plans.frequent import PREFIX_ITEMS_SQL
 
 
@@ -96,7 +97,8 @@ def frequent_items_stream_run(
     stream's first n items, labelled against the truth.
 
     Also writes ``report`` (per stream and method: items_seen,
-    structure_size, reported, correct) into the state folder.
+    structure_size, reported, correct) into the state folder, one version
+    per state of the prefix.
     """
     fq.check_n(n)
     fq.check_sticky(phi, epsilon, delta)
@@ -105,9 +107,13 @@ def frequent_items_stream_run(
     cutoffs, _, counts, truth, sample, sticky, sticky_reported = si.prefix_results(
         sink, phi, epsilon, delta, seed
     )
-    fq.report(cutoffs, counts, truth, sample, sticky, sticky_reported).write.mode("overwrite").parquet(
-        os.path.join(state, "report")
-    )
+    prefix_versions = ledger.committed(spark, sink.prefix_dir)
+    if prefix_versions:
+        ledger.write_version(
+            fq.report(cutoffs, counts, truth, sample, sticky, sticky_reported),
+            os.path.join(state, "report"),
+            max(prefix_versions),
+        )
     return si.labelled_estimates(sink, phi, epsilon, delta, seed)
 
 

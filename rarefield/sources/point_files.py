@@ -64,9 +64,25 @@ def parse_lines(lines: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def planar_lines(spark: SparkSession, lines: DataFrame, sets: DataFrame) -> DataFrame:
-    """Parsed lines of the planar (two-dimensional) sets."""
-    return parse_lines(lines, sets.where(F.col("dims") == 2))
+def read_point_csv(spark: SparkSession, path: str, set_id: int = 0, dims: int = 2) -> DataFrame:
+    """Headerless CSV point files as parsed lines of one set.
+
+    Lines are read with the text source, so files are split across tasks as
+    usual.  ``line_no`` is a position that is unique within the read and
+    rises through each file (it is not a dense line number).  The result has
+    the shape of :func:`parse_lines`; take :func:`typed_points` or
+    :func:`typed_vectors` of it, and :func:`rejects` for the quarantine.
+    """
+    if int(dims) != dims or dims < 1:
+        raise ValueError(f"dims must be an integer >= 1, got {dims!r}")
+    lines = spark.read.text(path).select(
+        F.input_file_name().alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.lit(int(set_id)).cast("bigint").alias("set_id"),
+        F.col("value").alias("line"),
+    )
+    sets = spark.createDataFrame([(int(set_id), int(dims))], "set_id bigint, dims int")
+    return parse_lines(lines, sets)
 
 
 def typed_points(parsed: DataFrame) -> DataFrame:
@@ -94,6 +110,22 @@ def rejects(parsed: DataFrame) -> DataFrame:
     )
 
 
+REJECTS_SCHEMA = "file_name string, line_no bigint, set_id bigint, line string, reason string"
+
+
+def quarantine(spark: SparkSession, folder: str, rejected: DataFrame) -> int:
+    """Append rejected lines not yet quarantined; returns how many were added."""
+    batches = _committed_batches(spark, folder)
+    if batches:
+        known = spark.read.schema(REJECTS_SCHEMA).parquet(*batches).select("file_name", "line_no")
+        rejected = rejected.join(known, ["file_name", "line_no"], "left_anti")
+    rejected = stable(rejected.dropDuplicates(["file_name", "line_no"]))
+    added = rejected.count()
+    if added:
+        rejected.write.parquet(os.path.join(folder, f"batch-{uuid.uuid4().hex}"))
+    return added
+
+
 # ---------------------------------------------------------------------------
 # Stored point table
 

@@ -50,13 +50,32 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_item_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    path: str | None,
+    max_files_per_trigger: int | None = None,
+    source_format: str = "parquet",
+    options: dict | None = None,
 ) -> DataFrame:
-    """Raw item records as a streaming DataFrame with a declared schema."""
-    reader = spark.readStream.schema(ITEM_EVENTS_SCHEMA)
+    """Raw item records as a streaming DataFrame with a declared schema.
+
+    Any streaming source works (``source_format`` with its ``options``, for
+    example a message queue); file sources take ``path``.  The source must
+    deliver the columns of ``ITEM_EVENTS_SCHEMA``.
+    """
+    reader = spark.readStream.format(source_format)
+    if source_format in ("parquet", "json", "csv", "orc"):
+        reader = reader.schema(ITEM_EVENTS_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(path)
+    for key, value in (options or {}).items():
+        reader = reader.option(key, value)
+    stream = reader.load(path) if path is not None else reader.load()
+    return stream.select(
+        F.col("stream_id").cast("bigint"),
+        F.col("seq").cast("bigint"),
+        F.col("received_at").cast("timestamp"),
+        F.col("payload").cast("string"),
+    )
 
 
 class ItemStreamSink:

@@ -112,3 +112,7 @@ def test_matches_all_pairs_sql_on_odd_rows(spark, odd, name):
 
 def test_sweep_matches_sql(spark, tiny):
     check(spark, tiny, outliers.outlier_parameter_sweep, outliers.OUTLIER_PARAMETER_SWEEP_SQL)
+
+
+def test_vector_sweep_matches_sql(spark, tiny):
+    check(spark, tiny, outliers.vector_outlier_parameter_sweep, outliers.VECTOR_OUTLIER_PARAMETER_SWEEP_SQL)

@@ -86,3 +86,28 @@ def test_jobs_validate_and_write(spark, tiny, tmp_path):
         d = np.sqrt(((p[:, None, :] - c[None, :, :]) ** 2).sum(2)).min(1)
         assert r.radius == pytest.approx(d.max(), rel=1e-12)
         assert r.total_points == len(p) and r.centers == len(c) <= 4
+
+
+def test_loader_rerun_changes_nothing(spark, tiny, tmp_path):
+    store = str(tmp_path / "points")
+    first = files.load_point_files(spark, tiny, store=store).toPandas()
+    rejects = spark.read.parquet(*pf._committed_batches(spark, store + "-rejects")).count()
+    again = files.load_point_files(spark, tiny, store=store).toPandas()
+    assert len(again) == len(first)
+    assert again.sort_values(["file_name", "line_no"]).point_id.tolist() == first.sort_values(
+        ["file_name", "line_no"]
+    ).point_id.tolist()
+    assert spark.read.parquet(*pf._committed_batches(spark, store + "-rejects")).count() == rejects
+
+
+def test_csv_files(spark, tmp_path):
+    # A made-up headerless point file with a comment, a blank line, a CR and a header.
+    folder = tmp_path / "csv"
+    folder.mkdir()
+    (folder / "a.csv").write_text("1.5,2\n# exported\n\n3,4\r\nx,y\n-1e1, +0.5\n")
+    parsed = pf.read_point_csv(spark, str(folder), set_id=3)
+    pts = sorted((r["x"], r["y"]) for r in pf.typed_points(parsed).collect())
+    assert pts == [(-10.0, 0.5), (1.5, 2.0), (3.0, 4.0)]
+    assert sorted(r["reason"] for r in pf.rejects(parsed).collect()) == ["bad_number", "field_count"]
+    with pytest.raises(ValueError):
+        pf.read_point_csv(spark, str(folder), dims=0)
