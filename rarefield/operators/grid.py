@@ -46,24 +46,28 @@ def check_count(name: str, value: int, low: int) -> None:
         raise ValueError(f"{name} must be an integer >= {low}, got {value!r}")
 
 
-# A per-set threshold table is broadcast when it has at most this many rows.
-_BROADCAST_THRESHOLD_ROWS = 1_000_000
+# A per-set threshold table is gathered and broadcast when it has at most
+# this many rows.
+_BROADCAST_THRESHOLD_ROWS = 100_000
 
 
 def with_threshold(points: DataFrame, d: Threshold) -> DataFrame:
     """Attach the threshold as column ``_d``.
 
-    A per-set threshold table has one row per set.  It is counted first and
-    broadcast when small, so the points are never shuffled by set_id (one set
-    may hold a large share of them); a larger table is joined normally and
-    left to adaptive execution.  Sets without a positive threshold drop out.
+    A per-set threshold table has one row per set.  When it is small it is
+    computed once, gathered and broadcast, so the points are never shuffled by
+    set_id (one set may hold a large share of them); a larger table is joined
+    normally and left to adaptive execution.  Sets without a positive
+    threshold drop out.
     """
     if isinstance(d, DataFrame):
-        per_set = d.select("set_id", F.col("d").cast("double").alias("_d")).where(
-            F.col("_d") > 0
-        )
-        if per_set.count() <= _BROADCAST_THRESHOLD_ROWS:
-            per_set = F.broadcast(per_set)
+        per_set = d.select(
+            F.col("set_id").cast("bigint").alias("set_id"), F.col("d").cast("double").alias("_d")
+        ).where(F.col("_d") > 0)
+        rows = per_set.limit(_BROADCAST_THRESHOLD_ROWS + 1).collect()
+        if len(rows) <= _BROADCAST_THRESHOLD_ROWS:
+            small = points.sparkSession.createDataFrame(rows, "set_id bigint, _d double")
+            return points.join(F.broadcast(small), "set_id")
         return points.join(per_set, "set_id")
     check_distance(d)
     return points.withColumn("_d", F.lit(float(d)))

@@ -216,7 +216,11 @@ def kcenter_outlier_run(
     written = spark.read.parquet(os.path.join(out, "centers")).select(
         "set_id", "center_rank", F.array("x", "y").alias("coords")
     )
-    radii = kc.covering_radius(keyed, written).select("set_id", "centers", "radius")
+    # One row per set: computed once and kept as a local table.
+    radii = spark.createDataFrame(
+        kc.covering_radius(keyed, written).select("set_id", "centers", "radius").collect(),
+        "set_id bigint, centers int, radius double",
+    )
     usable = points.select("set_id", "x", "y", F.lit(0).cast("bigint").alias("point_id"))
     counts = grid.approx_outlier_counts(usable, radii.select("set_id", F.col("radius").alias("d")), m)
     totals = points.groupBy("set_id").agg(F.count(F.lit(1)).alias("total_points"))

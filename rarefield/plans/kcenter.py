@@ -123,7 +123,11 @@ def kcenter_outlier_counts(
     grid.check_count("m", m, 0)
     pts = _points(spark, tables_dir)
     centers = _two_round_centers(spark, pts, k, shards)
-    radii = kc.covering_radius(pts, centers).select("set_id", "radius")
+    # One row per set: computed once and kept as a local table.
+    radii = spark.createDataFrame(
+        kc.covering_radius(pts, centers).select("set_id", "radius").collect(),
+        "set_id bigint, radius double",
+    )
     points = load_usable_points(spark, tables_dir)
     counts = grid.approx_outlier_counts(points, radii.withColumnRenamed("radius", "d"), m)
     return radii.join(counts, "set_id", "left").select(
