@@ -103,13 +103,7 @@ SELECT file_name, line_no, set_id, vals AS coords FROM classified WHERE reason I
 
 def _line_points(parsed: DataFrame) -> DataFrame:
     """Valid planar lines as points keyed by (file_name, line_no)."""
-    return pf.typed_points(parsed).select(
-        "file_name",
-        "line_no",
-        "set_id",
-        (F.col("x") + F.lit(0.0)).alias("x"),
-        (F.col("y") + F.lit(0.0)).alias("y"),
-    )
+    return pf.typed_points(parsed).select("file_name", "line_no", "set_id", "x", "y")
 
 
 def outlier_detection_run(
@@ -244,7 +238,7 @@ OUTLIER_DETECTION_RUN_SQL = (
     _LINES_SQL
     + """,
 pts AS (
-    SELECT set_id, file_name, line_no, vals[1] + 0.0 AS x, vals[2] + 0.0 AS y
+    SELECT set_id, file_name, line_no, vals[1] AS x, vals[2] AS y
     FROM classified WHERE reason IS NULL AND dims = 2
 ),
 balls AS (

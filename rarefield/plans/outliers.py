@@ -52,7 +52,7 @@ def top_outliers(
 
 _USABLE_POINTS_SQL = """
 usable AS (
-    SELECT point_id, set_id, x + 0.0 AS x, y + 0.0 AS y
+    SELECT point_id, set_id, x, y
     FROM points
     WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
 )"""
@@ -604,7 +604,7 @@ SELECT r.set_id, r.rows, coalesce(u.valid_points, 0)::BIGINT AS valid_points,
 FROM (SELECT set_id, count(*)::BIGINT AS rows FROM points GROUP BY set_id) r
 LEFT JOIN (
     SELECT set_id, count(*) AS valid_points, min(x) AS min_x, max(x) AS max_x,
-           min(y) AS min_y, max(y) AS max_y, count(DISTINCT (x, y)) AS distinct_locations
+           min(y) AS min_y, max(y) AS max_y, count(DISTINCT (x + 0.0, y + 0.0)) AS distinct_locations
     FROM usable GROUP BY set_id) u USING (set_id)"""
 )
 

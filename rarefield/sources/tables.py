@@ -27,15 +27,13 @@ def point_validity(x: Column, y: Column) -> Column:
 
 
 def usable_points(points: DataFrame) -> DataFrame:
-    """Usable planar points as (point_id, set_id, x, y).
+    """Usable planar points as (point_id, set_id, x, y), coordinates as stored.
 
-    -0.0 becomes 0.0 so that equal locations compare equal everywhere.
+    Spark compares -0.0 and 0.0 as equal in grouping and join keys, so equal
+    locations meet whatever the sign of a zero.
     """
     return points.where(point_validity(F.col("x"), F.col("y"))).select(
-        "point_id",
-        "set_id",
-        (F.col("x") + F.lit(0.0)).alias("x"),
-        (F.col("y") + F.lit(0.0)).alias("y"),
+        "point_id", "set_id", "x", "y"
     )
 
 
