@@ -1,7 +1,6 @@
 import math
 
 import duckdb
-import pytest
 from pyspark.sql import functions as F
 
 from rarefield.functions.columns import is_finite, parse_decimal, parse_item, uniform

@@ -113,3 +113,16 @@ NAMES = [
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, odd, name):
     check(spark, odd, getattr(plans, name), getattr(plans, name.upper() + "_SQL"))
+
+
+def test_samples_do_not_depend_on_partitioning(spark, tiny):
+    items = fq.typed_items(plans.table(spark, tiny, "item_events"))
+    results = []
+    for parts in (1, 7):
+        spread = items.repartition(parts)
+        cut = fq.prefix_cutoffs(spread, 300)
+        prefix = fq.first_n(spread, 300, cut)
+        sample = sorted(map(tuple, fq.reservoir_sample(prefix, cut, 0.05, 9).collect()))
+        sticky = sorted(map(tuple, fq.sticky_counts(prefix, 300, 0.05, 0.02, 0.1, 9).collect()))
+        results.append((sample, sticky))
+    assert results[0] == results[1]

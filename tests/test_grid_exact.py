@@ -2,7 +2,6 @@
 tie them together, and DuckDB all-pairs checks on stored tables."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from oracle import check
 from rarefield.operators import exact, grid
