@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefield.functions.columns import parse_item, uniform
+from rarefield.session import broadcast_if_small
 
 _SEARCH_BUCKETS = 4096
 _RANKED_RANGE = 1 << 16
@@ -126,13 +127,15 @@ def prefix_cutoffs(items: DataFrame, n: int) -> DataFrame:
     )
     seqs = items.select("stream_id", "seq")
     while True:
-        widest = search.agg(F.max(_range_size("lo", "hi"))).first()[0]
+        widest, streams = search.agg(
+            F.max(_range_size("lo", "hi")), F.count(F.lit(1))
+        ).first()
         if widest is None or widest <= _RANKED_RANGE:
             break
         width = F.floor(_range_size("lo", "hi") / F.lit(_SEARCH_BUCKETS)) + F.lit(1)
         scoped = search.withColumn("width", width.cast("decimal(21,0)"))
         counted = (
-            seqs.join(F.broadcast(scoped), "stream_id")
+            seqs.join(broadcast_if_small(scoped, streams), "stream_id")
             .where(F.col("seq").between(F.col("lo"), F.col("hi")))
             .withColumn(
                 "b",
@@ -160,7 +163,7 @@ def prefix_cutoffs(items: DataFrame, n: int) -> DataFrame:
         )
         search = search.cache()
     ranked = (
-        seqs.join(F.broadcast(search), "stream_id")
+        seqs.join(broadcast_if_small(search, streams or 0), "stream_id")
         .where(F.col("seq").between(F.col("lo"), F.col("hi")))
         .withColumn("r", F.row_number().over(Window.partitionBy("stream_id").orderBy("seq")))
         .where(F.col("r") == F.col("need"))
@@ -275,7 +278,7 @@ def reservoir_sample(prefix: DataFrame, cutoffs: DataFrame, phi: float, seed: in
             "items_seen",
             F.least(F.lit(1.0), F.lit(spare * scale) / F.col("items_seen")).alias("tau"),
         )
-        candidates = keyed.join(F.broadcast(taus), "stream_id").where(
+        candidates = keyed.join(broadcast_if_small(taus), "stream_id").where(
             (F.col("prio") <= F.col("tau")) | (F.col("tau") >= 1.0)
         )
         short = (

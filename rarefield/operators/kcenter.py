@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 
 from rarefield.functions.columns import squared_distance
 from rarefield.operators.grid import check_count
-from rarefield.session import stable
+from rarefield.session import broadcast_if_small, stable
 
 # A centers table is broadcast only when it has at most this many rows;
 # beyond that it is joined by a shuffle.
@@ -305,7 +305,9 @@ def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:
         ).alias("_centers")
     )
     near = _nearest_expr("_centers")
-    return points.join(per_set, "set_id").select(
+    # One row per set, so it is broadcast when small: the points are never
+    # shuffled by set_id, which may hold a large share of them.
+    return points.join(broadcast_if_small(per_set), "set_id").select(
         "set_id",
         "key",
         near["rank"].cast("int").alias("center_rank"),

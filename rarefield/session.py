@@ -13,6 +13,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Tables with at most this many rows may be broadcast to every task.
+BROADCAST_ROWS = 100_000
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -48,3 +52,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's tables, under the checkpoint folder."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "rarefield-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def broadcast_if_small(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Mark a table for broadcast only when its row count is known to be small.
+
+    ``rows`` is the count when the caller already has it; otherwise the table
+    is counted.  A larger table is left to a shuffle join.
+    """
+    n = df.count() if rows is None else rows
+    return F.broadcast(df) if n <= BROADCAST_ROWS else df
