@@ -113,11 +113,29 @@ def location_ball_sizes(
         probers = located.join(
             probe_cells.select("set_id", "i", "j"), ["set_id", "i", "j"], "left_semi"
         )
+    # A location's own cell and its four edge neighbours lie wholly inside its
+    # disc (at most 0.79 d away), so their total is summed per cell once
+    # instead of being probed from every location.
+    offset = F.explode(F.sequence(F.lit(-1), F.lit(1)))
+    plus = (
+        cells.withColumn("di", offset)
+        .withColumn("dj", offset)
+        .where(F.abs(F.col("di")) + F.abs(F.col("dj")) <= 1)
+        .groupBy(
+            "set_id",
+            (F.col("i") + F.col("di")).alias("i"),
+            (F.col("j") + F.col("dj")).alias("j"),
+        )
+        .agg(F.sum("size").alias("c"))
+    )
+    near = probers.join(plus, ["set_id", "i", "j"]).select("set_id", "x", "y", "c")
+
     offsets = F.explode(F.sequence(F.lit(-3), F.lit(3)))
     probes = (
         probers.select("set_id", "x", "y", "w", "_d", "_side", "i", "j")
         .withColumn("di", offsets)
         .withColumn("dj", offsets)
+        .where(F.abs(F.col("di")) + F.abs(F.col("dj")) > 1)
         .select(
             "set_id",
             "x",
@@ -128,7 +146,7 @@ def location_ball_sizes(
             (F.col("j") + F.col("dj")).alias("tj"),
         )
     )
-    # The probe table is the largest of the job (up to 49 rows per location)
+    # The probe table is the largest of the job (up to 44 rows per location)
     # and its size is never measured before the join, so it is always joined
     # by a shuffle; adaptive execution still splits skewed partitions.
     probes = _probe_kinds(probes).hint("merge")
@@ -157,7 +175,7 @@ def location_ball_sizes(
         .where(F.sqrt(dx * dx + dy * dy) <= F.col("_d"))
         .select("set_id", "x", "y", F.col("qw").alias("c"))
     )
-    balls = whole.unionByName(crossed).groupBy("set_id", "x", "y").agg(
+    balls = near.unionByName(whole).unionByName(crossed).groupBy("set_id", "x", "y").agg(
         F.sum("c").alias("ball_size")
     )
     weights = probers.select("set_id", "x", "y", "w")
