@@ -21,6 +21,8 @@ IGNORED = " \t\n\x0b\f\r"
 # Rows looked at to find hot texts, and how many of them make one slice.
 SAMPLE_ROWS = 20_000
 SLICE_SAMPLES = 10
+# Characters of a text that its range is chosen by.
+HEAD_CHARS = 32
 
 
 def normalised(text: Column) -> Column:
@@ -59,13 +61,18 @@ def sorted_runs(docs: DataFrame) -> DataFrame:
         .join(hot, "_hash", "left")
         .select("row", (F.monotonically_increasing_id() % F.col("_slices")).alias("slice"))
     )
+    # Splitters come from the first characters and a hash, so they stay short however long
+    # the texts are; the text itself crosses the network once.
+    content = normalised(F.col("row.text"))
     runs = (
-        sliced.withColumn("content", normalised(F.col("row.text")))
-        .withColumn("slice", F.coalesce("slice", F.lit(-1)))
-        .repartitionByRange("content", "slice")
+        sliced.withColumn("slice", F.coalesce("slice", F.lit(-1)))
+        .withColumn("head", F.left(content, F.lit(HEAD_CHARS)))
+        .withColumn("hash", F.xxhash64(content))
+        .repartitionByRange("head", "hash", "slice")
+        .withColumn("content", content)
     )
     chars = F.coalesce(F.length("row.text"), F.lit(0))
-    order = Window.partitionBy("content", "slice").orderBy(
+    order = Window.partitionBy("head", "hash", "slice", "content").orderBy(
         chars.desc(), F.col("row.doc_id").asc_nulls_last()
     )
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
