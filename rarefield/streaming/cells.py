@@ -7,16 +7,16 @@ Two forms:
   store, so a restart resumes without counting a point twice.  After every
   micro-batch the sink recomputes the neighbourhoods from the cell table and
   writes the set's sure and uncertain counts as a new committed version.
-* ``merge_daily_loads`` keeps a stored cell table current by merging the
-  points of one load (a calendar day of ``loaded_at``, UTC) at a time, in
-  day order.  Each merge writes the whole merged table as the version for
-  that day; a day whose version is committed is skipped, so reruns and
-  restarts pick up at the first day not yet merged.
+* ``merge_daily_loads`` keeps stored cell counts of every load (a calendar day
+  of ``loaded_at``, UTC).  A load is counted again only when its points have
+  changed since, so late days and late points of a known day are taken in, and
+  reruns and restarts write nothing twice.  The cell table is the sum over loads.
 """
 
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,13 @@ POINTS_SCHEMA = (
     "row_in_file bigint, loaded_at timestamp"
 )
 COUNTS_SCHEMA = "set_id bigint, sure_outliers bigint, uncertain_points bigint"
-CELLS_SCHEMA = "set_id bigint, i bigint, j bigint, size bigint, last_loaded_at timestamp"
+LOAD_SCHEMA = (
+    "set_id bigint, i bigint, j bigint, size bigint, last_loaded_at timestamp, "
+    "load_day int, load_rows bigint, load_sum decimal(38,0), d double"
+)
+CELL_COLUMNS = ("set_id", "i", "j", "size", "last_loaded_at")
+# A load's versions are numbered load_day * REVISIONS + revision.
+REVISIONS = 1_000_000
 
 
 def read_point_stream(
@@ -91,39 +97,78 @@ def utc_day(ts: F.Column) -> F.Column:
     return F.to_date(F.to_utc_timestamp(ts, session_tz))
 
 
+def _newest_loads(spark: SparkSession, store_dir: str) -> dict[int, tuple[int, str]]:
+    """Load day -> (version, folder) of its newest committed counts."""
+    newest: dict[int, tuple[int, str]] = {}
+    for version, folder in sorted(ledger.committed(spark, store_dir).items()):
+        newest[version // REVISIONS] = (version, folder)
+    return newest
+
+
+def _in_day(day: int) -> F.Column:
+    """Whether ``loaded_at`` lies in a UTC day, as a range that the file reader can use."""
+    if not day:
+        return F.col("loaded_at").isNull()
+    start = datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=timezone.utc)
+    end = start + timedelta(days=1)
+    return (F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end))
+
+
 def merge_daily_loads(spark: SparkSession, points: DataFrame, store_dir: str, d: float = 1.0) -> DataFrame:
-    """Merge the points of each load day, in order, into the stored cell table.
+    """Bring the stored cell counts up to date with ``points``, one load day after the other.
 
-    Returns the stored table after the last merge:
-    (set_id, i, j, size, last_loaded_at).
+    A day is counted when it is new or when its number of usable points or
+    their checksum differs from what was stored; its new counts replace the old
+    ones.  Points without ``loaded_at`` form a load of their own.  A store built
+    with another ``d`` is refused.  Returns (set_id, i, j, size, last_loaded_at).
     """
     grid.check_distance(d)
     side = F.lit(float(d) / CELL_SIDE_DIVISOR)
     usable = points.where(point_validity(F.col("x"), F.col("y")))
-    loads = usable.select(
-        "set_id",
-        F.floor((F.col("x") + F.lit(0.0)) / side).cast("bigint").alias("i"),
-        F.floor((F.col("y") + F.lit(0.0)) / side).cast("bigint").alias("j"),
-        "loaded_at",
-        F.date_format(utc_day(F.col("loaded_at")), "yyyyMMdd").cast("int").alias("day"),
-    )
-    days = sorted(r["day"] for r in loads.select("day").distinct().collect())
-    done = ledger.committed(spark, store_dir)
-    for day in days:
-        if day in done:
+    day = F.date_format(utc_day(F.col("loaded_at")), "yyyyMMdd").cast("int")
+    checksum = F.xxhash64("point_id", "set_id", "x", "y", "loaded_at").cast("decimal(20,0)")
+    loads = {
+        r["day"]: (r["n"], r["total"])
+        for r in usable.groupBy(F.coalesce(day, F.lit(0)).alias("day"))
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(checksum).cast("decimal(38,0)").alias("total"))
+        .collect()  # one row per day
+    }
+    stored = _newest_loads(spark, store_dir)
+    known = {}
+    if stored:
+        merged = spark.read.schema(LOAD_SCHEMA).parquet(*[folder for _, folder in stored.values()])
+        for r in merged.select("load_day", "load_rows", "load_sum", "d").distinct().collect():
+            if r["d"] != float(d):
+                raise ValueError(f"{store_dir} holds cells for d={r['d']}, not d={float(d)}")
+            known[r["load_day"]] = (r["load_rows"], r["load_sum"])
+    for load, (rows, total) in sorted(loads.items()):
+        if known.get(load) == (rows, total):
             continue
-        before = ledger.read_latest(spark, store_dir, CELLS_SCHEMA, before=day)
-        load = (
-            loads.where(F.col("day") == day)
-            .groupBy("set_id", "i", "j")
-            .agg(F.count(F.lit(1)).alias("add"), F.max("loaded_at").alias("at"))
+        counts = (
+            usable.where(_in_day(load))
+            .groupBy(
+                "set_id",
+                F.floor((F.col("x") + F.lit(0.0)) / side).cast("bigint").alias("i"),
+                F.floor((F.col("y") + F.lit(0.0)) / side).cast("bigint").alias("j"),
+            )
+            .agg(F.count(F.lit(1)).alias("size"), F.max("loaded_at").alias("last_loaded_at"))
+            .withColumns(
+                {
+                    "load_day": F.lit(load),
+                    "load_rows": F.lit(rows).cast("bigint"),
+                    "load_sum": F.lit(total).cast("decimal(38,0)"),
+                    "d": F.lit(float(d)),
+                }
+            )
         )
-        merged = before.join(load, ["set_id", "i", "j"], "full_outer").select(
-            "set_id",
-            "i",
-            "j",
-            (F.coalesce("size", F.lit(0)) + F.coalesce("add", F.lit(0))).cast("bigint").alias("size"),
-            F.greatest("last_loaded_at", "at").alias("last_loaded_at"),
-        )
-        ledger.write_version(merged, store_dir, day)
-    return ledger.read_latest(spark, store_dir, CELLS_SCHEMA)
+        version = stored[load][0] + 1 if load in stored else load * REVISIONS
+        ledger.write_version(counts, store_dir, version)
+    folders = [folder for load, (_, folder) in _newest_loads(spark, store_dir).items() if load in loads]
+    if not folders:
+        return spark.createDataFrame([], LOAD_SCHEMA).select(*CELL_COLUMNS)
+    return (
+        spark.read.schema(LOAD_SCHEMA)
+        .parquet(*folders)
+        .groupBy("set_id", "i", "j")
+        .agg(F.sum("size").alias("size"), F.max("last_loaded_at").alias("last_loaded_at"))
+    )

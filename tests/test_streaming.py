@@ -100,3 +100,30 @@ def test_cell_streams_equal_tables(spark, tiny, landing, tmp_path):
 def test_stream_run_matches_sql(spark, tiny):
     got = streams.frequent_items_stream_run(spark, tiny).toPandas()
     assert_same(got, duck(tiny, streams.FREQUENT_ITEMS_STREAM_RUN_SQL))
+
+
+def test_cell_store_takes_in_late_loads(spark, tmp_path):
+    """Points made up for the test: a late day, a late point of a known day, a repeat, a restart."""
+    from datetime import datetime
+
+    from rarefield.streaming.cells import merge_daily_loads
+
+    store = str(tmp_path / "cells")
+    schema = "point_id long, set_id long, x double, y double, loaded_at timestamp"
+
+    def total(rows, d=1.0):
+        cells = merge_daily_loads(spark, spark.createDataFrame(rows, schema), store, d).collect()
+        return sum(r["size"] for r in cells), len(cells)
+
+    rows = [(1, 1, 0.1, 0.1, datetime(2026, 2, 3)), (2, 1, 0.1, 0.1, datetime(2026, 2, 5, 23))]
+    assert total(rows) == (2, 1)
+    rows.append((3, 1, 0.1, 0.1, datetime(2026, 2, 1)))
+    assert total(rows) == (3, 1)
+    rows.append((4, 1, 9.0, 0.1, datetime(2026, 2, 3, 12)))
+    rows.append((5, 1, 9.0, 0.1, None))
+    assert total(rows) == (5, 2)
+    versions = sorted(p.name for p in tmp_path.glob("cells/v*"))
+    assert total(rows) == (5, 2)
+    assert versions == sorted(p.name for p in tmp_path.glob("cells/v*"))
+    with pytest.raises(ValueError):
+        total(rows, d=2.0)
