@@ -14,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarefield.session import stable
+from rarefield.session import broadcast_if_small, stable
 from rarefield.sources.tables import table
 
 #: Sides of the mix; a missing value is a value of its own.
@@ -127,7 +127,7 @@ def mix_sources(
     chances = stable(rake(cells, targets or {}, budget, flatten, rounds))
     draw = F.xxhash64("row.doc_id", "row.text", F.lit(seed))
     draw = F.shiftrightunsigned(draw, 11) / F.lit(2.0**53)
-    return placed.join(chances, list(SIDES)).select(
+    return placed.join(broadcast_if_small(chances), list(SIDES)).select(
         "row", *SIDES, "tokens", "chance", (draw < F.col("chance")).alias("chosen")
     )
 
