@@ -8,11 +8,13 @@ similarity.  Groups of bins form bands; sets that agree in a band are
 candidates, and only a comparison of the full sets makes a link.
 
 Candidates are never expanded into all pairs of a bucket.  First each member is
-compared with two fixed members of its bucket, which joins most copies.  After
-that only members of still separate groups are compared with each other, and
-sketches rule out nearly all of those pairs.  No link between different groups
-is skipped, so the connected components are those of the full link graph, up to
-the chance that a pair shares no band (5 in a million at a similarity of 0.8).
+compared with two fixed members of its bucket, which joins most copies.  What
+then still lies outside the main group of its buckets is compared with all that
+shares a bucket with that group, block against block inside a task, and a block
+returns no more links than it takes to join its groups.  No link between
+different groups is missed, so the connected components are those of the full
+link graph, up to the chance that a pair shares no band (5 in a million at a
+similarity of 0.8).
 """
 
 from __future__ import annotations
@@ -38,6 +40,9 @@ SIMILARITY = 80
 #: One bit of every bin, packed. Two sets of similarity 0.8 differ in 24 of the
 #: 240 bits on average; more than 55 differences are 6.6 standard deviations away.
 MOST_BITS = 55
+#: Texts and shingles that one side of a block comparison holds on average at most.
+BLOCK_TEXTS = 256
+BLOCK_SHINGLES = 1 << 20
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
@@ -187,7 +192,9 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = (
         members.groupBy("band")
-        .agg(F.min("node").alias("low"), F.max("node").alias("high"))
+        .agg(
+            F.min("node").alias("low"), F.max("node").alias("high"), F.count("*").alias("size")
+        )
         .where("low < high")
     )
     members = stable(members.join(shared, "band"))
@@ -217,36 +224,90 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     links = confirm(fixed.select("a", "b"))
 
     groups = connected_components(links)
-    placed = members.join(groups, "node", "left").join(
-        groups.select(F.col("node").alias("low"), F.col("component").alias("_main")), "low", "left"
+    # A bucket of up to three sets has had all its pairs compared by now.
+    placed = members.where("size > 3").select("band", "node").join(groups, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("band").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"),
+        F.count("*").alias("components"),
     )
-    placed = placed.select(
-        "band",
-        "node",
-        F.coalesce("component", "node").alias("component"),
-        F.coalesce("_main", "low").alias("main"),
+    near = placed.join(main.where("components > 1"), "band")
+    near = stable(near.select("main", "node", "component").distinct())
+    rest = stable(_links_outside(near, sketches.join(texts, "node")))
+    return groups if rest.isEmpty() else connected_components(links.union(rest))
+
+
+def _links_outside(near: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links (a, b) that join the components around each main component.
+
+    ``near`` has the nodes around every main component, ``sets`` their sketches
+    and texts.  The nodes outside the main component and all nodes are dealt
+    into blocks, and every outside block meets every block.
+    """
+    near = near.join(sets.select("node", F.col("body.n").alias("n")), "node")
+    outside = F.col("component") != F.col("main")
+
+    def blocks_of(rows: Column) -> Column:
+        texts = F.count_if(rows) / BLOCK_TEXTS
+        shingles = F.sum(F.when(rows, F.col("n"))) / BLOCK_SHINGLES
+        return F.ceil(F.greatest(texts, shingles)).cast("int")
+
+    counts = near.groupBy("main").agg(
+        blocks_of(outside).alias("outside_blocks"), blocks_of(F.lit(True)).alias("all_blocks")
     )
-    outside = placed.where("component <> main")
-    open_bands = outside.select("band").distinct()
-    inside = placed.join(open_bands, "band", "left_semi")
-    side = [F.col("component"), (F.col("component") == F.col("main")).alias("is_main")]
-    ours = with_body(outside.select("band", F.col("node").alias("a"), *side), "a")
-    theirs = with_body(inside.select("band", F.col("node").alias("b"), *side), "b")
-    rest = (
-        ours.alias("x")
-        .join(
-            theirs.alias("y"),
-            (F.col("x.band") == F.col("y.band"))
-            & (F.col("x.component") != F.col("y.component"))
-            & (F.col("y.is_main") | (F.col("a") < F.col("b")))
-            & _similar("body_a", "body_b"),
+    near = near.drop("n").join(counts, "main")
+
+    def dealt(rows: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        mine = F.pmod(F.xxhash64("node"), F.col(f"{own}_blocks")).cast("int")
+        return rows.select(
+            "main",
+            "node",
+            "component",
+            F.lit(asks).alias("asks"),
+            mine.alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(f"{other}_block"),
         )
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-        .join(fixed.select("a", "b"), ["a", "b"], "left_anti")
-    )
-    rest = confirm(rest)
-    return groups if rest.isEmpty() else connected_components(links.union(rest))
+
+    asking = dealt(near.where(outside), "outside", "all", True)
+    cells = asking.unionByName(dealt(near, "all", "outside", False)).join(sets, "node")
+    cells = cells.select("*", "body.n", "body.bits").drop("body", "row_key")
+    keys = ["main", "outside_block", "all_block"]
+    return cells.groupBy(*keys).applyInArrow(_joining_links, "a long, b long").distinct()
+
+
+def _joining_links(cell: pa.Table) -> pa.Table:
+    """Compare the asking sets of a cell with the others, on the full sets.
+
+    Sets that a link has joined are not compared again.
+    """
+    asks = cell["asks"].to_numpy()
+    order = np.argsort(asks, kind="stable")
+    cell, first = cell.take(order), int(np.count_nonzero(~asks))
+    node, label = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
+    in_main = label == cell["main"][0].as_py()
+    size = cell["n"].to_numpy()
+    bits = cell["bits"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    sets = [s for block in blocks(cell["text"]) for s in shingle_sets(*block)]
+    known, place = np.unique(np.concatenate(sets[:first]), return_inverse=True)
+    starts = np.concatenate(([0], np.cumsum(size[: first - 1])))
+    links = []
+    for x in range(first, len(node)):
+        small, large = np.minimum(size[:first], size[x]), np.maximum(size[:first], size[x])
+        may = (label[:first] != label[x]) & (in_main[:first] | (node[:first] > node[x]))
+        may &= 100 * small >= SIMILARITY * large
+        may &= np.bitwise_count(bits[:first] ^ bits[x]).sum(axis=1) <= MOST_BITS
+        if not may.any():
+            continue
+        shared = np.isin(known, sets[x], assume_unique=True)[place]
+        shared = np.add.reduceat(shared, starts, dtype=np.int64)
+        may &= 100 * shared >= SIMILARITY * (size[:first] + size[x] - shared)
+        for y in np.flatnonzero(may):
+            if label[y] != label[x]:
+                links.append((node[x], node[y]))
+                label[label == label[y]] = label[x]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
 
 def near_copies(docs: DataFrame) -> DataFrame:

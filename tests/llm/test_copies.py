@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import duckdb
@@ -138,3 +139,20 @@ def test_near_copies_of_a_drifting_chain(spark):
     assert sorted(r["doc_id"] for r in left.collect()) == [21, 100, 102, 103, 104]
     assert left.columns == docs_of(spark, texts).columns
     assert near_dedup.drop_near_copies(docs_of(spark, texts).limit(0)).count() == 0
+
+
+def test_near_copies_outside_a_large_group(spark, monkeypatch):
+    """Texts made up so that many lie close to a group of copies, some just close enough."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 40)
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(120)]
+    texts = []
+    for k in range(240):
+        words = list(base)
+        for place in draw.sample(range(120), draw.choice([1, 3, 6, 7, 8, 10, 12, 14])):
+            words[place] = f"x{k}-{place}" if k % 3 else f"y{place}"
+        texts.append((k, " ".join(words)))
+    found = near_dedup.near_copies(docs_of(spark, texts))
+    groups = brute_force_groups(texts)
+    assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(groups)
+    assert 20 < len({g[2] for g in groups}) < 220
