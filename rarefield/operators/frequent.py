@@ -7,6 +7,9 @@ are ordered by ``seq``, not by arrival.
 
 Scale notes
 -----------
+* Only the head of each stream is de-duplicated and stored: a counting pass
+  gives a position somewhat beyond the n-th item, and a filter on it stands
+  before the first shuffle.
 * The prefix of n items per stream is found without sorting a stream in one
   task: a counting search narrows each stream's seq range bucket by bucket
   (4096 buckets per pass, partial aggregates only) until the n-th item lies
@@ -27,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefield.functions.columns import parse_item, uniform
-from rarefield.session import broadcast_if_small
+from rarefield.session import broadcast_if_small, stable
 
 _SEARCH_BUCKETS = 4096
 _RANKED_RANGE = 1 << 16
@@ -83,16 +86,16 @@ def typed_records(events: DataFrame) -> DataFrame:
     )
 
 
+def item_records(events: DataFrame) -> DataFrame:
+    """(stream_id, seq, item, received_at) of every record with an item, copies included."""
+    return events.select(
+        "stream_id", "seq", parse_item(F.col("payload")).alias("item"), "received_at"
+    ).where(F.col("item").isNotNull())
+
+
 def typed_items(events: DataFrame) -> DataFrame:
     """(stream_id, seq, item, received_at) for positions whose payload is an item."""
-    return (
-        events.select(
-            "stream_id", "seq", "received_at", parse_item(F.col("payload")).alias("item")
-        )
-        .where(F.col("item").isNotNull())
-        .dropDuplicates(["stream_id", "seq"])
-        .select("stream_id", "seq", "item", "received_at")
-    )
+    return item_records(events).dropDuplicates(["stream_id", "seq"])
 
 
 def rejected_payloads(events: DataFrame) -> DataFrame:
@@ -112,6 +115,71 @@ def _range_size(lo: str, hi: str) -> F.Column:
     return F.col(hi).cast("decimal(21,0)") - F.col(lo).cast("decimal(21,0)") + F.lit(1)
 
 
+def _head_bounds(records: DataFrame, rows: int) -> DataFrame:
+    """(stream_id, bound, last) per stream: at least ``rows`` records lie at or
+    below ``bound``, or it is the stream's last seq.
+
+    Ranges are narrowed until no more than four times as many records lie
+    below the bound, or the range is a single seq.
+    """
+    bounds = stable(
+        records.groupBy("stream_id").agg(
+            F.min("seq").alias("lo"),
+            F.max("seq").alias("bound"),
+            F.count(F.lit(1)).alias("upto"),
+            F.lit(0).cast("bigint").alias("before"),
+            F.max("seq").alias("last"),
+        )
+    )
+    wide = (F.col("upto") > 4 * rows) & (F.col("lo") < F.col("bound"))
+    while not (search := bounds.where(wide)).isEmpty():
+        width = F.floor(_range_size("lo", "bound") / F.lit(_SEARCH_BUCKETS)) + F.lit(1)
+        search = search.withColumn("width", width.cast("decimal(21,0)")).drop("upto")
+        bucket = (F.col("seq").cast("decimal(21,0)") - F.col("lo")) / F.col("width")
+        counted = (
+            records.select("stream_id", "seq")
+            .join(broadcast_if_small(search), "stream_id")
+            .where(F.col("seq").between(F.col("lo"), F.col("bound")))
+            .groupBy(*search.columns, F.floor(bucket).cast("bigint").alias("b"))
+            .agg(F.count(F.lit(1)).alias("cnt"))
+        )
+        upto = F.col("before") + F.sum("cnt").over(Window.partitionBy("stream_id").orderBy("b"))
+        start = F.col("lo") + F.col("b") * F.col("width")
+        end = F.least(F.col("bound").cast("decimal(21,0)"), start + F.col("width") - 1)
+        narrowed = (
+            counted.withColumn("upto", upto)
+            .where((F.col("upto") >= rows) & (F.col("upto") - F.col("cnt") < rows))
+            .select(
+                "stream_id",
+                start.cast("bigint").alias("lo"),
+                end.cast("bigint").alias("bound"),
+                "upto",
+                (F.col("upto") - F.col("cnt")).alias("before"),
+                "last",
+            )
+        )
+        bounds = stable(bounds.where(~wide).unionByName(narrowed))
+    return bounds.select("stream_id", "bound", "last")
+
+
+def stream_heads(records: DataFrame, n: int) -> DataFrame:
+    """The distinct items at the start of each stream: the first n and some more.
+
+    ``records`` may hold copies.  Where copies leave a stream with fewer than n
+    items although more follow, the heads are taken again with a higher bound.
+    """
+    check_n(n)
+    rows = 2 * int(n)
+    while True:
+        bounds = stable(_head_bounds(records, rows))
+        head = records.join(broadcast_if_small(bounds), "stream_id").where("seq <= bound")
+        head = stable(head.dropDuplicates(["stream_id", "seq"]))
+        short = head.where("bound < last").groupBy("stream_id").count().where(F.col("count") < n)
+        if short.isEmpty():
+            return head.drop("bound", "last")
+        rows *= 4
+
+
 def prefix_cutoffs(items: DataFrame, n: int) -> DataFrame:
     """(stream_id, items_seen, cutoff_seq) per stream with items.
 
@@ -180,7 +248,8 @@ def first_n(items: DataFrame, n: int, cutoffs: DataFrame | None = None) -> DataF
     """Items of each stream's prefix: the n items of lowest seq."""
     if cutoffs is None:
         cutoffs = prefix_cutoffs(items, n)
-    return items.join(cutoffs.select("stream_id", "cutoff_seq"), "stream_id").where(
+    ends = broadcast_if_small(cutoffs.select("stream_id", "cutoff_seq"))
+    return items.join(ends, "stream_id").where(
         F.col("seq") <= F.col("cutoff_seq")
     ).drop("cutoff_seq")
 

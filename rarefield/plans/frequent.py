@@ -1,7 +1,7 @@
 """Frequent-item jobs over the stored ``item_events`` table.
 
-Records are typed once per job and checkpointed, because the prefix search,
-the exact counts and both samplers all read them.  The ``*_SQL`` constants
+The head of each stream is typed once per job and checkpointed, because the
+prefix search, the exact counts and both samplers all read it.  The ``*_SQL`` constants
 state the same results for DuckDB with the default parameters
 (n = 10000, phi = 0.05, epsilon = 0.02, delta = 0.1, seed = 42); they use a
 plain window per stream, which is fine for a check but not for a cluster.
@@ -9,24 +9,26 @@ plain window per stream, which is fine for a check but not for a cluster.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rarefield.operators import frequent as fq
-from rarefield.session import stable
+from rarefield.session import stable, work_dir
 from rarefield.sources.tables import table
 
 _BUCKET_ROWS = 1 << 14
 
 
 class Prefix:
-    """Typed items of one job, their per-stream cutoffs and the prefix."""
+    """Typed items at the start of each stream, the per-stream cutoffs and the prefix."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, n: int):
         fq.check_n(n)
         self.n = int(n)
         events = table(spark, tables_dir, "item_events")
-        self.items = stable(fq.typed_items(events))
+        self.items = fq.stream_heads(fq.item_records(events), self.n)
         self.cutoffs = stable(fq.prefix_cutoffs(self.items, self.n))
         self.prefix = fq.first_n(self.items, self.n, self.cutoffs)
 
@@ -341,9 +343,17 @@ FROM per_method p JOIN seen s USING (stream_id)"""
 # Typing, quarantine and delivery audits
 
 
-def read_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed, de-duplicated items keyed by (stream_id, seq)."""
-    return fq.typed_items(table(spark, tables_dir, "item_events"))
+def read_items(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed, de-duplicated items keyed by (stream_id, seq).
+
+    Writes to ``output_dir``: ``items`` and ``rejected_payloads`` (quarantine).
+    Returns the written items.
+    """
+    out = output_dir or work_dir(spark, "read-items")
+    events = table(spark, tables_dir, "item_events")
+    fq.rejected_payloads(events).write.parquet(os.path.join(out, "rejected_payloads"))
+    fq.typed_items(events).write.parquet(os.path.join(out, "items"))
+    return spark.read.parquet(os.path.join(out, "items"))
 
 
 def rejected_item_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:

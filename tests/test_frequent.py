@@ -126,3 +126,34 @@ def test_samples_do_not_depend_on_partitioning(spark, tiny):
         sticky = sorted(map(tuple, fq.sticky_counts(prefix, 300, 0.05, 0.02, 0.1, 9).collect()))
         results.append((sample, sticky))
     assert results[0] == results[1]
+
+
+def test_prefix_reads_only_the_head_of_each_stream(spark, tmp_path, monkeypatch):
+    """Made-up records: many copies at the start of one stream, rejected payloads, one far seq."""
+    monkeypatch.setattr(fq, "_SEARCH_BUCKETS", 16)
+    rows = [(1, s, str(s % 7)) for s in range(3000)] + [(1, 2**62, "5")]
+    rows += [(2, s, str(s)) for s in range(50) for _ in range(60 if s < 9 else 1)]
+    rows += [(3, s, "4" if s % 2 else "bad") for s in range(-400, 400)]
+    rows += [(4, 8, "1"), (4, 9, None), (5, 1, "x")]
+    events = spark.createDataFrame(rows, "stream_id bigint, seq bigint, payload string")
+    events = events.withColumn("received_at", F.lit("2024-01-01").cast("timestamp"))
+    events.write.parquet(str(tmp_path / "item_events.parquet"))
+    job = plans.Prefix(spark, str(tmp_path), 20)
+    want = {}
+    for stream, seq, payload in rows:
+        if payload not in (None, "bad", "x"):
+            want.setdefault(stream, {})[seq] = int(payload)
+    got = {}
+    for r in job.prefix.collect():
+        got.setdefault(r["stream_id"], []).append((r["seq"], r["item"]))
+    assert {k: sorted(v) for k, v in got.items()} == {k: sorted(v.items())[:20] for k, v in want.items()}
+    assert job.items.count() < 1500
+
+
+def test_read_items_writes_both_tables(spark, tiny, tmp_path):
+    out = str(tmp_path / "items")
+    items = plans.read_items(spark, tiny, out)
+    assert spark.read.parquet(out + "/items").count() == items.count() > 0
+    rejected = plans.rejected_item_payloads(spark, tiny)
+    assert spark.read.parquet(out + "/rejected_payloads").exceptAll(rejected).count() == 0
+    assert spark.read.parquet(out + "/rejected_payloads").count() == rejected.count()
