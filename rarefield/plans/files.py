@@ -25,9 +25,17 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.parse_lines(lines, sets)
 
 
-def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed points of the planar sets' files."""
-    return pf.typed_points(_parsed(spark, tables_dir))
+def read_points(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed points of the planar sets' files.
+
+    Writes to ``output_dir``: ``points`` and ``rejected_lines`` (quarantine,
+    with the reason).  Returns the written points.
+    """
+    out = output_dir or work_dir(spark, "read-points")
+    parsed = _parsed(spark, tables_dir).where((F.col("dims") == 2) | F.col("dims").isNull())
+    pf.rejects(parsed).write.parquet(os.path.join(out, "rejected_lines"))
+    pf.typed_points(parsed).write.parquet(os.path.join(out, "points"))
+    return spark.read.parquet(os.path.join(out, "points"))
 
 
 def rejected_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +43,15 @@ def rejected_point_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.rejects(_parsed(spark, tables_dir))
 
 
-def read_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed coordinate arrays of the spatial sets' files."""
-    return pf.typed_vectors(_parsed(spark, tables_dir))
+def read_vectors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Typed coordinate arrays of the spatial sets' files.
+
+    Writes ``rejected_lines`` (quarantine, with the reason) to ``output_dir``.
+    """
+    out = output_dir or work_dir(spark, "read-vectors")
+    parsed = _parsed(spark, tables_dir).where((F.col("dims") > 2) | F.col("dims").isNull())
+    pf.rejects(parsed).write.parquet(os.path.join(out, "rejected_lines"))
+    return pf.typed_vectors(parsed)
 
 
 def load_point_files(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
@@ -47,7 +61,8 @@ def load_point_files(spark: SparkSession, tables_dir: str, store: str | None = N
     Rejected lines are written beside the store.
     """
     store = store or work_dir(spark, "point-store")
-    parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
+    parsed = _parsed(spark, tables_dir).where((F.col("dims") == 2) | F.col("dims").isNull())
+    parsed = stable(parsed)
     pf.quarantine(spark, store + "-rejects", pf.rejects(parsed))
     pf.merge_points(spark, store, pf.typed_points(parsed))
     return pf.read_store(spark, store)
@@ -57,7 +72,7 @@ _LINES_SQL = """
 WITH parsed AS (
     SELECT l.file_name, l.line_no, l.set_id, l.line, s.dims,
            trim(l.line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS stripped
-    FROM point_lines l JOIN point_sets s ON l.set_id = s.set_id
+    FROM point_lines l LEFT JOIN point_sets s ON l.set_id = s.set_id
 ),
 split AS (
     SELECT *, string_split(stripped, ',') AS fields FROM parsed WHERE stripped <> ''
@@ -74,7 +89,8 @@ checked AS (
 ),
 classified AS (
     SELECT *,
-           CASE WHEN len(fields) <> dims THEN 'field_count'
+           CASE WHEN dims IS NULL THEN 'unknown_set'
+                WHEN len(fields) <> dims THEN 'field_count'
                 WHEN list_bool_or(list_transform(vals, lambda v: v IS NULL)) THEN 'bad_number' END AS reason
     FROM checked
 )"""
@@ -141,7 +157,10 @@ def outlier_detection_run(
     found = exact.outlier_locations(locs, d, m, located=located)
     exact_counts = found.groupBy("set_id").agg(F.sum("w").alias("exact_outliers"))
     rejects_per_set = rejected.groupBy("set_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
-    sets = parsed.select("set_id").distinct()
+    # A set whose lines are all blank has a row too.
+    planar = table(spark, tables_dir, "point_sets").where("dims = 2").select("set_id")
+    lines = table(spark, tables_dir, "point_lines").select("set_id").distinct()
+    sets = planar.join(lines, "set_id", "left_semi")
     report = (
         sets.join(approx, "set_id", "left")
         .join(exact_counts, "set_id", "left")
@@ -271,5 +290,5 @@ SELECT s.set_id,
            AS uncertain_points,
        coalesce((SELECT count(*) FROM classified j WHERE j.set_id = s.set_id AND j.reason IS NOT NULL), 0)::BIGINT
            AS rejected_lines
-FROM (SELECT DISTINCT set_id FROM classified WHERE dims = 2) s"""
+FROM (SELECT set_id FROM point_sets WHERE dims = 2 AND set_id IN (SELECT set_id FROM point_lines)) s"""
 )

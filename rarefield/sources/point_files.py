@@ -4,8 +4,9 @@ Landed CSV point files arrive as rows of (file_name, line_no, set_id, line).
 A line is a point of its set when, stripped of outer ASCII white space, it
 splits on commas into exactly ``dims`` fields that are each, stripped, a
 finite decimal number.  White-space-only lines are skipped.  Every other
-line is quarantined with a reason: ``field_count`` when the number of
-fields is wrong, ``bad_number`` otherwise.
+line is quarantined with a reason: ``unknown_set`` when its set is not
+registered, ``field_count`` when the number of fields is wrong, ``bad_number``
+otherwise.
 
 Parsing is a projection with higher-order array functions, so it runs inside
 the scan without Python.
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rarefield.functions.columns import parse_decimal, strip_line
 from rarefield.session import stable
 
+UNKNOWN_SET = "unknown_set"
 FIELD_COUNT = "field_count"
 BAD_NUMBER = "bad_number"
 
@@ -37,11 +39,12 @@ def parse_lines(lines: DataFrame, sets: DataFrame) -> DataFrame:
     fields = F.split(stripped, ",", -1)
     values = F.transform(fields, lambda f: parse_decimal(f))
     reason = (
-        F.when(F.size(fields) != F.col("dims"), F.lit(FIELD_COUNT))
+        F.when(F.col("dims").isNull(), F.lit(UNKNOWN_SET))
+        .when(F.size(fields) != F.col("dims"), F.lit(FIELD_COUNT))
         .when(F.exists(values, lambda v: v.isNull()), F.lit(BAD_NUMBER))
     )
     return (
-        lines.join(dims, "set_id")
+        lines.join(dims, "set_id", "left")
         .where(stripped != "")
         .select(
             "file_name",
@@ -147,57 +150,63 @@ def _committed_batches(spark: SparkSession, store: str) -> list[str]:
     return sorted(done)
 
 
-STORE_SCHEMA = "file_name string, line_no bigint, set_id bigint, x double, y double, point_id bigint"
+STORE_SCHEMA = (
+    "file_name string, line_no bigint, set_id bigint, x double, y double, point_id bigint, "
+    "version bigint"
+)
 
 
-def read_store(spark: SparkSession, store: str) -> DataFrame:
-    """The stored points: (file_name, line_no, set_id, x, y, point_id)."""
+def _stored_rows(spark: SparkSession, store: str) -> DataFrame:
     batches = _committed_batches(spark, store)
     if not batches:
         return spark.createDataFrame([], STORE_SCHEMA)
     return spark.read.schema(STORE_SCHEMA).parquet(*batches)
 
 
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The stored points: (file_name, line_no, set_id, x, y, point_id), each line as last merged."""
+    row = F.max_by(F.struct("set_id", "x", "y", "point_id"), "version").alias("row")
+    lines = _stored_rows(spark, store).groupBy("file_name", "line_no").agg(row)
+    return lines.select("file_name", "line_no", "row.*")
+
+
 def merge_points(spark: SparkSession, store: str, points: DataFrame) -> int:
     """Upsert typed points (file_name, line_no, set_id, x, y) into the store.
 
-    Lines already stored keep their row and id; new lines get fresh ids above
-    the largest stored one.  The new rows are checkpointed first so that the
-    per-partition numbering is fixed even if a task is retried.  Each merge
-    writes one new batch folder; a folder only counts once its write has
+    New lines get fresh ids above the largest stored one.  A stored line keeps
+    its id and takes changed values.  New and changed rows are checkpointed
+    first so that their numbering is fixed even if a task is retried.  Each
+    merge writes one new batch folder; a folder only counts once its write has
     committed, so a merge that stopped half way is simply redone.  Returns the
-    number of rows added.
+    number of rows added or changed.
     """
-    current = read_store(spark, store)
-    fresh = points.dropDuplicates(["file_name", "line_no"]).join(
-        current.select("file_name", "line_no"), ["file_name", "line_no"], "left_anti"
+    values = ["set_id", "x", "y"]
+    old = read_store(spark, store).select(
+        "file_name", "line_no", F.struct(*values).alias("_old"), "point_id"
     )
-    fresh = stable(fresh.withColumn("_part", F.spark_partition_id()))
-    sizes = sorted(
-        (r["_part"], r["n"])
-        for r in fresh.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect()
-    )
-    added = sum(n for _, n in sizes)
+    rows = points.dropDuplicates(["file_name", "line_no"]).join(old, ["file_name", "line_no"], "left")
+    rows = rows.where(F.col("point_id").isNull() | (F.col("_old") != F.struct(*values)))
+    rows = rows.withColumn("_part", F.spark_partition_id())
+    rows = stable(rows.withColumn("_at", F.monotonically_increasing_id()))
+    top = _stored_rows(spark, store).agg(F.max("point_id"), F.max("version")).first()
+    running = 0 if top[0] is None else int(top[0]) + 1
+    version = 0 if top[1] is None else int(top[1]) + 1
+    starts, added = [], 0
+    sizes = rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("first"))
+    for r in sizes.orderBy("_part").collect():
+        starts.append((r["_part"], running + added - r["first"]))
+        added += r["n"]
     if added == 0:
         return 0
-    top = current.agg(F.max("point_id")).first()[0]
-    base = 0 if top is None else int(top) + 1
-    offsets, running = {}, base
-    for part, n in sizes:
-        offsets[part] = running
-        running += n
-    offset_of = F.element_at(
-        F.create_map(*[x for p, o in offsets.items() for x in (F.lit(p), F.lit(o))]),
-        F.col("_part"),
-    )
-    local = F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    rows = fresh.select(
+    # One row per partition of the merge.
+    offsets = F.broadcast(spark.createDataFrame(starts, "_part int, _offset bigint"))
+    # Rows left after the filter are numbered without gaps inside a partition.
+    new_id = F.col("_offset") + F.col("_at")
+    rows.join(offsets, "_part").select(
         "file_name",
         "line_no",
-        "set_id",
-        "x",
-        "y",
-        (offset_of + local).alias("point_id"),
-    )
-    rows.write.parquet(os.path.join(store, f"batch-{uuid.uuid4().hex}"))
+        *values,
+        F.coalesce("point_id", new_id).alias("point_id"),
+        F.lit(version).cast("bigint").alias("version"),
+    ).write.parquet(os.path.join(store, f"batch-{uuid.uuid4().hex}"))
     return added

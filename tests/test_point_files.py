@@ -1,6 +1,7 @@
 """Raw point files: line validation, quarantine reasons and the point store."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import check
 from rarefield.plans import files
@@ -62,6 +63,11 @@ def test_store_keeps_ids(spark, tmp_path):
     assert {k: after[k] for k in before} == before
     assert len(set(after.values())) == 50
     assert pf.merge_points(spark, store, again) == 0
+    corrected = again.withColumn("x", F.when(F.col("line_no") == 7, 70.5).otherwise(F.col("x")))
+    assert pf.merge_points(spark, store, corrected) == 1
+    rows = {(r["file_name"], r["line_no"]): r for r in pf.read_store(spark, store).collect()}
+    assert {k: r["point_id"] for k, r in rows.items()} == after
+    assert rows["f1", 7]["x"] == 70.5 and rows["f1", 8]["x"] == 8.0
 
 
 @pytest.mark.parametrize("name", ["read_points", "rejected_point_lines", "read_vectors", "outlier_detection_run"])
@@ -111,3 +117,23 @@ def test_csv_files(spark, tmp_path):
     assert sorted(r["reason"] for r in pf.rejects(parsed).collect()) == ["bad_number", "field_count"]
     with pytest.raises(ValueError):
         pf.read_point_csv(spark, str(folder), dims=0)
+
+
+def test_readers_write_points_and_quarantine(spark, tmp_path):
+    """Made-up lines, among them a set with only blank lines and an unregistered set."""
+    folder = str(tmp_path)
+    lines = [*LINES, ("c.csv", 1, 3, " \t"), ("d.csv", 1, 99, "1,2")]
+    spark.createDataFrame(
+        lines, "file_name string, line_no bigint, set_id bigint, line string"
+    ).write.parquet(folder + "/point_lines.parquet")
+    spark.createDataFrame([(1, 2), (2, 3), (3, 2)], "set_id bigint, dims int").write.parquet(
+        folder + "/point_sets.parquet"
+    )
+    assert files.read_points(spark, folder, folder + "/p").count() == 3
+    assert spark.read.parquet(folder + "/p/points").count() == 3
+    bad = {(r["file_name"], r["line_no"]): r["reason"] for r in spark.read.parquet(folder + "/p/rejected_lines").collect()}
+    assert bad == {**{("a.csv", k): v for k, v in EXPECTED_REASONS.items()}, ("d.csv", 1): "unknown_set"}
+    assert files.read_vectors(spark, folder, folder + "/v").count() == 1
+    assert spark.read.parquet(folder + "/v/rejected_lines").count() == 2
+    report = files.outlier_detection_run(spark, folder).collect()
+    assert {r["set_id"]: r["total_points"] for r in report} == {1: 3, 3: 0}
