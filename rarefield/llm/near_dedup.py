@@ -287,7 +287,9 @@ def _joining_links(cell: pa.Table) -> pa.Table:
     node, label = cell["node"].to_numpy(), cell["component"].to_numpy().copy()
     in_main = label == cell["main"][0].as_py()
     size = cell["n"].to_numpy()
-    bits = cell["bits"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
+    # Unsigned, as numpy counts the bits of a signed number's absolute value.
+    bits = cell["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
+    bits = bits.reshape(len(node), -1)
     sets = [s for block in blocks(cell["text"]) for s in shingle_sets(*block)]
     known, place = np.unique(np.concatenate(sets[:first]), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(size[: first - 1])))
