@@ -64,11 +64,16 @@ def _probe_kinds(probes: DataFrame) -> DataFrame:
     """Decide for each (location, target cell) pair whether the cell is
     wholly inside, wholly outside or crossed by the disc of radius d."""
     side = F.col("_side")
-    lo_x = F.col("ti") * side
-    hi_x = (F.col("ti") + 1) * side
-    lo_y = F.col("tj") * side
-    hi_y = (F.col("tj") + 1) * side
     x, y = F.col("x"), F.col("y")
+
+    def edges(coord: F.Column, own: str, target: str) -> tuple[F.Column, F.Column]:
+        # A far cell holds a single coordinate, whatever its index.
+        single = (F.abs(own) >= grid.FAR_CELL) & (F.col(own) == F.col(target))
+        low, high = F.col(target) * side, (F.col(target) + 1) * side
+        return F.when(single, coord).otherwise(low), F.when(single, coord).otherwise(high)
+
+    lo_x, hi_x = edges(x, "i", "ti")
+    lo_y, hi_y = edges(y, "j", "tj")
     gap_x = F.greatest(lo_x - x, x - hi_x, F.lit(0.0))
     gap_y = F.greatest(lo_y - y, y - hi_y, F.lit(0.0))
     far_x = F.greatest(F.abs(x - lo_x), F.abs(x - hi_x))
@@ -142,6 +147,8 @@ def location_ball_sizes(
             "y",
             "_d",
             "_side",
+            "i",
+            "j",
             (F.col("i") + F.col("di")).alias("ti"),
             (F.col("j") + F.col("dj")).alias("tj"),
         )
@@ -273,7 +280,7 @@ def _bucket_keys(df: DataFrame) -> DataFrame:
             f"b{k}",
             F.when(
                 F.col("dims") > k,
-                F.floor(F.try_element_at("coords", F.lit(k + 1)) / side).cast("bigint"),
+                grid.cell_index(F.try_element_at("coords", F.lit(k + 1)), side),
             ).otherwise(F.lit(0).cast("bigint")),
         )
     return df

@@ -73,9 +73,28 @@ def with_threshold(points: DataFrame, d: Threshold) -> DataFrame:
     return points.withColumn("_d", F.lit(float(d)))
 
 
+# From this index on, neighbouring doubles lie more than a thousand cells apart.
+FAR_CELL = 2**62
+
+
+def cell_index(coord: F.Column, side: F.Column) -> F.Column:
+    """Cell index along one axis, rounding towards minus infinity.
+
+    Coordinates too far out for an index of their own get a hashed one beyond
+    ``FAR_CELL``: equal coordinates share it, different ones are never
+    neighbours, and adding a neighbour's offset cannot overflow.
+    """
+    index = coord / side
+    hashed = F.xxhash64(coord).bitwiseAND(F.lit(2**61 - 1)) + F.lit(FAR_CELL)
+    return (
+        F.when(index >= float(FAR_CELL), hashed)
+        .when(index <= -float(FAR_CELL), -hashed)
+        .otherwise(F.floor(index).cast("bigint"))
+    )
+
+
 def cell_of(coord: str, side: F.Column) -> F.Column:
-    """Cell index along one axis, rounding towards minus infinity."""
-    return F.floor(F.col(coord) / side).cast("bigint")
+    return cell_index(F.col(coord), side)
 
 
 def assign_cells(points: DataFrame, d: Threshold) -> DataFrame:

@@ -53,8 +53,8 @@ def _cells_of(points: DataFrame, d: float) -> DataFrame:
     side = F.lit(float(d) / CELL_SIDE_DIVISOR)
     return usable_points(points).select(
         "set_id",
-        F.floor(F.col("x") / side).cast("bigint").alias("i"),
-        F.floor(F.col("y") / side).cast("bigint").alias("j"),
+        grid.cell_of("x", side).alias("i"),
+        grid.cell_of("y", side).alias("j"),
     )
 
 
@@ -67,6 +67,7 @@ def run_cell_stream(
     """
     grid.check_distance(d)
     grid.check_count("m", m, 0)
+    ledger.keep_settings(spark, state_dir, d=float(d), m=int(m))
     counts_dir = os.path.join(state_dir, "counts")
     cells = _cells_of(source, d).groupBy("set_id", "i", "j").agg(F.count(F.lit(1)).alias("size"))
 
@@ -148,8 +149,8 @@ def merge_daily_loads(spark: SparkSession, points: DataFrame, store_dir: str, d:
             usable.where(_in_day(load))
             .groupBy(
                 "set_id",
-                F.floor((F.col("x") + F.lit(0.0)) / side).cast("bigint").alias("i"),
-                F.floor((F.col("y") + F.lit(0.0)) / side).cast("bigint").alias("j"),
+                grid.cell_of("x", side).alias("i"),
+                grid.cell_of("y", side).alias("j"),
             )
             .agg(F.count(F.lit(1)).alias("size"), F.max("loaded_at").alias("last_loaded_at"))
             .withColumns(

@@ -1,21 +1,20 @@
 """Item streams as Structured Streaming queries.
 
-Raw item records are read as a stream with a declared schema.  Redelivered
-copies are dropped by Spark's streaming deduplication on (stream_id, seq),
-whose keys live in the checkpointed state store, so a copy arriving in a
-later micro-batch adds nothing and a restart neither loses nor repeats rows.
-
-A ``foreachBatch`` sink then
-
-* appends the batch's typed items and its quarantined payloads as one
-  committed version each (see :mod:`rarefield.streaming.ledger`);
-* keeps the **prefix state**: for every stream, its items of lowest seq seen
-  so far, at most n of them.  A record whose seq lies beyond the cutoff of a
-  stream that already has n items can never enter the prefix, because a
-  cutoff only moves down, so such records are dropped at once.  Late records
-  with a lower seq push out the highest prefix positions, so results follow
-  seq order, not arrival order;
-* writes the running exact counts and per-method report of the new prefix.
+Raw item records are read as a stream with a declared schema.  A
+``foreachBatch`` sink then does one of two jobs, and writes each batch's
+result as one committed version (see :mod:`rarefield.streaming.ledger`).
+
+* Without ``n`` it appends the typed items and the quarantined payloads.
+  Redelivered copies are dropped by Spark's streaming deduplication on
+  (stream_id, seq), whose keys live in the checkpointed state store.
+* With ``n`` it keeps the **prefix state** and its running exact counts: for
+  every stream, its items of lowest seq seen so far, at most n of them.
+  Copies are found in the prefix itself, so nothing else is stored.  A record
+  beyond the cutoff of a stream that has n items can never enter, because a
+  cutoff only moves down; it is dropped first, and once all streams are
+  complete nothing more is written.  A late record with a lower seq still
+  enters and pushes out the highest position, so results follow seq order,
+  not arrival order.
 
 Reservoir and sticky results are computed from the prefix state with the
 same operators as the table jobs, so the stream gives exactly the rows the
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from rarefield.functions.columns import parse_item
 from rarefield.operators import frequent as fq
+from rarefield.session import broadcast_if_small, stable
 from rarefield.streaming import ledger
 
 ITEM_EVENTS_SCHEMA = "stream_id bigint, seq bigint, received_at timestamp, payload string"
@@ -55,26 +55,30 @@ def read_item_stream(
     max_files_per_trigger: int | None = None,
     source_format: str = "parquet",
     options: dict | None = None,
+    columns: dict[str, str] | None = None,
+    schema: str = ITEM_EVENTS_SCHEMA,
 ) -> DataFrame:
     """Raw item records as a streaming DataFrame with a declared schema.
 
-    Any streaming source works (``source_format`` with its ``options``, for
-    example a message queue); file sources take ``path``.  The source must
-    deliver the columns of ``ITEM_EVENTS_SCHEMA``.
+    Any streaming source works (``source_format`` with its ``options``); file
+    sources take ``path``, and those without a fixed schema ``schema``.
+    ``columns`` gives the columns of ``ITEM_EVENTS_SCHEMA`` as SQL expressions
+    over the source's own; a column left out is read by its name.  A message
+    queue, for example, has ``{"stream_id": "partition", "seq": "offset",
+    "received_at": "timestamp", "payload": "value"}``.
     """
     reader = spark.readStream.format(source_format)
     if source_format in ("parquet", "json", "csv", "orc"):
-        reader = reader.schema(ITEM_EVENTS_SCHEMA)
+        reader = reader.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
     stream = reader.load(path) if path is not None else reader.load()
+    record = [field.split() for field in ITEM_EVENTS_SCHEMA.split(", ")]
+    columns = columns or {}
     return stream.select(
-        F.col("stream_id").cast("bigint"),
-        F.col("seq").cast("bigint"),
-        F.col("received_at").cast("timestamp"),
-        F.col("payload").cast("string"),
+        *[F.expr(columns.get(name, name)).cast(kind).alias(name) for name, kind in record]
     )
 
 
@@ -86,6 +90,7 @@ class ItemStreamSink:
             fq.check_n(n)
         self.spark = spark
         self.n = None if n is None else int(n)
+        ledger.keep_settings(spark, state_dir, n=self.n)
         self.items_dir = os.path.join(state_dir, "items")
         self.rejects_dir = os.path.join(state_dir, "rejects")
         self.prefix_dir = os.path.join(state_dir, "prefix")
@@ -110,20 +115,29 @@ class ItemStreamSink:
         rejects = typed.where(F.col("item").isNull()).select(
             "stream_id", "seq", "payload", "received_at"
         )
-        ledger.write_version(items, self.items_dir, batch_id)
-        ledger.write_version(rejects, self.rejects_dir, batch_id)
-        if self.n is not None:
+        if self.n is None:
+            ledger.write_version(items, self.items_dir, batch_id)
+            ledger.write_version(rejects, self.rejects_dir, batch_id)
+        else:
             self._advance_prefix(items, batch_id)
 
     def _advance_prefix(self, items: DataFrame, batch_id: int) -> None:
         spark = self.spark
         previous = ledger.read_latest(spark, self.prefix_dir, ITEMS_SCHEMA, before=batch_id)
         cut = fq.prefix_cutoffs(previous, self.n).where(F.col("items_seen") >= self.n)
-        fresh = items.join(cut.select("stream_id", "cutoff_seq"), "stream_id", "left").where(
+        cut = broadcast_if_small(stable(cut.select("stream_id", "cutoff_seq")))
+        open_items = items.join(cut, "stream_id", "left").where(
             F.col("cutoff_seq").isNull() | (F.col("seq") < F.col("cutoff_seq"))
         ).drop("cutoff_seq")
-        merged = previous.unionByName(fresh)
-        prefix = fq.first_n(merged, self.n)
+        if open_items.isEmpty():
+            return
+        # Only the heads of the new records can enter, whatever the batch holds.
+        position = ["stream_id", "seq"]
+        heads = fq.stream_heads(open_items, self.n)
+        fresh = stable(heads.join(previous.select(*position), position, "left_anti"))
+        if fresh.isEmpty():
+            return
+        prefix = fq.first_n(previous.unionByName(fresh), self.n)
         ledger.write_version(prefix, self.prefix_dir, batch_id)
         current = ledger.read_latest(spark, self.prefix_dir, ITEMS_SCHEMA)
         ledger.write_version(fq.item_counts(current), self.counts_dir, batch_id)
@@ -157,8 +171,9 @@ def run_item_stream(
     returned.  The Spark checkpoint lives in ``state_dir/checkpoint``.
     """
     sink = ItemStreamSink(spark, state_dir, n)
-    deduped = source.dropDuplicates(["stream_id", "seq"])
-    writer = deduped.writeStream.foreachBatch(sink).option(
+    if n is None:
+        source = source.dropDuplicates(["stream_id", "seq"])
+    writer = source.writeStream.foreachBatch(sink).option(
         "checkpointLocation", os.path.join(state_dir, "checkpoint")
     )
     if once:

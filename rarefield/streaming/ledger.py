@@ -9,6 +9,7 @@ is ignored and redone under a new token.  Nothing is ever deleted.
 
 from __future__ import annotations
 
+import json
 import os
 import uuid
 
@@ -66,3 +67,14 @@ def read_latest(spark: SparkSession, root: str, schema: str, before: int | None
     if not usable:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(versions[max(usable)])
+
+
+def keep_settings(spark: SparkSession, state_dir: str, **settings) -> None:
+    """Store the settings a state was built with, or refuse to go on with others."""
+    root = os.path.join(state_dir, "settings")
+    given = json.dumps(settings, sort_keys=True)
+    stored = read_latest(spark, root, "settings string").first()
+    if stored is None:
+        write_version(spark.createDataFrame([(given,)], "settings string"), root, 0)
+    elif stored["settings"] != given:
+        raise ValueError(f"{state_dir} was built with {stored['settings']}, not with {given}")

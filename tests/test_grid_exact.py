@@ -115,3 +115,18 @@ def test_sweep_matches_sql(spark, tiny):
 
 def test_vector_sweep_matches_sql(spark, tiny):
     check(spark, tiny, outliers.vector_outlier_parameter_sweep, outliers.VECTOR_OUTLIER_PARAMETER_SWEEP_SQL)
+
+
+def test_far_coordinates_keep_their_neighbours(spark):
+    rows = [(1, 1e300, 0.1), (2, 1e300, 0.9), (3, -1e300, 0.1), (4, 1.7e308, 0.1), (5, 1.6e308, 0.1), (6, 0.1, 1e300)]
+    points = spark.createDataFrame(
+        [(k, 1, x, y) for k, x, y in rows], "point_id bigint, set_id bigint, x double, y double"
+    )
+    balls = {r["point_id"]: r["ball_size"] for r in exact.ball_sizes(points, 1.0).collect()}
+    assert balls == {1: 2, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}
+    counts = grid.approx_outlier_counts(points, 1.0, 1).collect()[0]
+    assert counts["sure_outliers"] == 4
+    assert exact.exact_outlier_count(points, 1.0, 1).collect()[0]["outliers"] == 4
+    vectors = points.selectExpr("point_id AS vec_id", "set_id", "2 AS dims", "array(x, y) AS coords")
+    balls = {r["vec_id"]: r["ball_size"] for r in exact.vector_ball_sizes(vectors, 1.0).collect()}
+    assert balls == {1: 2, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}

@@ -72,19 +72,61 @@ def test_stream_restart_resumes(spark, tiny, landing, tmp_path):
 
 
 def test_replayed_batch_is_skipped(spark, tmp_path):
-    sink = si.ItemStreamSink(spark, str(tmp_path / "s"), n=3)
     batch = spark.createDataFrame(
         [(1, 5, None, " 4"), (1, 2, None, "4"), (1, 9, None, "x")], si.ITEM_EVENTS_SCHEMA
     )
+    table = si.ItemStreamSink(spark, str(tmp_path / "table"))
+    table(batch, 0)
+    table(batch, 0)
+    assert table.items().count() == 2 and table.rejects().count() == 1
+    sink = si.ItemStreamSink(spark, str(tmp_path / "s"), n=3)
     sink(batch, 0)
     sink(batch, 0)
-    assert sink.items().count() == 2 and sink.rejects().count() == 1
+    assert sorted(r["seq"] for r in sink.prefix().collect()) == [2, 5]
     late = spark.createDataFrame([(1, 1, None, "8"), (1, 3, None, "8")], si.ITEM_EVENTS_SCHEMA)
     sink(late, 1)
     assert sorted(r["seq"] for r in sink.prefix().collect()) == [1, 2, 3]
     assert {r["item"]: r["freq"] for r in sink.counts().collect()} == {4: 1, 8: 2}
 
 
+def test_complete_streams_store_nothing_more(spark, tmp_path):
+    sink = si.ItemStreamSink(spark, str(tmp_path / "s"), n=3)
+
+    def arrive(batch_id, *seqs):
+        rows = [(1, seq, None, str(seq)) for seq in seqs]
+        sink(spark.createDataFrame(rows, si.ITEM_EVENTS_SCHEMA), batch_id)
+        written = [p for p in tmp_path.rglob("*.parquet") if "settings" not in str(p)]
+        return sorted(r["seq"] for r in sink.prefix().collect()), len(written)
+
+    seqs, files = arrive(0, *range(10, 60), 10, 11)
+    assert seqs == [10, 11, 12]
+    # Later records and copies of known ones.
+    assert arrive(1, *range(60, 90), 10, 11, 12) == ([10, 11, 12], files)
+    seqs, more = arrive(2, 70, 4, 4)
+    assert seqs == [4, 10, 11] and more > files
+    with pytest.raises(ValueError):
+        si.ItemStreamSink(spark, str(tmp_path / "s"), n=4)
+
+
+def test_text_records_as_a_stream(spark, tmp_path):
+    """Lines made up for the test: position and item, separated by a comma."""
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.txt").write_text("3,7\n1,7\n2,x\n4,9\n")
+    source = si.read_item_stream(
+        spark,
+        str(tmp_path / "in"),
+        source_format="text",
+        columns={
+            "stream_id": "1",
+            "seq": "split(value, ',')[0]",
+            "payload": "split(value, ',')[1]",
+            "received_at": "null",
+        },
+    )
+    sink, _ = si.run_item_stream(spark, source, str(tmp_path / "state"), n=2)
+    assert [tuple(r) for r in sink.counts().collect()] == [(1, 7, 2)]
+
+
 def test_cell_streams_equal_tables(spark, tiny, landing, tmp_path):
     got = streams.stream_approx_outlier_counts(
         spark, landing, d=2.0, m=4, state_dir=str(tmp_path / "c"), max_files_per_trigger=1
