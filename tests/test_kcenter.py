@@ -116,3 +116,60 @@ def test_vectors_match_brute_force(spark, tiny):
         order = np.argsort(g.vec_id.values, kind="stable")
         far = g.vec_id.values[order][int(np.flatnonzero(dist == dist.max())[0])]
         assert radius.loc[set_id, "farthest_vec_id"] == far
+
+
+def in_order(group):
+    group = group.sort_values("key")
+    return group.key.to_numpy(), np.stack(group.coords.to_numpy())
+
+
+def two_round_centers(group, k):
+    """Keys and coordinates of the traversal over the centers of all shards."""
+    chosen = []
+    for _, shard in group.groupby("shard"):
+        chosen += brute_traversal(*in_order(shard), k)[0]
+    union = group[group.key.isin(chosen)]
+    keys = brute_traversal(*in_order(union), k)[0]
+    return keys, np.stack(union.set_index("key").coords.loc[keys].to_numpy())
+
+
+def distances(coords, centers):
+    return np.sqrt(((coords[:, None, :] - centers[None, :, :]) ** 2).sum(2))
+
+
+def keyed_rows(df, shards):
+    return df.select("set_id", "key", "coords", kc.shard_of(F.col("key"), shards).alias("shard")).toPandas()
+
+
+def test_vector_centers_match_brute_force(spark, tiny):
+    final = plans.vector_kcenter_centers(spark, tiny, k=4, shards=3).toPandas()
+    nearest = plans.vector_nearest_center(spark, tiny, k=4).toPandas().set_index("vec_id")
+    for set_id, group in keyed_rows(plans._vectors(spark, tiny), 3).groupby("set_id"):
+        mine = final[final.set_id == set_id].sort_values("center_rank")
+        assert list(mine.vec_id) == two_round_centers(group, 4)[0]
+        keys, coords = in_order(group)
+        centers = coords[np.searchsorted(keys, brute_traversal(keys, coords, 4)[0])]
+        away = distances(coords, centers)
+        assert np.allclose(nearest.loc[keys].distance, away.min(1))
+        assert list(nearest.loc[keys].center_rank) == list(away.argmin(1) + 1)
+
+
+def test_outlier_counts_at_the_covering_radius(spark, tiny):
+    grid_counts = plans.kcenter_outlier_counts(spark, tiny, k=6, shards=3, m=5).toPandas().set_index("set_id")
+    exact_counts = plans.kcenter_exact_outlier_count(spark, tiny, k=6, m=5).toPandas().set_index("set_id")
+    for set_id, group in keyed_rows(plans._points(spark, tiny), 3).groupby("set_id"):
+        keys, coords = in_order(group)
+        radius = distances(coords, two_round_centers(group, 6)[1]).min(1).max()
+        row = grid_counts.loc[set_id]
+        assert row.radius == pytest.approx(radius, abs=1e-12)
+        if radius > 0:
+            cells = np.floor(coords / (row.radius / (2 * np.sqrt(2))))
+            apart = np.abs(cells[:, None, :] - cells[None, :, :]).max(2)
+            n3, n7 = (apart <= 1).sum(1), (apart <= 3).sum(1)
+            assert row.sure_outliers == (n7 <= 5).sum()
+            assert row.uncertain_points == ((n3 <= 5) & (n7 > 5)).sum()
+        radius = brute_traversal(keys, coords, 6)[2][-1]
+        row = exact_counts.loc[set_id]
+        assert row.radius == pytest.approx(radius, abs=1e-12)
+        if radius > 0:
+            assert row.outliers == ((distances(coords, coords) <= row.radius).sum(1) <= 5).sum()
