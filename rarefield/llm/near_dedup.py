@@ -1,8 +1,8 @@
 """Near-duplicate detection with fast similarity sketches.
 
-A document is the set of its distinct two-word shingles.  In every round each
-shingle falls into one bin of the sketch with a random value; values of a later
-round are larger, and rounds go on until every bin is filled, so even a small
+A document is the set of its distinct shingles, which are runs of five words
+unless another length is asked for.  In every round each shingle falls into one
+bin of the sketch with a random value; values of a later round are larger, and rounds go on until every bin is filled, so even a small
 set fills the whole sketch and the share of equal bins estimates the
 similarity.  Groups of bins form bands; sets that agree in a band are
 candidates, and only a comparison of the full sets makes a link.
@@ -37,6 +37,8 @@ ROWS = 6
 BINS = BANDS * ROWS
 # A pair is linked from 80 shared shingles in 100.
 SIMILARITY = 80
+#: Words of a shingle.  Shorter ones also link texts that only share much of their wording.
+WORDS = 5
 #: One bit of every bin, packed. Two sets of similarity 0.8 differ in 24 of the
 #: 240 bits on average; more than 55 differences are 6.6 standard deviations away.
 MOST_BITS = 55
@@ -45,18 +47,23 @@ BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 1 << 20
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
-    """Sorted distinct shingle hashes of every text of a block.
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> Iterator[np.ndarray]:
+    """Sorted distinct hashes of the shingles of ``words`` words of every text of a block.
 
-    A text of one word has that word as its only shingle; a text without words
-    has none.
+    A shorter text is a single shingle; a text without words has none.
     """
     data = LOWER[data]
     starts, ends, bounds = word_spans(data, offsets)
-    words = span_hashes(data, starts, ends)
-    pairs = join_hashes(words[:-1], words[1:])
+    hashes = span_hashes(data, starts, ends)
+    count = max(len(hashes) - words + 1, 0)
+    runs = join_hashes(*(hashes[k : k + count] for k in range(words)))
     for first, last in zip(bounds[:-1], bounds[1:], strict=True):
-        yield np.unique(pairs[first : last - 1] if last - first > 1 else mix(words[first:last]))
+        if last - first >= words:
+            yield np.unique(runs[first : last - words + 1])
+        elif last > first:
+            yield mix(join_hashes(*hashes[first:last, None]))
+        else:
+            yield hashes[:0]
 
 
 def sketch(shingles: np.ndarray) -> np.ndarray:
@@ -80,13 +87,13 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return bins
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signatures(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     band = np.arange(BANDS, dtype=np.uint64)
     empty = np.empty(0, np.int64)
     for batch in batches:
         sizes, digests, bands, bits = [], [], [], []
         for data, offsets in blocks(batch["text"]):
-            for shingles in shingle_sets(data, offsets):
+            for shingles in shingle_sets(data, offsets, words):
                 sizes.append(len(shingles))
                 digests.append(blake2b(shingles.tobytes(), digest_size=16).digest())
                 if not len(shingles):
@@ -122,16 +129,20 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.md5(F.concat_ws(":", F.coalesce(doc_id.cast("string"), F.lit("-")), text))
 
 
-@F.arrow_udf(BooleanType())
-def _linked(left: pa.Array, right: pa.Array) -> pa.Array:
+def _linked(left: str, right: str, words: int) -> Column:
     """Whether two texts share enough of their shingles, counted on the full sets."""
-    ours = [s for block in blocks(left) for s in shingle_sets(*block)]
-    theirs = [s for block in blocks(right) for s in shingle_sets(*block)]
-    linked = []
-    for a, b in zip(ours, theirs, strict=True):
-        shared = len(a) + len(b) - len(np.union1d(a, b))
-        linked.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
-    return pa.array(linked, pa.bool_())
+
+    @F.arrow_udf(BooleanType())
+    def linked(left: pa.Array, right: pa.Array) -> pa.Array:
+        ours = [s for block in blocks(left) for s in shingle_sets(*block, words)]
+        theirs = [s for block in blocks(right) for s in shingle_sets(*block, words)]
+        found = []
+        for a, b in zip(ours, theirs, strict=True):
+            shared = len(a) + len(b) - len(np.union1d(a, b))
+            found.append(100 * shared >= SIMILARITY * (len(a) + len(b) - shared))
+        return pa.array(found, pa.bool_())
+
+    return linked(left, right)
 
 
 def _differing_bits(a: str, b: str) -> Column:
@@ -187,7 +198,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+def _groups(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
     """(node, component) of every set that is linked with a different one."""
     members = nodes.select("node", F.explode("bands").alias("band"))
     shared = (
@@ -209,7 +220,7 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
         left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
         right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
         both = pairs.join(left, "a").join(right, "b")
-        return stable(both.where(_linked("left", "right")).select("a", "b"))
+        return stable(both.where(_linked("left", "right", words)).select("a", "b"))
 
     def with_body(pairs: DataFrame, name: str) -> DataFrame:
         return pairs.join(
@@ -234,11 +245,11 @@ def _groups(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     )
     near = placed.join(main.where("components > 1"), "band")
     near = stable(near.select("main", "node", "component").distinct())
-    rest = stable(_links_outside(near, sketches.join(texts, "node")))
+    rest = stable(_links_outside(near, sketches.join(texts, "node"), words))
     return groups if rest.isEmpty() else connected_components(links.union(rest))
 
 
-def _links_outside(near: DataFrame, sets: DataFrame) -> DataFrame:
+def _links_outside(near: DataFrame, sets: DataFrame, words: int) -> DataFrame:
     """Links (a, b) that join the components around each main component.
 
     ``near`` has the nodes around every main component, ``sets`` their sketches
@@ -273,10 +284,13 @@ def _links_outside(near: DataFrame, sets: DataFrame) -> DataFrame:
     cells = asking.unionByName(dealt(near, "all", "outside", False)).join(sets, "node")
     cells = cells.select("*", "body.n", "body.bits").drop("body", "row_key")
     keys = ["main", "outside_block", "all_block"]
-    return cells.groupBy(*keys).applyInArrow(_joining_links, "a long, b long").distinct()
+    links = cells.groupBy(*keys).applyInArrow(
+        lambda cell: _joining_links(cell, words), "a long, b long"
+    )
+    return links.distinct()
 
 
-def _joining_links(cell: pa.Table) -> pa.Table:
+def _joining_links(cell: pa.Table, words: int) -> pa.Table:
     """Compare the asking sets of a cell with the others, on the full sets.
 
     Sets that a link has joined are not compared again.
@@ -290,7 +304,7 @@ def _joining_links(cell: pa.Table) -> pa.Table:
     # Unsigned, as numpy counts the bits of a signed number's absolute value.
     bits = cell["bits"].combine_chunks().flatten().to_numpy().view(np.uint64)
     bits = bits.reshape(len(node), -1)
-    sets = [s for block in blocks(cell["text"]) for s in shingle_sets(*block)]
+    sets = [s for block in blocks(cell["text"]) for s in shingle_sets(*block, words)]
     known, place = np.unique(np.concatenate(sets[:first]), return_inverse=True)
     starts = np.concatenate(([0], np.cumsum(size[: first - 1])))
     links = []
@@ -312,9 +326,10 @@ def _joining_links(cell: pa.Table) -> pa.Table:
     return pa.table({"a": a, "b": b})
 
 
-def near_copies(docs: DataFrame) -> DataFrame:
+def near_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """Groups of near-duplicates among documents with doc_id and text.
 
+    ``words`` is the length of the shingles that two texts are compared by.
     Returns one row per document: doc_id, n_shingles (size of its set),
     component_id (smallest doc_id among the documents reachable over links,
     itself included), row_key (see ``row_key``) and best_key, the row_key of
@@ -324,7 +339,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     rows = docs.withColumn("row_key", row_key(F.col("doc_id"), F.col("text")))
-    rows = stable(rows.mapInArrow(_signatures, _SIGNATURE))
+    rows = stable(rows.mapInArrow(lambda batches: _signatures(batches, words), _SIGNATURE))
     least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     sets = rows.where("n_shingles > 0").groupBy("digest")
     nodes = stable(
@@ -333,7 +348,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
             least.alias("least"),
         ).select("digest", "least", "any.*", F.monotonically_increasing_id().alias("node"))
     )
-    groups = _groups(nodes, docs)
+    groups = _groups(nodes, docs, words)
     placed = nodes.select("digest", "least", "node").join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     best = placed.groupBy("component").agg(F.min("least").alias("best"))
@@ -353,13 +368,13 @@ def near_copies(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_copies(docs: DataFrame) -> DataFrame:
+def drop_near_copies(docs: DataFrame, words: int = WORDS) -> DataFrame:
     """One document of each group of near-duplicates, with all its columns.
 
     The document with the smallest doc_id stays; of repeated rows of that
     document, exactly one.
     """
-    kept = near_copies(docs).where("row_key = best_key").select("row_key").distinct()
+    kept = near_copies(docs, words).where("row_key = best_key").select("row_key").distinct()
     rows = docs.select(F.struct("*").alias("row"))
     rows = rows.withColumn("row_key", row_key(F.col("row.doc_id"), F.col("row.text")))
     once = F.row_number().over(Window.partitionBy("row_key").orderBy(F.lit(0)))
@@ -367,12 +382,12 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Near-duplicate groups of all documents.
+    """Near-duplicate groups of all documents, compared by two-word shingles.
 
     Returns doc_id, n_shingles, component_id and kept (the document stands for
     its group).
     """
-    return near_copies(table(spark, tables_dir, "documents")).select(
+    return near_copies(table(spark, tables_dir, "documents"), words=2).select(
         "doc_id",
         "n_shingles",
         "component_id",

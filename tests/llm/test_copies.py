@@ -5,6 +5,7 @@ import re
 import duckdb
 import pytest
 
+import corpus_pipeline
 from rarefield.llm import exact_dedup, near_dedup, url_rules
 
 COLUMNS = "doc_id long, text string, lang string, source string, keep_id string, row string"
@@ -94,14 +95,14 @@ def test_url_parts_and_longest_rule(spark):
     assert url_rules.judge_urls(pages.limit(0), url_rules.EXAMPLE_RULES).count() == 0
 
 
-def brute_force_groups(texts, least=80):
+def brute_force_groups(texts, least=80, length=2):
     """Component of every (position, text), by comparing all pairs of shingle sets."""
     sets = []
     for _, text in texts:
         low = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
         words = re.findall(r"[^\x20\x09-\x0D]+", low)
-        pairs = set(zip(words, words[1:], strict=False))
-        sets.append(pairs or {tuple(words)} if words else set())
+        runs = set(zip(*(words[k:] for k in range(length)), strict=False))
+        sets.append(runs or {tuple(words)} if words else set())
     group = list(range(len(texts)))
 
     def root(k):
@@ -132,10 +133,10 @@ def test_near_copies_of_a_drifting_chain(spark):
     words = [f"w{k}" for k in range(400)]
     texts = [(50 - k, " ".join(words[6 * k : 6 * k + 100])) for k in range(30)]
     texts += [(100, "One"), (101, "one "), (102, None), (103, " "), (104, "one two"), (104, "one two")]
-    found = near_dedup.near_copies(docs_of(spark, texts))
+    found = near_dedup.near_copies(docs_of(spark, texts), words=2)
     rows = sorted(tuple(r)[:3] for r in found.collect())
     assert rows == sorted(brute_force_groups(texts))
-    left = near_dedup.drop_near_copies(docs_of(spark, texts))
+    left = near_dedup.drop_near_copies(docs_of(spark, texts), words=2)
     assert sorted(r["doc_id"] for r in left.collect()) == [21, 100, 102, 103, 104]
     assert left.columns == docs_of(spark, texts).columns
     assert near_dedup.drop_near_copies(docs_of(spark, texts).limit(0)).count() == 0
@@ -152,7 +153,27 @@ def test_near_copies_outside_a_large_group(spark, monkeypatch):
         for place in draw.sample(range(120), draw.choice([1, 3, 6, 7, 8, 10, 12, 14])):
             words[place] = f"x{k}-{place}" if k % 3 else f"y{place}"
         texts.append((k, " ".join(words)))
-    found = near_dedup.near_copies(docs_of(spark, texts))
+    found = near_dedup.near_copies(docs_of(spark, texts), words=2)
     groups = brute_force_groups(texts)
     assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(groups)
     assert 20 < len({g[2] for g in groups}) < 220
+
+
+def test_near_copies_share_runs_of_five_words(spark, monkeypatch):
+    """Made-up texts: two changed words leave four fifths of the word pairs, but not of longer runs."""
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 40)
+    base = [f"w{k}" for k in range(60)]
+    texts = [(0, " ".join(base)), (1, " ".join(base[:20] + ["x"] + base[21:40] + ["y"] + base[41:]))]
+    texts += [(2, " ".join(base + ["z"])), (3, "a b c"), (4, "A b  c"), (5, "a b c d"), (6, ""), (7, None)]
+    draw = random.Random(6)
+    for k in range(10, 200):
+        words = [f"v{k}" for k in range(120)]
+        for place in draw.sample(range(120), draw.choice([1, 2, 3, 4])):
+            words[place] = f"x{k}-{place}" if k % 3 else f"y{place}"
+        texts.append((k, " ".join(words)))
+    found = near_dedup.near_copies(docs_of(spark, texts))
+    groups = brute_force_groups(texts, length=5)
+    assert sorted(tuple(r)[:3] for r in found.collect()) == sorted(groups)
+    assert len({g[2] for g in groups}) < len({g[0] for g in groups})
+    left = corpus_pipeline.near_copies(spark, docs_of(spark, texts[:8]), "")
+    assert sorted(r["doc_id"] for r in left.collect()) == [0, 1, 3, 5, 6, 7]
