@@ -44,13 +44,14 @@ def _rule_rows(rules: Sequence[tuple[str, str]]) -> list[tuple[str, str, str, li
     """(rule, verdict, pattern, tokens) of each rule.
 
     The last token of a path may go on in a URL, so only tokens that are closed
-    on both sides can be looked up.
+    on both sides can be looked up.  Subdomains end where the path begins, so a
+    host named further on in a path fits no rule.
     """
     rows = []
     for verdict, rule in rules:
         host, _, path = rule.partition("/")
         closed = re.split(_NOT_TOKEN, host.lower()) + re.split(_NOT_TOKEN, f"/{path.lower()}")[:-1]
-        pattern = rf"(?s)^(.*\.)?{re.escape(host.lower())}/{re.escape(path)}"
+        pattern = rf"^([^/]*\.)?{re.escape(host.lower())}/{re.escape(path)}"
         rows.append((rule, verdict, pattern, sorted({t for t in closed if t})))
     return rows
 

@@ -88,6 +88,13 @@ def test_url_parts_and_longest_rule(spark):
         "example.net/en/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         "http://net": ("net", "", None, "allow"),
+        "http://archive.org/web/http://example.net/en/": (
+            "archive.org",
+            "/web/http://example.net/en/",
+            None,
+            "allow",
+        ),
+        "http://example.com/a.net/x": ("example.com", "/a.net/x", None, "allow"),
     }
     pages = spark.createDataFrame([(u, "h") for u in urls] * 2, "url string, host string")
     found = url_rules.judge_urls(pages, url_rules.EXAMPLE_RULES)
