@@ -9,6 +9,7 @@ stored rows and a lost executor never repeats the stages before it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rarefield.llm.exact_dedup import drop_exact_copies
 from rarefield.llm.mixing import draw_mix
@@ -40,9 +41,15 @@ def mixture(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the texts: doc_id, source, lang and token_ids, packed 32-bit integers."""
-    encode, _ = token_codec(spark, default_rank_file())
-    return docs.select("doc_id", "source", "lang", encode("text").alias("token_ids"))
+    """Encode the texts and decode them again.
+
+    Returns doc_id, source, lang, token_ids (packed 32-bit integers) and
+    decoded_sha256 over the bytes that the ids stand for, which is the digest of
+    the text itself.
+    """
+    encode, decode = token_codec(spark, default_rank_file())
+    encoded = docs.select("doc_id", "source", "lang", encode("text").alias("token_ids"))
+    return encoded.withColumn("decoded_sha256", F.sha2(decode("token_ids"), 256))
 
 
 STAGES = [

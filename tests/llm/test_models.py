@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import tiktoken
 
+import corpus_pipeline
 from rarefield.llm import language, quality, tokens, toxicity
 
 
@@ -86,6 +87,16 @@ def test_tokens_match_the_library_on_whole_texts(spark, tiny):
         assert row["decoded_sha256"] == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_the_token_stage_gives_the_texts_back(spark):
+    texts = {1: "Two words,\n é 語 12", 2: "", 3: None}
+    docs = spark.createDataFrame(
+        [(i, t, "s", "en") for i, t in texts.items()], "doc_id long, text string, source string, lang string"
+    )
+    for row in corpus_pipeline.tokens(spark, docs, "").collect():
+        text = (texts[row["doc_id"]] or "").encode()
+        assert row["decoded_sha256"] == hashlib.sha256(text).hexdigest()
+
+
 def test_long_texts_are_cut_without_changing_tokens(spark):
     """Made-up texts with white space, marks and letters of several scripts in every order."""
     random = np.random.default_rng(3)
