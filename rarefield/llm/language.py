@@ -109,7 +109,7 @@ def _mixture(
 
 
 def _choose(
-    slots: np.ndarray, first: np.ndarray, bounds: np.ndarray, logs: np.ndarray, most: int
+    slots: np.ndarray, first: np.ndarray, bounds: np.ndarray, logs: np.ndarray
 ) -> np.ndarray:
     """Shares of the chosen language set of every text; zeros for a text without words."""
     n, langs = len(bounds) - 1, logs.shape[1]
@@ -123,7 +123,7 @@ def _choose(
     ranks = np.argsort(np.argsort(-share, axis=1, kind="stable"), axis=1)
     penalty = 2.0 * np.log(np.maximum(np.diff(bounds), 2))
     best, best_fit = np.zeros((n, langs)), np.full(n, -np.inf)
-    for size in range(1, min(most, langs) + 1):
+    for size in range(1, langs + 1):
         start = np.where(ranks < size, np.maximum(share, 1e-3), 0.0)
         start /= start.sum(axis=1, keepdims=True)
         refit, fit = _mixture(odds, text, start, 0 if size == 1 else 4)
@@ -134,11 +134,11 @@ def _choose(
     return best
 
 
-def language_mixture(spark: SparkSession, model: tuple[list[str], np.ndarray], most: int = 3):
+def language_mixture(spark: SparkSession, model: tuple[list[str], np.ndarray]):
     """A column function from text to (lang, share, languages).
 
-    ``languages`` lists the chosen set, at most ``most``, from the largest
-    share down; ``lang`` is its first and ``share`` that language's part of the
+    ``languages`` lists the chosen set, of any size, from the largest share
+    down; ``lang`` is its first and ``share`` that language's part of the
     words.  A null text, a text without letters and every text of an empty
     model are undetermined with share 0.
     """
@@ -151,7 +151,7 @@ def language_mixture(spark: SparkSession, model: tuple[list[str], np.ndarray], m
         shares = [np.zeros((0, max(len(langs), 1)))]
         for data, offsets in blocks(texts):
             if langs:
-                shares.append(_choose(*_trigrams(data, offsets), logs, most))
+                shares.append(_choose(*_trigrams(data, offsets), logs))
             else:
                 shares.append(np.zeros((len(offsets) - 1, 1)))
         share = np.concatenate(shares)

@@ -52,6 +52,17 @@ def test_a_text_in_two_languages_gets_both(spark):
     assert [(x["lang"], x["share"]) for x in found[2:]] == [("und", 0.0)] * 3
 
 
+def test_a_text_in_four_languages_gets_all(spark):
+    """Five invented languages with letters of their own; the text leaves one out."""
+    words = {lang: f"{a}{b}{a}{b} {b}{a}{b}{a} {a}{b}{b}{a} " for lang, a, b in ["1ab", "2cd", "3ef", "4gh", "5ij"]}
+    docs = spark.createDataFrame([(w * 20, lang) for lang, w in words.items()], "text string, lang string")
+    identify = language.language_mixture(spark, language.train_languages(docs))
+    mixed = "".join(words[lang] * n for lang, n in [("1", 9), ("2", 8), ("3", 7), ("4", 6)])
+    found = spark.createDataFrame([(mixed,)], "text string").select(identify("text").alias("x")).first()["x"]
+    assert found["languages"] == ["1", "2", "3", "4"]
+    assert abs(found["share"] - 9 / 30) < 0.01
+
+
 def test_odd_texts_get_a_score(spark, tiny):
     docs = spark.read.parquet(os.path.join(tiny, "documents.parquet"))
     labels = spark.read.parquet(os.path.join(tiny, "labels.parquet"))
