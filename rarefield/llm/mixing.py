@@ -19,6 +19,8 @@ from rarefield.sources.tables import table
 
 #: Sides of the mix; a missing value is a value of its own.
 SIDES = ("source", "lang", "topic")
+#: Tokens that a document's value should get on each side, and those it can expect.
+OUTCOME = tuple(f"{side}_{what}" for side in SIDES for what in ("target", "reached"))
 # UTF-8 bytes that stand for one token.
 TOKEN_BYTES = 4
 _DIGITS = "0123456789"
@@ -69,7 +71,11 @@ def rake(
     flatten: float,
     rounds: int,
 ) -> DataFrame:
-    """Add ``chance`` to cells (source, lang, topic, tokens).
+    """Add ``chance`` to cells (source, lang, topic, tokens), and what it achieves.
+
+    For every side, ``<side>_target`` has the tokens that the cell's value should
+    get in the mix and ``<side>_reached`` those it can expect.  A value falls
+    short where its documents do not hold enough tokens.
 
     Each round scales the cells to the targets of one side after the other and
     then lowers cells that would need more tokens than they have, so that what
@@ -94,7 +100,11 @@ def rake(
         cells = cells.withColumn("mix", F.least("mix", "tokens"))
         if done % 4 == 3:
             cells = stable(cells).coalesce(1)
-    return cells.select(*SIDES, (F.col("mix") / F.col("tokens")).alias("chance"))
+    outcome = []
+    for side in SIDES:
+        reached = F.sum("mix").over(Window.partitionBy(side))
+        outcome += [F.col(f"{side}_goal").alias(f"{side}_target"), reached.alias(f"{side}_reached")]
+    return cells.select(*SIDES, (F.col("mix") / F.col("tokens")).alias("chance"), *outcome)
 
 
 def mix_sources(
@@ -113,8 +123,12 @@ def mix_sources(
     side without targets gets its own token shares, evened out by the power
     ``flatten``.  ``budget`` is the share of all tokens that the mix should
     hold.  Returns row (all columns of the document), source, lang, topic,
-    tokens, chance and chosen.  The draw depends only on the seed, doc_id and
-    text, so repeated rows share their fate.
+    tokens, chance, chosen and the columns of ``OUTCOME``.  The draw depends only
+    on the seed, doc_id and text, so repeated rows share their fate.
+
+    A large budget can ask more of a rare value than all its documents hold.
+    They then all enter the mix, and the value's ``reached`` stays below its
+    ``target``; a smaller budget closes the gap.
     """
     text = F.col("row.text")
     placed = docs.select(F.struct("*").alias("row")).select(
@@ -128,7 +142,7 @@ def mix_sources(
     draw = F.xxhash64("row.doc_id", "row.text", F.lit(seed))
     draw = F.shiftrightunsigned(draw, 11) / F.lit(2.0**53)
     return placed.join(broadcast_if_small(chances), list(SIDES)).select(
-        "row", *SIDES, "tokens", "chance", (draw < F.col("chance")).alias("chosen")
+        "row", *SIDES, "tokens", "chance", (draw < F.col("chance")).alias("chosen"), *OUTCOME
     )
 
 
@@ -138,7 +152,11 @@ def draw_mix(docs: DataFrame, **settings) -> DataFrame:
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with its cell, its calibrated chance and whether it was drawn."""
+    """Every document with its cell, its calibrated chance and whether it was drawn.
+
+    The columns of ``OUTCOME`` tell how far its source, language and topic meet
+    their targets.
+    """
     return mix_sources(table(spark, tables_dir, "documents")).select(
-        F.col("row.doc_id").alias("doc_id"), *SIDES, "tokens", "chance", "chosen"
+        F.col("row.doc_id").alias("doc_id"), *SIDES, "tokens", "chance", "chosen", *OUTCOME
     )

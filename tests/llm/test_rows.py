@@ -74,6 +74,20 @@ def test_the_mix_meets_its_targets(spark, tiny):
     assert rows["chosen"][rows["chance"] == 1].all()
 
 
+def test_the_mix_tells_which_targets_it_misses(spark):
+    """Made-up documents of two topics, one of them too rare for its target."""
+    docs = [(k, "x" * 396, "s", "en", "rare" if k < 10 else "common") for k in range(100)]
+    docs = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string, topic string")
+    settings = {"topic": F.col("row.topic"), "targets": {"topic": {"rare": 0.5, "common": 0.5}}}
+    for budget, reached in [(0.1, 500), (0.6, 1000)]:
+        rows = mixing.mix_sources(docs, budget=budget, **settings).toPandas()
+        rare = rows[rows["topic"] == "rare"].iloc[0]
+        assert rare["topic_target"] == pytest.approx(budget * 5000)
+        assert rare["topic_reached"] == pytest.approx(reached, rel=0.01)
+        expected = (rows["tokens"] * rows["chance"]).groupby(rows["topic"]).sum()
+        assert expected["rare"] == pytest.approx(rare["topic_reached"])
+
+
 def test_mixing_odd_rows(spark):
     texts = [(1, None, None, None), (1, None, None, None), (None, "", "en", "a"), (2, "x " * 9_000, "", "b")]
     docs = spark.createDataFrame(
