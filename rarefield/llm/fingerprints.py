@@ -5,6 +5,10 @@ document with ten times the shingles keeps ten times the hashes.  Two
 fingerprints are samples of the same hash range whatever the sizes, which makes
 their overlap an unbiased estimate of similarity and of containment, and the
 fingerprint of several documents together is the union of theirs.
+
+The smallest hash of all is stored beside the sample.  Two short documents may
+both have an empty sample; their smallest hashes then agree with a chance equal
+to their similarity.
 """
 
 from __future__ import annotations
@@ -46,25 +50,36 @@ def shingle_hashes(text: Column, words: int = WORDS) -> Column:
 
 
 def fingerprint(text: Column, share: float = KEPT_SHARE, words: int = WORDS) -> Column:
-    """The shingle hashes of a text that lie below the threshold, sorted.
+    """Struct of ``kept``, the sorted shingle hashes below the threshold, and ``least``.
 
-    A text whose hashes all lie above it keeps its smallest one, so that only a
-    text without words has an empty fingerprint.
+    ``least`` is the smallest hash of all, and null for a text without words.
     """
     limit = F.lit(min(_LOWEST + int(share * 2**64), 2**63 - 1))
-    hashes = shingle_hashes(text, words)
 
-    def keep(hashes: Column) -> Column:
-        low = F.array_sort(F.filter(hashes, lambda h: h <= limit))
-        smallest = F.array_compact(F.array(F.array_min(hashes)))
-        return F.when(F.size(low) > 0, low).otherwise(smallest)
+    def sketch(hashes: Column) -> Column:
+        kept = F.array_sort(F.filter(hashes, lambda h: h <= limit))
+        return F.struct(kept.alias("kept"), F.array_min(hashes).alias("least"))
+
+    return _with(shingle_hashes(text, words), sketch)
+
 
-    return _with(hashes, keep)
+def as_string(print_: Column) -> Column:
+    """All hashes of a fingerprint as one string, the smallest of all first."""
+    hashes = F.concat(F.array(print_["least"]), print_["kept"])
+    return F.array_join(F.transform(hashes, F.hex), " ")
 
 
 def merged(left: Column, right: Column) -> Column:
     """Fingerprint of two documents taken together."""
-    return F.array_sort(F.array_union(left, right))
+    return F.struct(
+        F.array_sort(F.array_union(left["kept"], right["kept"])).alias("kept"),
+        F.least(left["least"], right["least"]).alias("least"),
+    )
+
+
+def _shared_part(left: Column, right: Column, shared: Column, total: Column) -> Column:
+    same = left["least"].eqNullSafe(right["least"]).cast("double")
+    return F.when(total == 0, same).otherwise(shared / total)
 
 
 def similarity(left: Column, right: Column) -> Column:
@@ -73,15 +88,17 @@ def similarity(left: Column, right: Column) -> Column:
     Two documents without words are alike; one without words and one with
     words share nothing.
     """
-    shared = F.size(F.array_intersect(left, right))
-    total = F.size(left) + F.size(right) - shared
-    return F.when(total == 0, F.lit(1.0)).otherwise(shared / total)
+    shared = F.size(F.array_intersect(left["kept"], right["kept"]))
+    total = F.size(left["kept"]) + F.size(right["kept"]) - shared
+    return _shared_part(left, right, shared, total)
 
 
 def containment(part: Column, whole: Column) -> Column:
     """Estimated share of the shingles of ``part`` that ``whole`` has too.
 
-    A part without words is contained in everything.
+    A part without words is contained in everything.  A part with an empty sample
+    counts as contained only where both have the same smallest hash.
     """
-    shared = F.size(F.array_intersect(part, whole))
-    return F.when(F.size(part) == 0, F.lit(1.0)).otherwise(shared / F.size(part))
+    shared = F.size(F.array_intersect(part["kept"], whole["kept"]))
+    found = _shared_part(part, whole, shared, F.size(part["kept"]))
+    return F.when(part["least"].isNull(), 1.0).otherwise(found)

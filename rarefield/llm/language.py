@@ -9,11 +9,11 @@ penalty for every further language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +24,7 @@ from rarefield.sources.tables import table
 SLOT_BITS = 15
 #: Answer for a text without letters.
 UNDETERMINED = "und"
-_ANY_LETTER = re.compile(r"[^\W\d_]")
+_ANY_LETTER = regex.compile(r"\p{L}")
 
 
 def _trigrams(data: np.ndarray, offsets: np.ndarray):

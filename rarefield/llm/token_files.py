@@ -21,7 +21,6 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -124,22 +123,24 @@ def _fingerprints(h1: np.ndarray, h2: np.ndarray) -> np.ndarray:
     return (mix(h1 ^ mix(h2)) >> np.uint64(32)).astype("<u4")
 
 
-def _unsigned(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _unsigned(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["h1"].to_numpy().view(np.uint64), rows["h2"].to_numpy().view(np.uint64)
 
 
-def _index_bucket(rows: pd.DataFrame) -> pd.DataFrame:
+_INDEXED = {"file": "<i4", "start": "<i8", "n_tokens": "<i8"}
+
+
+def _index_bucket(rows: pa.Table) -> pa.Table:
     h1, h2 = _unsigned(rows)
     levels = build_hash(h1, h2)
     order = np.argsort(find_slots(levels, h1, h2))
-    kinds = {"file": "<i4", "start": "<i8", "n_tokens": "<i8"}
-    return pd.DataFrame(
+    return pa.table(
         {
-            "bucket": rows["bucket"].iloc[:1],
+            "bucket": rows["bucket"][:1],
             "sizes": [[len(bits) for bits in levels]],
             "bits": [np.packbits(np.concatenate(levels)).tobytes()],
             "prints": [_fingerprints(h1, h2)[order].tobytes()],
-            **{c: [rows[c].to_numpy()[order].astype(k).tobytes()] for c, k in kinds.items()},
+            **{c: [rows[c].to_numpy()[order].astype(k).tobytes()] for c, k in _INDEXED.items()},
         }
     )
 
@@ -205,7 +206,7 @@ def write_token_files(rows: DataFrame, folder: str) -> None:
         records.select(*_key_hashes(F.col("key"), F.col("copy")), "file", "start", "n_tokens")
         .withColumn("bucket", F.pmod("h1", F.lit(buckets)))
         .groupBy("bucket")
-        .applyInPandas(
+        .applyInArrow(
             _index_bucket,
             "bucket long, sizes array<long>, bits binary, prints binary,"
             " file binary, start binary, n_tokens binary",
@@ -228,28 +229,28 @@ def locate(keys: DataFrame, folder: str) -> DataFrame:
         "bucket", F.pmod("h1", F.lit(buckets))
     )
 
-    def find(asked: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
-        found = asked[["key", "copy"]]
-        if asked.empty or index.empty:
-            return found.iloc[:0].assign(file=0, offset=0, n_tokens=0)
-        row = index.iloc[0]
-        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8)).astype(bool)
-        levels = np.split(bits[: sum(row["sizes"])], np.cumsum(row["sizes"])[:-1])
-        h1, h2 = _unsigned(asked)
-        slots = find_slots(levels, h1, h2)
-        same = np.frombuffer(row["prints"], "<u4")[slots] == _fingerprints(h1, h2)
-        known = (slots >= 0) & same
-        slots = slots[known]
-        return found[known].assign(
-            file=np.frombuffer(row["file"], "<i4")[slots],
-            offset=np.frombuffer(row["start"], "<i8")[slots],
-            n_tokens=np.frombuffer(row["n_tokens"], "<i8")[slots],
+    def find(asked: pa.Table, index: pa.Table) -> pa.Table:
+        if not len(index):
+            asked = asked.slice(0, 0)
+        known, slots, row = np.empty(0, np.int64), np.empty(0, np.int64), None
+        if len(asked):
+            row = index.to_pylist()[0]
+            bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8)).astype(bool)
+            levels = np.split(bits[: sum(row["sizes"])], np.cumsum(row["sizes"])[:-1])
+            h1, h2 = _unsigned(asked)
+            slots = find_slots(levels, h1, h2)
+            same = np.frombuffer(row["prints"], "<u4")[slots] == _fingerprints(h1, h2)
+            known = np.flatnonzero((slots >= 0) & same)
+        places = [np.frombuffer(row[c] if row else b"", k)[slots[known]] for c, k in _INDEXED.items()]
+        return pa.table(
+            [asked["key"].take(known), asked["copy"].take(known), *places],
+            ["key", "copy", "file", "offset", "n_tokens"],
         )
 
     fields = "copy long, file int, offset long, n_tokens long"
     schema = T.StructType([keys.schema["key"], *T.StructType.fromDDL(fields)])
     return (
-        asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(find, schema)
+        asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInArrow(find, schema)
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,10 @@ SPLIT_PATTERN = (
 PIECE_CHARS = 50_000
 # No match of the split pattern runs from a visible character into white space.
 _SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+# The library cannot search a match as long as this; the pattern's white space leaves out four
+# control characters that Python's has.
+_LONG_WHITE = re.compile(r"[^\S\x1c-\x1f]{10000,}")
+_WHOLE = r"(?s).+"
 
 
 @lru_cache(maxsize=2)
@@ -36,19 +41,27 @@ def _encoding(ranks: bytes, pattern: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
-def pieces(text: str, size: int = PIECE_CHARS) -> list[str]:
+def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[tuple[str, bool]]:
     """Cut a text only where the split pattern ends a match anyway.
 
-    A stretch of ``size`` characters without such a place stays whole.
+    Yields (piece, whole), where ``whole`` marks white space that is one match:
+    a long run, without its last character if something visible follows.  A
+    stretch of ``size`` characters without a place to cut stays together.
     """
-    out, start = [], 0
-    while len(text) - start > size:
-        cut = _SAFE_CUT.search(text, start + size)
-        if not cut:
-            break
-        out.append(text[start : cut.start()])
-        start = cut.start()
-    return [*out, text[start:]]
+    start = 0
+    for run in [*_LONG_WHITE.finditer(text), None]:
+        end = run.start() if run else len(text)
+        while end - start > size:
+            cut = _SAFE_CUT.search(text, start + size, end)
+            if not cut:
+                break
+            yield text[start : cut.start()], False
+            start = cut.start()
+        if end > start:
+            yield text[start:end], False
+        if run:
+            start = run.end() - (run.end() < len(text))
+            yield text[run.start() : start], True
 
 
 def token_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTERN):
@@ -64,10 +77,12 @@ def token_codec(spark: SparkSession, rank_file: str, pattern: str = SPLIT_PATTER
 
     @F.arrow_udf("binary")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = _encoding(shared.value, pattern)
         packed = []
         for text in texts:
-            ids = [i for piece in pieces(text.as_py() or "") for i in bpe.encode_ordinary(piece)]
+            ids = []
+            for piece, whole in pieces(text.as_py() or ""):
+                bpe = _encoding(shared.value, _WHOLE if whole else pattern)
+                ids += bpe.encode_ordinary(piece)
             packed.append(np.array(ids, "<u4").tobytes())
         return pa.array(packed, pa.binary())
 

@@ -43,7 +43,7 @@ def test_a_text_in_two_languages_gets_both(spark):
     texts = [("abab baba abba " * 20, "one"), ("xyxy yxyx xyyx " * 20, "two"), ("abba", None)]
     docs = spark.createDataFrame(texts, "text string, lang string")
     model = language.train_languages(docs)
-    mixed = [("baba abab abba " * 6 + "yxyx xyxy " * 5,), ("abba baab",), ("12 €!",), (None,), ("",)]
+    mixed = [("baba abab abba " * 6 + "yxyx xyxy " * 5,), ("abba baab",), ("12 €! ½ ² ①",), (None,), ("",)]
     identify = language.language_mixture(spark, model)
     found = spark.createDataFrame(mixed, "text string").select(identify("text").alias("x"))
     found = [r["x"] for r in found.collect()]
@@ -116,11 +116,27 @@ def test_long_texts_are_cut_without_changing_tokens(spark):
         bpe = tokens._encoding(file.read(), tokens.SPLIT_PATTERN)
     for _ in range(300):
         text = "".join(random.choice(parts, 60))
-        cut = tokens.pieces(text, 5)
+        cut = [piece for piece, _ in tokens.pieces(text, 5)]
         assert "".join(cut) == text and len(cut) > 1
         assert [i for p in cut for i in bpe.encode_ordinary(p)] == bpe.encode_ordinary(text)
 
 
+def test_long_white_space(spark):
+    """The library alone encodes runs of this length, but not those of two million."""
+    with open(tokens.default_rank_file(), "rb") as file:
+        bpe = tokens._encoding(file.read(), tokens.SPLIT_PATTERN)
+    encode, decode = tokens.token_codec(spark, tokens.default_rank_file())
+    runs = [" ", "\n", "\t \n", "\u00a0 "]
+    texts = [f"{a}{run * 12_000}{b}" for run in runs for a in ("", "x") for b in ("", "y", "\x1cz")]
+    long = [f"{a}{run * 2_000_000}{a}" for run in runs for a in ("", "x")]
+    frame = spark.createDataFrame([(t,) for t in texts + long], "text string").repartition(8, "text")
+    rows = frame.select("text", encode("text").alias("ids")).withColumn("back", decode("ids"))
+    rows = {r["text"]: r for r in rows.collect()}
+    assert all(r["back"].decode() == text for text, r in rows.items())
+    for text in texts:
+        assert np.frombuffer(rows[text]["ids"], "<u4").tolist() == bpe.encode_ordinary(text)
+
+
 def test_folds_use_the_id_as_text(spark):
     from pyspark.sql import functions as F
 

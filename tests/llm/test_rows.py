@@ -42,7 +42,23 @@ def test_a_full_fingerprint_holds_every_shingle(spark):
     words = [f"w{k}" for k in range(40)]
     texts = [" ".join(words), " ".join(words) + " w0 w1 w2 w3 w4", " A  b\n", "a b", "", None, " "]
     found = prints(spark, texts, share=1.0)
-    assert [len(f) for f in found] == [36, 40, 1, 1, 0, 0, 0] and found[2] == found[3]
+    sizes = [len(f["kept"]) for f in found]
+    assert sizes == [36, 40, 1, 1, 0, 0, 0] and found[2] == found[3] and found[4]["least"] is None
+
+
+def test_short_texts_are_told_apart(spark):
+    """Nearly all of these made-up texts have an empty sample."""
+    texts = [f"one{k} two{k}" for k in range(60)]
+    frame = spark.createDataFrame(list(zip(texts, texts[1:] + texts[:1])), "a string, b string")
+    a, b = (fingerprints.fingerprint(F.col(c), share=0.001) for c in "ab")
+    rows = frame.select(
+        fingerprints.similarity(a, a).alias("same"),
+        fingerprints.similarity(a, b).alias("other"),
+        fingerprints.containment(a, b).alias("inside"),
+        fingerprints.as_string(a).alias("text"),
+    ).collect()
+    assert all((r["same"], r["other"], r["inside"]) == (1.0, 0.0, 0.0) for r in rows)
+    assert len({r["text"] for r in rows}) == 60
 
 
 def test_fingerprints_estimate_similarity_and_containment(spark):
