@@ -4,7 +4,16 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ["point_sets", "streams", "points", "vectors", "point_lines", "item_events"]
+TABLES = [
+    "point_sets",
+    "streams",
+    "points",
+    "vectors",
+    "point_lines",
+    "item_events",
+    "documents",
+    "pages",
+]
 
 
 def duck(tables_dir: str, sql: str) -> pd.DataFrame:
