@@ -9,18 +9,18 @@ The all-pairs loop is replaced by a grid equi-join that stays exact:
 * Equal locations are collapsed first into one row with a weight, so
   repeated coordinates and reloaded rows cost nothing extra.
 * Locations are put in the cells of side ``d / (2*sqrt(2))`` used by the
-  grid approximation.  Only the 7x7 block of cells around a location can
-  hold points within ``d``.
-* For each location and each of those 49 cells the distances from the
-  location to the nearest and farthest corner of the cell decide: a cell
-  wholly inside the disc adds its size from the cell table, a cell wholly
-  outside adds nothing, and only a cell crossed by the circle is joined
-  point by point.  A small margin keeps the decision safe from rounding.
-
-Dense cells therefore never produce a quadratic number of pairs unless the
-circle itself runs through them.  For the outlier listings only locations in
-cells with ``n3 <= m`` can be outliers (the 3x3 block is inside the disc), so
-only they probe at all.
+  grid approximation.  Only the 7x7 block of cells around a cell can hold
+  points within ``d`` of its own.
+* Two cells that lie wholly within ``d`` of each other count each other's
+  points without looking at them.  Where the circle runs through a pair of
+  cells, their points are compared if they are few; otherwise both cells are
+  cut into four, and the smaller cells meet again on the next level.  A small
+  margin keeps the decision safe from rounding.
+
+Dense areas are therefore counted cell by cell, and only the points along the
+circle are compared.  For the outlier listings only locations in cells with
+``n3 <= m`` can be outliers (the 3x3 block is inside the disc), so only they
+are measured at all.
 
 Vectors of more than two dimensions are bucketed on up to their first three
 coordinates with buckets of side slightly above ``d``; a neighbour within
@@ -30,6 +30,8 @@ full distance is checked on the candidates.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,13 @@ from rarefield.session import stable
 # Relative slack that keeps the whole-cell decisions exact under rounding.
 _MARGIN = 1e-12
 
+# Two cells with at most this many pairs of locations are compared location by location.
+_LEAF_PAIRS = 4096
+
+# Number of times that a cell can be halved, and the index from which on it is not.
+_FINEST = 12
+_FAR_INDEX = 2.0**50
+
 # Number of leading vector coordinates used as join keys, and the widening
 # of the bucket side that keeps "within d" inside neighbouring buckets.
 _VECTOR_KEY_DIMS = 3
@@ -52,50 +61,93 @@ def location_weights(points: DataFrame) -> DataFrame:
     return points.groupBy("set_id", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
-def locate_cells(locs: DataFrame, d: Threshold) -> DataFrame:
-    with_d = with_threshold(locs, d)
+def located_locations(locs: DataFrame, d: Threshold) -> DataFrame:
+    """Distinct locations with the grid cell (i, j) and threshold ``_d`` of each.
+
+    Materialised once: every later step reads this compact table instead of
+    regrouping the points.
+    """
     side = F.col("_d") / F.lit(CELL_SIDE_DIVISOR)
-    return with_d.withColumn("_side", side).withColumn(
-        "i", grid.cell_of("x", side)
-    ).withColumn("j", grid.cell_of("y", side))
-
-
-def _probe_kinds(probes: DataFrame) -> DataFrame:
-    """Decide for each (location, target cell) pair whether the cell is
-    wholly inside, wholly outside or crossed by the disc of radius d."""
-    side = F.col("_side")
-    x, y = F.col("x"), F.col("y")
-
-    def edges(coord: F.Column, own: str, target: str) -> tuple[F.Column, F.Column]:
-        # A far cell holds a single coordinate, whatever its index.
-        single = (F.abs(own) >= grid.FAR_CELL) & (F.col(own) == F.col(target))
-        low, high = F.col(target) * side, (F.col(target) + 1) * side
-        return F.when(single, coord).otherwise(low), F.when(single, coord).otherwise(high)
-
-    lo_x, hi_x = edges(x, "i", "ti")
-    lo_y, hi_y = edges(y, "j", "tj")
-    gap_x = F.greatest(lo_x - x, x - hi_x, F.lit(0.0))
-    gap_y = F.greatest(lo_y - y, y - hi_y, F.lit(0.0))
-    far_x = F.greatest(F.abs(x - lo_x), F.abs(x - hi_x))
-    far_y = F.greatest(F.abs(y - lo_y), F.abs(y - hi_y))
-    near = F.sqrt(gap_x * gap_x + gap_y * gap_y)
-    far = F.sqrt(far_x * far_x + far_y * far_y)
-    eps = F.lit(_MARGIN) * (F.col("_d") + F.abs(x) + F.abs(y) + side)
-    kind = (
-        F.when(far <= F.col("_d") - eps, F.lit("full"))
-        .when(near > F.col("_d") + eps, F.lit("none"))
-        .otherwise(F.lit("partial"))
+    return stable(
+        with_threshold(locs, d)
+        .withColumn("_side", side)
+        .withColumn("i", grid.cell_of("x", side))
+        .withColumn("j", grid.cell_of("y", side))
     )
-    return probes.withColumn("kind", kind).where(F.col("kind") != "none")
 
 
-def located_locations(locs: DataFrame, d: Threshold) -> DataFrame:
-    """Distinct locations with their cells, materialised once.
+def _index_at(level: int, coord: str, coarse: str) -> F.Column:
+    """Cell index on the grid whose cells are ``2**level`` times smaller.
+
+    Halving the side doubles ``coord / side`` without rounding, so the four
+    smaller cells fill theirs exactly.  Coordinates too far out to be told apart
+    on the finest grid keep their index.
+    """
+    index = F.col(coord) / F.col("_side")
+    return F.when(F.abs(index) >= _FAR_INDEX, F.col(coarse)).otherwise(
+        F.floor(index * F.lit(float(2**level))).cast("bigint")
+    )
+
+
+def _at_level(located: DataFrame, level: int) -> DataFrame:
+    """The locations with their cells (i, j) at a level and (up_i, up_j) one above."""
+    def cell(level: int, coord: str, coarse: str) -> F.Column:
+        return _index_at(level, coord, coarse) if level > 0 else F.col(coarse)
+
+    return located.select(
+        "set_id",
+        "x",
+        "y",
+        "w",
+        "_d",
+        cell(level, "x", "i").alias("i"),
+        cell(level, "y", "j").alias("j"),
+        cell(level - 1, "x", "i").alias("up_i"),
+        cell(level - 1, "y", "j").alias("up_j"),
+    )
+
+
+def _cells(located: DataFrame) -> DataFrame:
+    """(set_id, i, j, up_i, up_j, size, locations) of the cells of one level."""
+    return located.groupBy("set_id", "i", "j", "up_i", "up_j").agg(
+        F.sum("w").alias("size"), F.count(F.lit(1)).alias("locations")
+    )
+
+
+def _prefixed(cells: DataFrame, prefix: str) -> DataFrame:
+    return cells.select("set_id", *[F.col(c).alias(prefix + c) for c in cells.columns[1:]])
 
-    Every later step (cell sizes, neighbourhoods, probes and join targets)
-    reads this compact table instead of rescanning and regrouping the points.
+
+def _compared(pairs: DataFrame, level: int) -> DataFrame:
+    """Pairs of cells (a, b) that can hold points within ``d`` of each other.
+
+    ``inside`` tells the pairs where all points do.  Distances are measured in
+    cells of level 0, in which ``d`` is a constant.
     """
-    return stable(locate_cells(locs, d))
+    side = F.lit(0.5**level)
+    di, dj = F.abs(F.col("b_i") - F.col("a_i")), F.abs(F.col("b_j") - F.col("a_j"))
+
+    def length(u: F.Column, v: F.Column) -> F.Column:
+        return F.sqrt(u * u + v * v) * side
+
+    zero = F.lit(0)
+    near = length(F.greatest(di - 1, zero), F.greatest(dj - 1, zero))
+    far = length(di + 1, dj + 1)
+    out = (F.abs(F.col("a_i").cast("double")) + F.abs(F.col("a_j").cast("double"))) * side
+    slack = F.lit(_MARGIN) * (out + F.lit(CELL_SIDE_DIVISOR + 1))
+    return pairs.where(near <= F.lit(CELL_SIDE_DIVISOR) + slack).withColumn(
+        "inside", far <= F.lit(CELL_SIDE_DIVISOR) - slack
+    )
+
+
+def _finest_level(located: DataFrame) -> int:
+    """First level at which no pair of cells has more than ``_LEAF_PAIRS`` location pairs."""
+    for level in range(_FINEST):
+        cells = _cells(_at_level(located, level))
+        most = cells.agg(F.max("locations")).first()[0] or 0
+        if most * most <= _LEAF_PAIRS:
+            return level
+    return _FINEST
 
 
 def location_ball_sizes(
@@ -112,81 +164,74 @@ def location_ball_sizes(
     """
     if located is None:
         located = located_locations(locs, d)
-    cells = located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
     probers = located
     if probe_cells is not None:
         probers = located.join(
             probe_cells.select("set_id", "i", "j"), ["set_id", "i", "j"], "left_semi"
         )
-    # A location's own cell and its four edge neighbours lie wholly inside its
-    # disc (at most 0.79 d away), so their total is summed per cell once
-    # instead of being probed from every location.
-    offset = F.explode(F.sequence(F.lit(-1), F.lit(1)))
-    plus = (
-        cells.withColumn("di", offset)
+    finest = _finest_level(located)
+    if finest and probe_cells is not None:
+        probers = stable(probers)
+
+    # Level 0: every cell meets the 7x7 block around it.
+    offset = F.explode(F.sequence(F.lit(-3), F.lit(3)))
+    pairs = (
+        _prefixed(_cells(_at_level(probers, 0)), "a_")
+        .withColumn("di", offset)
         .withColumn("dj", offset)
-        .where(F.abs(F.col("di")) + F.abs(F.col("dj")) <= 1)
-        .groupBy(
-            "set_id",
-            (F.col("i") + F.col("di")).alias("i"),
-            (F.col("j") + F.col("dj")).alias("j"),
-        )
-        .agg(F.sum("size").alias("c"))
+        .withColumn("b_i", F.col("a_i") + F.col("di"))
+        .withColumn("b_j", F.col("a_j") + F.col("dj"))
+        .drop("di", "dj")
+        .join(_prefixed(_cells(_at_level(located, 0)), "b_"), ["set_id", "b_i", "b_j"])
     )
-    near = probers.join(plus, ["set_id", "i", "j"]).select("set_id", "x", "y", "c")
-
-    offsets = F.explode(F.sequence(F.lit(-3), F.lit(3)))
-    probes = (
-        probers.select("set_id", "x", "y", "w", "_d", "_side", "i", "j")
-        .withColumn("di", offsets)
-        .withColumn("dj", offsets)
-        .where(F.abs(F.col("di")) + F.abs(F.col("dj")) > 1)
-        .select(
+    counts = []
+    for level in range(finest + 1):
+        askers, targets = _at_level(probers, level), _at_level(located, level)
+        if level:
+            # The pairs left over from the level above meet again as their smaller cells.
+            above = ["set_id", "a_up_i", "a_up_j"], ["set_id", "b_up_i", "b_up_j"]
+            pairs = pairs.join(_prefixed(_cells(askers), "a_"), above[0]).join(
+                _prefixed(_cells(targets), "b_"), above[1]
+            )
+        pairs = _compared(pairs, level)
+        large = F.col("a_locations") * F.col("b_locations") > _LEAF_PAIRS
+        split = ~F.col("inside") & large if level < finest else F.lit(False)
+        if level < finest:
+            pairs = stable(pairs)
+
+        asker = askers.select(
+            "set_id", F.col("i").alias("a_i"), F.col("j").alias("a_j"), "x", "y", "_d"
+        )
+        whole = pairs.where("inside").groupBy("set_id", "a_i", "a_j").agg(F.sum("b_size").alias("c"))
+        counts.append(asker.join(whole, ["set_id", "a_i", "a_j"]).select("set_id", "x", "y", "c"))
+        # Up to 40 cells for each location, a table whose size is not known before: the
+        # joins shuffle, and adaptive execution splits skewed partitions.
+        target = targets.select(
             "set_id",
-            "x",
-            "y",
-            "_d",
-            "_side",
-            "i",
-            "j",
-            (F.col("i") + F.col("di")).alias("ti"),
-            (F.col("j") + F.col("dj")).alias("tj"),
+            F.col("i").alias("b_i"),
+            F.col("j").alias("b_j"),
+            F.col("x").alias("qx"),
+            F.col("y").alias("qy"),
+            F.col("w").alias("c"),
         )
-    )
-    # The probe table is the largest of the job (up to 44 rows per location)
-    # and its size is never measured before the join, so it is always joined
-    # by a shuffle; adaptive execution still splits skewed partitions.
-    probes = _probe_kinds(probes).hint("merge")
-
-    whole = (
-        probes.where(F.col("kind") == "full")
-        .join(
-            cells.withColumnRenamed("i", "ti").withColumnRenamed("j", "tj"),
-            ["set_id", "ti", "tj"],
+        dx, dy = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
+        counts.append(
+            pairs.where(~F.col("inside") & ~split)
+            .select("set_id", "a_i", "a_j", "b_i", "b_j")
+            .join(asker.hint("merge"), ["set_id", "a_i", "a_j"])
+            .join(target.hint("merge"), ["set_id", "b_i", "b_j"])
+            .where(F.sqrt(dx * dx + dy * dy) <= F.col("_d"))
+            .select("set_id", "x", "y", "c")
         )
-        .select("set_id", "x", "y", F.col("size").alias("c"))
-    )
-    targets = located.select(
-        "set_id",
-        F.col("i").alias("ti"),
-        F.col("j").alias("tj"),
-        F.col("x").alias("qx"),
-        F.col("y").alias("qy"),
-        F.col("w").alias("qw"),
-    )
-    dx = F.col("x") - F.col("qx")
-    dy = F.col("y") - F.col("qy")
-    crossed = (
-        probes.where(F.col("kind") == "partial")
-        .join(targets, ["set_id", "ti", "tj"])
-        .where(F.sqrt(dx * dx + dy * dy) <= F.col("_d"))
-        .select("set_id", "x", "y", F.col("qw").alias("c"))
-    )
-    balls = near.unionByName(whole).unionByName(crossed).groupBy("set_id", "x", "y").agg(
+        pairs = pairs.where(split).select(
+            "set_id",
+            *[F.col(f"{p}_{c}").alias(f"{p}_up_{c}") for p in "ab" for c in "ij"],
+        )
+
+    balls = reduce(DataFrame.unionByName, counts).groupBy("set_id", "x", "y").agg(
         F.sum("c").alias("ball_size")
     )
-    weights = probers.select("set_id", "x", "y", "w")
-    return weights.join(balls, ["set_id", "x", "y"])
+    return probers.select("set_id", "x", "y", "w").join(balls, ["set_id", "x", "y"])
 
 
 def ball_sizes(points: DataFrame, d: Threshold) -> DataFrame:

@@ -98,7 +98,8 @@ def frequent_items_stream_run(
 
     Also writes ``report`` (per stream and method: items_seen,
     structure_size, reported, correct) into the state folder, one version
-    per state of the prefix.
+    per state of the prefix, and ``rejects``, the payloads before each stream's
+    n-th item that give none.
     """
     fq.check_n(n)
     fq.check_sticky(phi, epsilon, delta)

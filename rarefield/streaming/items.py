@@ -14,7 +14,8 @@ result as one committed version (see :mod:`rarefield.streaming.ledger`).
   cutoff only moves down; it is dropped first, and once all streams are
   complete nothing more is written.  A late record with a lower seq still
   enters and pushes out the highest position, so results follow seq order,
-  not arrival order.
+  not arrival order.  Payloads before the cutoff that give no item go to
+  quarantine.
 
 Reservoir and sticky results are computed from the prefix state with the
 same operators as the table jobs, so the stream gives exactly the rows the
@@ -82,6 +83,14 @@ def read_item_stream(
     )
 
 
+def _before_cutoff(records: DataFrame, cut: DataFrame) -> DataFrame:
+    return (
+        records.join(cut, "stream_id", "left")
+        .where(F.col("cutoff_seq").isNull() | (F.col("seq") < F.col("cutoff_seq")))
+        .drop("cutoff_seq")
+    )
+
+
 class ItemStreamSink:
     """State tables of one item-stream job and the per-batch update."""
 
@@ -120,15 +129,25 @@ class ItemStreamSink:
             ledger.write_version(rejects, self.rejects_dir, batch_id)
         else:
             self._advance_prefix(items, batch_id)
+            self._quarantine(rejects, batch_id)
+
+    def _complete(self, prefix: DataFrame) -> DataFrame:
+        """(stream_id, cutoff_seq) of the streams that have their n items."""
+        cut = fq.prefix_cutoffs(prefix, self.n).where(F.col("items_seen") >= self.n)
+        return broadcast_if_small(stable(cut.select("stream_id", "cutoff_seq")))
+
+    def _quarantine(self, rejects: DataFrame, batch_id: int) -> None:
+        """Store payloads without an item that lie before their stream's cutoff."""
+        if rejects.isEmpty():
+            return
+        before = _before_cutoff(rejects, self._complete(self.prefix()))
+        if not before.isEmpty():
+            ledger.write_version(before, self.rejects_dir, batch_id)
 
     def _advance_prefix(self, items: DataFrame, batch_id: int) -> None:
         spark = self.spark
         previous = ledger.read_latest(spark, self.prefix_dir, ITEMS_SCHEMA, before=batch_id)
-        cut = fq.prefix_cutoffs(previous, self.n).where(F.col("items_seen") >= self.n)
-        cut = broadcast_if_small(stable(cut.select("stream_id", "cutoff_seq")))
-        open_items = items.join(cut, "stream_id", "left").where(
-            F.col("cutoff_seq").isNull() | (F.col("seq") < F.col("cutoff_seq"))
-        ).drop("cutoff_seq")
+        open_items = _before_cutoff(items, self._complete(previous))
         if open_items.isEmpty():
             return
         # Only the heads of the new records can enter, whatever the batch holds.
@@ -148,7 +167,16 @@ class ItemStreamSink:
         return ledger.read_all(self.spark, self.items_dir, ITEMS_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        return ledger.read_all(self.spark, self.rejects_dir, REJECTS_SCHEMA)
+        """Payloads without an item, each position once.
+
+        With ``n``, only those before the n-th item of their stream.
+        """
+        found = ledger.read_all(self.spark, self.rejects_dir, REJECTS_SCHEMA)
+        if self.n is None:
+            return found
+        # A late item moves a cutoff down, past payloads stored before.
+        found = _before_cutoff(found, self._complete(self.prefix()))
+        return found.dropDuplicates(["stream_id", "seq"])
 
     def prefix(self) -> DataFrame:
         return ledger.read_latest(self.spark, self.prefix_dir, ITEMS_SCHEMA)
