@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 
 from rarefield.session import broadcast_if_small, stable
 
-#: Letters of words: ASCII letters and the characters from U+00C0 to U+00FF.
-WORD = re.compile(rb"(?:[a-z]|\xC3[\x80-\xBF])+")
 #: Shortest words that are compared; their halves have at least ``EDGE`` characters.
 SHORTEST = 7
 EDGE = 3
+#: Words of ASCII letters and the characters from U+00C0 to U+00FF, which are two bytes each.
+WORD = re.compile(rb"(?:[a-z]|\xC3[\x80-\xBF]){%d,}" % SHORTEST)
+#: Different words that a task counts before it hands them on.
+COUNTED_WORDS = 200_000
 #: Characters of the words in one block of the vocabulary.
 BLOCK_CHARS = 250_000
 #: A word is a variant of a near one that is this many times as frequent.
@@ -51,18 +53,15 @@ def count_words(texts: DataFrame) -> DataFrame:
         found: Counter[bytes] = Counter()
 
         def flush() -> pa.RecordBatch:
-            words = [word.decode() for word in found]
-            long = [(w, n) for w, n in zip(words, found.values()) if len(w) >= SHORTEST]
+            words = pa.array(found.keys(), pa.binary()).cast(pa.string())
+            out = [words, pa.array(found.values(), pa.int64())]
             found.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())],
-                ["word", "n"],
-            )
+            return pa.RecordBatch.from_arrays(out, ["word", "n"])
 
         for batch in batches:
             for text in batch["text"].cast(pa.large_binary()):
                 found.update(WORD.findall((text.as_py() or b"").lower()))
-                if len(found) > 1_000_000:
+                if len(found) > COUNTED_WORDS:
                     yield flush()
         yield flush()
 

@@ -1,7 +1,7 @@
 """Token files with keyed access.
 
 ``write_token_files`` appends the packed token ids of all documents to plain
-binary files (little-endian unsigned 32-bit integers, nothing else) in key
+binary files (little-endian unsigned integers of 16 or 32 bits, nothing else) in key
 order, and writes an index beside them.  The index is a minimal perfect hash:
 it maps each of n keys to its own slot from 0 to n-1, where the file, offset and
 length of the document's ids lie, together with a fingerprint of the key that
@@ -16,9 +16,9 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,53 +28,83 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rarefield.llm.text import mix
 from rarefield.session import broadcast_if_small, work_dir
 from rarefield.sources.tables import table
 
 BUCKET_KEYS = 4096
-#: Words whose ids a task remembers.
-KNOWN_WORDS = 200_000
+#: About as many words' ids are remembered by a task, and texts are encoded in lots of this size.
+KNOWN_WORDS = 400_000
+TEXT_BYTES = 1 << 21
+#: Words that the tokenizer's normaliser and split pattern leave as they are.
+_PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: Ids of one stretch of a file are read by one task, in order.
 STRETCH = 1 << 22
 _LEVELS = 64
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(rules: bytes) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(rules.decode())
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer
+class WordEncoder:
+    """Encodes texts word by word, each distinct word once.
 
+    The tokenizer must drop white space and never join what stands on both sides
+    of it.  Words of small Latin letters need no normalising or splitting, so they
+    go to the merges directly.
+    """
 
-def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int):
-    """Column function from text to packed token ids with ``end_id`` at the end.
-
-    The tokenizer must drop white space, so that the ids of a text are those of
-    its words one after another; each word is then encoded once per task.  A null
-    text counts as empty.  The driver reads the file, so executors need no copy.
+    def __init__(self, rules: bytes, end_id: int, kind: str) -> None:
+        self.full = Tokenizer.from_str(rules.decode())
+        self.full.encode_special_tokens = True  # their names in a text are ordinary text
+        self.plain = Tokenizer.from_str(rules.decode())
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.kind, self.end = kind, np.array([end_id], kind).tobytes()
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the ids of new words; a stop or comma after a letter is a word of its own."""
+        new = words - self.known.keys()
+        ended = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        new = (new - ended) | {word[:-1] for word in ended} | {".", ","}
+        plain = [word for word in new if _PLAIN.fullmatch(word)]
+        for tokenizer, part in ((self.plain, plain), (self.full, list(new.difference(plain)))):
+            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[word] = np.array(found.ids, self.kind).tobytes()
+        for word in ended:
+            self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """Packed ids of UTF-8 texts, each with the end id."""
+        split = [text.lower().decode().replace("\n", " ").split(" ") for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self._learn(set().union(*split))
+        return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
+
+
+def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, kind: str = "<u4"):
+    """Column function from text to packed ids of numpy type ``kind``, the end id last.
+
+    A null text counts as empty.  The driver reads the file, so executors need no
+    copy.  See :class:`WordEncoder` for the tokenizers that fit.
     """
     with open(tokenizer_file, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
-    end = np.array([end_id], "<u4").tobytes()
-    known: dict[str, bytes] = {}
 
     @F.arrow_udf("binary")
-    def encode(texts: pa.Array) -> pa.Array:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = _tokenizer(shared.value)
-        packed = []
-        for text in texts:
-            words = (text.as_py() or "").replace("\n", " ").split(" ")
-            new = [word for word in set(words) if word not in known]
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = list(set(words))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            packed.append(b"".join(map(known.__getitem__, words)) + end)
-        return pa.array(packed, pa.binary())
+        encoder = WordEncoder(shared.value, end_id, kind)
+        for texts in batches:
+            packed, waiting, size = [], [], 0
+            for text in texts.cast(pa.large_binary()):
+                waiting.append(text.as_py() or b"")
+                size += len(waiting[-1])
+                if size > TEXT_BYTES:
+                    packed += encoder.encode(waiting)
+                    waiting, size = [], 0
+            yield pa.array(packed + encoder.encode(waiting), pa.binary())
 
     return encode
 
@@ -145,15 +175,19 @@ def _index_bucket(rows: pa.Table) -> pa.Table:
     )
 
 
-def write_token_files(rows: DataFrame, folder: str) -> None:
+def write_token_files(rows: DataFrame, folder: str, kind: str = "<u4") -> None:
     """Write (key, ids) to token files under ``folder``, with their index.
 
+    ``ids`` are packed as the numpy type ``kind``, ``<u2`` or ``<u4``.
+
     The rows come in order: partition by partition, and sorted by key inside.
     Equal keys share a partition and are told apart by their copy number, from 0.
     A task that runs again writes a new file, and only the files named in the
     table ``files`` count.
     """
 
+    width = np.dtype(kind).itemsize
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId()
         store, base = fs.FileSystem.from_uri(folder)
@@ -170,7 +204,7 @@ def write_token_files(rows: DataFrame, folder: str) -> None:
                 out.write(ids.as_buffer())
                 copies.append(copy)
                 starts.append(start)
-                sizes.append(len(ids.as_buffer()) // 4)
+                sizes.append(len(ids.as_buffer()) // width)
                 start += sizes[-1]
             yield pa.RecordBatch.from_arrays(
                 [
@@ -195,9 +229,9 @@ def write_token_files(rows: DataFrame, folder: str) -> None:
     files = records.groupBy("file", "name").agg(F.sum("n_tokens").alias("n")).orderBy("file")
     listed, before = [], 0
     for file in files.collect():  # one row per written file
-        listed.append((file["file"], file["name"], before))
+        listed.append((file["file"], file["name"], kind, before))
         before += file["n"]
-    spark.createDataFrame(listed, "file int, name string, before long").coalesce(1).write.parquet(
+    spark.createDataFrame(listed, "file int, name string, kind string, before long").coalesce(1).write.parquet(
         f"{folder}/files"
     )
 
@@ -255,7 +289,7 @@ def locate(keys: DataFrame, folder: str) -> DataFrame:
 
 
 def read_token_files(keys: DataFrame, folder: str) -> DataFrame:
-    """Ids of the given (key, copy): key, copy, start, n_tokens and packed ids.
+    """Ids of the given (key, copy): key, copy, start, n_tokens and ids, packed as ``<u4``.
 
     ``start`` is the number of ids of all documents before, over all files.
     """
@@ -268,10 +302,13 @@ def read_token_files(keys: DataFrame, folder: str) -> DataFrame:
         name, file = None, None
         for batch in batches:
             ids = []
-            for new, offset, n in zip(*(batch[c].to_pylist() for c in ("name", "offset", "n_tokens"))):
+            places = (batch[c].to_pylist() for c in ("name", "kind", "offset", "n_tokens"))
+            for new, kind, offset, n in zip(*places):
                 if new != name:
                     name, file = new, store.open_input_file(f"{base}/ids/{new}")
-                ids.append(file.read_at(4 * n, 4 * offset))
+                width = np.dtype(kind).itemsize
+                stored = np.frombuffer(file.read_at(width * n, width * offset), kind)
+                ids.append(stored.astype("<u4").tobytes())
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in ("key", "copy", "start", "n_tokens")), pa.array(ids, pa.binary())],
                 ["key", "copy", "start", "n_tokens", "ids"],
@@ -299,15 +336,16 @@ def document_token_files(
     tokenizer_file = tokenizer_file or os.path.join(
         os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"
     )
-    encode = word_encoder(spark, tokenizer_file, end_id)
+    encode = word_encoder(spark, tokenizer_file, end_id, "<u2")  # it has fewer than 65,536 ids
     folder = work_dir(spark, "token-files")
     documents = table(spark, tables_dir, "documents")
     write_token_files(
         documents.select(F.col("doc_id").alias("key"), "text")
         .repartitionByRange("key")
-        .select("key", encode("text").alias("ids"))
-        .sortWithinPartitions("key"),
+        .sortWithinPartitions("key")
+        .select("key", encode("text").alias("ids")),
         folder,
+        "<u2",
     )
     copies = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1
     keys = documents.select(F.col("doc_id").alias("key"), copies.cast("long").alias("copy"))
