@@ -290,6 +290,37 @@ def prefix_positions(prefix: DataFrame) -> DataFrame:
     )
 
 
+def stream_positions(items: DataFrame) -> DataFrame:
+    """Add the 1-based position of every item in its whole stream.
+
+    The items are cut into sorted ranges of about equal size, wherever their seqs
+    lie, and numbered from the counts of the earlier ranges.  A long stream
+    spreads over many tasks.
+    """
+    placed = stable(
+        items.repartitionByRange("stream_id", "seq")
+        .sortWithinPartitions("stream_id", "seq")
+        .withColumn("_place", F.monotonically_increasing_id())
+        .withColumn("_part", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy("stream_id").orderBy("_part").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    parts = placed.groupBy("stream_id", "_part").agg(
+        F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_items")
+    )
+    parts = parts.select(
+        "stream_id",
+        "_part",
+        (F.coalesce(F.sum("_items").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_shift"),
+    )
+    return (
+        placed.join(broadcast_if_small(stable(parts)), ["stream_id", "_part"])
+        .withColumn("position", F.col("_place") + F.col("_shift"))
+        .drop("_place", "_part", "_shift")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Exact counts
 
@@ -323,6 +354,51 @@ def whole_stream_frequent_items(items: DataFrame, phi: float) -> DataFrame:
     )
 
 
+def frequent_item_changes(items: DataFrame, n: int, phi: float) -> DataFrame:
+    """Items that are frequent in one window of n items but not in the window before, or the reverse.
+
+    Windows are consecutive blocks of exactly n items of a stream, numbered from 1;
+    an unfinished last block is left out, and before the first nothing is frequent.
+    Returns (stream_id, window_no, item, change, freq, previous_freq), where
+    ``change`` is ``entered`` or ``left``.
+    """
+    check_n(n)
+    check_phi(phi)
+    numbered = stream_positions(items)
+    window_no = (F.floor((F.col("position") - 1) / int(n)) + 1).cast("bigint")
+    full = numbered.groupBy("stream_id").agg(F.floor(F.max("position") / int(n)).alias("full"))
+    counts = (
+        numbered.groupBy("stream_id", window_no.alias("window_no"), "item")
+        .agg(F.count(F.lit(1)).alias("freq"))
+    )
+    # Each count speaks for its own window and, as the previous one, for the next.
+    zero = F.lit(0).cast("bigint")
+    both = F.inline(
+        F.array(
+            F.struct(F.col("window_no").alias("w"), F.col("freq").alias("now"), zero.alias("old")),
+            F.struct((F.col("window_no") + 1).alias("w"), zero.alias("now"), F.col("freq").alias("old")),
+        )
+    )
+    least = F.lit(float(n) * float(phi))
+    entered, stayed = F.col("freq") >= least, F.col("previous_freq") >= least
+    return (
+        counts.select("stream_id", "item", both)
+        .groupBy("stream_id", F.col("w").alias("window_no"), "item")
+        .agg(F.sum("now").alias("freq"), F.sum("old").alias("previous_freq"))
+        .where(entered != stayed)
+        .join(broadcast_if_small(full), "stream_id")
+        .where(F.col("window_no") <= F.col("full"))
+        .select(
+            "stream_id",
+            "window_no",
+            "item",
+            F.when(entered, "entered").otherwise("left").alias("change"),
+            "freq",
+            "previous_freq",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reservoir sampling
 

@@ -8,13 +8,14 @@ a center.  It is a 2-approximation of the best k-center radius.  Running it
 inside L shards and again over the union of their centers (the coreset) is a
 4-approximation that needs only two rounds over the data.
 
-Every group (a set, or a set and shard) is traversed at the same time.  Each
-step is one distributed pass over the points: the distance to the group's
-centers so far is computed row by row, and a partial aggregate keeps the
-farthest point per group before the shuffle.  Only one row per group reaches
-the driver per step, so the driver holds at most k centers per group.  The
-points are checkpointed once, so the k passes re-read a compact table instead
-of recomputing the input.
+``farthest_first`` works on groups of any size.  All groups advance together, one
+distributed pass per center.  Each point carries the distance to its nearest center
+so far, so a pass measures only the centers chosen since that was last stored, at
+most eight.  A partial aggregate keeps the farthest point per group before the
+shuffle, and only one row per group reaches the driver per step.
+
+``traverse_groups`` works on many groups that each fit in a task, such as shards: a
+group is traversed inside one task, so the number of jobs does not depend on k.
 
 Points are rows of (group columns..., key, coords) where ``key`` is any
 orderable column that is unique within the input (a point id, or a struct of
@@ -26,10 +27,8 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Window
-
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +41,10 @@ from rarefield.session import broadcast_if_small, stable
 _BROADCAST_CENTER_ROWS = 200_000
 
 
+# Centers that a pass measures before the distances are stored again.
+_RECENT = 8
+
+
 @dataclass
 class Traversal:
     """Result of a traversal: centers and the radius profile per group."""
@@ -50,6 +53,8 @@ class Traversal:
     centers: dict = field(default_factory=dict)  # group -> [(key, coords, added)]
     radii: dict = field(default_factory=dict)  # group -> [radius after c centers]
     farthest: dict = field(default_factory=dict)  # group -> key attaining the last radius
+    #: (group..., key, coords, center_rank, distance) of every point, ties to the lowest rank.
+    assigned: DataFrame | None = None
 
 
 def _nearest_expr(centers_col: str) -> F.Column:
@@ -65,62 +70,65 @@ def _nearest_expr(centers_col: str) -> F.Column:
     )
 
 
-def _centers_frame(
-    spark: SparkSession, trav: Traversal, group_cols: list[str], group_types: list[T.DataType],
-    groups: set, width: int, dims: int,
+def _recent_frame(
+    spark: SparkSession, trav: Traversal, types: dict, groups: set, stored: int, dims: int
 ) -> DataFrame:
-    """One row per given group with its centers spread over plain columns.
+    """One row per given group with its centers after the first ``stored`` ones.
 
-    Column ``c{r}_{d}`` holds coordinate d of the group's center r, or null
-    when the group has fewer centers; plain double columns keep the distance
-    computation inside generated code.
+    Column ``c{r}_{d}`` holds coordinate d of center ``stored + r``, or null when
+    the group has fewer; plain double columns keep the distance computation
+    inside generated code.
     """
+    slots = [f"c{r}_{d}" for r in range(_RECENT) for d in range(dims)]
     schema = T.StructType(
-        [T.StructField(c, t) for c, t in zip(group_cols, group_types)]
-        + [
-            T.StructField(f"c{r}_{d}", T.DoubleType())
-            for r in range(width)
-            for d in range(dims)
-        ]
+        [T.StructField(c, types[c]) for c in trav.group_cols]
+        + [T.StructField(c, T.DoubleType()) for c in slots]
     )
     rows = []
-    for group, chosen in trav.centers.items():
-        if group not in groups:
-            continue
-        values = []
-        for r in range(width):
-            coords = chosen[r][1] if r < len(chosen) else []
-            values.extend(float(coords[d]) if d < len(coords) else None for d in range(dims))
+    for group in groups:
+        recent = [coords for _, coords, _ in trav.centers[group][stored : stored + _RECENT]]
+        recent += [[]] * (_RECENT - len(recent))
+        values = [float(c[d]) if d < len(c) else None for c in recent for d in range(dims)]
         rows.append((*group, *values))
     return spark.createDataFrame(rows, schema)
 
 
-def _nearest_distance(width: int, dims: int) -> F.Column:
-    """Distance from ``coords`` to the nearest of the attached centers.
+def _with_distances(
+    points: DataFrame, recent: DataFrame, group_cols: list[str], dims: int
+) -> DataFrame:
+    """Add ``d0`` .. ``d7``, the squared distances to the recent centers, or null.
 
-    Written as one SQL expression so that it is parsed in a single call; the
-    squared differences are added in coordinate order starting from 0.0.
+    Squared differences are added in coordinate order.  Every pass has the same
+    expression, so its generated code is compiled once.
     """
-    per_center = []
-    for r in range(width):
+    squares = []
+    for r in range(_RECENT):
         terms = " + ".join(
             f"coalesce((try_element_at(coords, {d + 1}) - c{r}_{d}) * "
             f"(try_element_at(coords, {d + 1}) - c{r}_{d}), 0.0D)"
             for d in range(dims)
         )
-        per_center.append(f"CASE WHEN c{r}_0 IS NOT NULL THEN 0.0D + {terms} END")
-    nearest = per_center[0] if width == 1 else "least(" + ", ".join(per_center) + ")"
-    return F.expr(f"sqrt({nearest})")
+        squares.append(f"CASE WHEN c{r}_0 IS NOT NULL THEN 0.0D + {terms} END AS d{r}")
+    own = [*group_cols, "key", "coords", "near", "rank"]
+    return points.join(recent, group_cols, "left").selectExpr(*own, *squares)
+
+
+_NEAREST = "least(near, " + ", ".join(f"d{r}" for r in range(_RECENT)) + ")"
 
 
-def _attach(points: DataFrame, centers: DataFrame, group_cols: list[str], n_rows: int) -> DataFrame:
-    small = F.broadcast(centers) if n_rows <= _BROADCAST_CENTER_ROWS else centers
-    return points.join(small, group_cols)
+def _stored_nearest(measured: DataFrame, group_cols: list[str], stored: int) -> DataFrame:
+    """Fold the recent distances into ``near`` and ``rank``, ties to the lowest rank."""
+    found = [F.struct("near", "rank")] + [
+        F.struct(F.col(f"d{r}").alias("near"), F.lit(stored + r + 1).alias("rank"))
+        for r in range(_RECENT)
+    ]
+    nearest = F.array_min(F.filter(F.array(*found), lambda center: center["near"].isNotNull()))
+    return measured.select(*group_cols, "key", "coords", nearest.alias("nearest")).select(
+        *group_cols, "key", "coords", "nearest.near", "nearest.rank"
+    )
 
 
-def farthest_first(
-    points: DataFrame, group_cols: list[str], k: int, checkpoint: bool = True
-) -> Traversal:
+def farthest_first(points: DataFrame, group_cols: list[str], k: int) -> Traversal:
     """Traverse every group; returns the chosen centers and radius profile.
 
     ``radii[g][c-1]`` is the covering radius of group g with its first c
@@ -128,15 +136,18 @@ def farthest_first(
     """
     check_count("k", k, 1)
     spark = points.sparkSession
-    base = points.select(*group_cols, "key", "coords")
-    if checkpoint:
-        parallelism = spark.sparkContext.defaultParallelism
-        if base.rdd.getNumPartitions() < parallelism:
-            base = base.repartition(parallelism)
-        base = stable(base)
-    base = base.persist()
-    fields = {f.name: f.dataType for f in base.schema.fields}
-    group_types = [fields[c] for c in group_cols]
+    base = points.select(
+        *group_cols,
+        "key",
+        "coords",
+        F.lit(None).cast("double").alias("near"),
+        F.lit(None).cast("int").alias("rank"),
+    )
+    parallelism = spark.sparkContext.defaultParallelism
+    if base.rdd.getNumPartitions() < parallelism:
+        base = base.repartition(parallelism)
+    base = stable(base).persist()
+    types = {f.name: f.dataType for f in base.schema.fields}
 
     trav = Traversal(group_cols=list(group_cols))
     first = base.groupBy(*group_cols).agg(F.min(F.struct("key", "coords")).alias("s"))
@@ -144,18 +155,24 @@ def farthest_first(
         group = tuple(row[c] for c in group_cols)
         trav.centers[group] = [(row["s"]["key"], list(row["s"]["coords"]), None)]
         trav.radii[group] = []
+    dims = max((len(c[0][1]) for c in trav.centers.values()), default=1)
+
+    def measured(groups: set, stored: int) -> DataFrame:
+        recent = _recent_frame(spark, trav, types, groups, stored, dims)
+        if len(groups) <= _BROADCAST_CENTER_ROWS:
+            recent = F.broadcast(recent)
+        return _with_distances(base, recent, group_cols, dims)
 
-    active = set(trav.centers)
-    # Every pass uses the same shape (k center slots, null-padded), so the
-    # generated code of the first pass is reused by the others.
-    width = k
-    dims = max((len(c[0][1]) for c in trav.centers.values()), default=0)
-    dist = _nearest_distance(width, dims)
+    active, chosen, stored = set(trav.centers), 1, 0
     while active:
-        centers = _centers_frame(spark, trav, group_cols, group_types, active, width, dims)
-        nearest = _attach(base, centers, group_cols, len(active))
+        if chosen - stored > _RECENT:
+            folded = _stored_nearest(measured(set(trav.centers), stored), group_cols, stored)
+            folded = stable(folded).persist()
+            base.unpersist()
+            base, stored = folded, stored + _RECENT
         best = (
-            nearest.select(*group_cols, "key", "coords", dist.alias("dist"))
+            measured(active, stored)
+            .select(*group_cols, "key", "coords", F.expr(f"sqrt({_NEAREST})").alias("dist"))
             .groupBy(*group_cols)
             .agg(F.min(F.struct((-F.col("dist")).alias("neg"), "key", "coords")).alias("b"))
             .collect()
@@ -163,6 +180,8 @@ def farthest_first(
         still = set()
         for row in best:
             group = tuple(row[c] for c in group_cols)
+            if group not in active:
+                continue
             radius = -row["b"]["neg"]
             trav.radii[group].append(radius)
             trav.farthest[group] = row["b"]["key"]
@@ -171,7 +190,15 @@ def farthest_first(
                     (row["b"]["key"], list(row["b"]["coords"]), radius)
                 )
                 still.add(group)
-        active = still
+        active, chosen = still, chosen + 1
+    last = _stored_nearest(measured(set(trav.centers), stored), group_cols, stored)
+    trav.assigned = last.select(
+        *group_cols,
+        "key",
+        "coords",
+        F.col("rank").alias("center_rank"),
+        F.sqrt("near").alias("distance"),
+    )
     base.unpersist()
     return trav
 
@@ -215,82 +242,60 @@ def shard_of(key: F.Column, shards: int) -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(int(shards))).cast("int")
 
 
-def small_farthest_first(points: DataFrame, k: int) -> DataFrame:
-    """Traversal per set of a table with a proven small number of rows per
-    set (a coreset of at most L*k points): one grouped pandas task per set
-    instead of k distributed passes.  Returns (set_id, center_rank, key,
-    coords, added_distance)."""
-    def traverse(pdf: pd.DataFrame, k: int) -> pd.DataFrame:
-        """Farthest-first traversal of one small group held in pandas.
-
-        Rows are visited in ``order`` (the rank of the key); distances add the
-        squared coordinate differences in coordinate order, like the Spark
-        expression, so both give identical doubles.
-        """
-        pdf = pdf.sort_values("order", kind="stable").reset_index(drop=True)
-        coords = np.array([np.asarray(c, dtype=float) for c in pdf["coords"]])
-        nearest = np.full(len(pdf), np.inf)
+def traverse_groups(points: DataFrame, group_cols: list[str], k: int) -> DataFrame:
+    """Traverse every group inside one task: up to k of its points, in order.
+
+    Returns (group..., center_rank, key, coords, added_distance).  A task holds the
+    coordinates of one group at a time, so shards must grow in number with the data.
+    """
+    check_count("k", k, 1)
+    columns = [*group_cols, "key", "coords"]
+    # The window sorts by the key, whatever its type, in the groups' own partitions.
+    by_key = Window.partitionBy(*group_cols).orderBy("key")
+    ordered = points.select(*columns, F.row_number().over(by_key).alias("place"))
+
+    def traverse(group: pa.Table) -> pa.Table:
+        group = group.sort_by("place")
+        coords = group["coords"].combine_chunks().flatten().to_numpy().reshape(len(group), -1)
+        nearest = np.full(len(group), np.inf)
         chosen, added = [0], [None]
         while True:
-            last = coords[chosen[-1]]
-            total = np.zeros(len(pdf))
-            for d in range(coords.shape[1]):
-                diff = coords[:, d] - last[d]
-                total = total + diff * diff
-            nearest = np.minimum(nearest, np.sqrt(total))
-            radius = nearest.max()
-            if radius <= 0 or len(chosen) >= k:
+            squares = np.zeros(len(group))
+            for column, center in zip(coords.T, coords[chosen[-1]]):
+                squares += (column - center) ** 2
+            nearest = np.minimum(nearest, np.sqrt(squares))
+            farthest = int(nearest.argmax())
+            if nearest[farthest] <= 0 or len(chosen) >= k:
                 break
-            chosen.append(int(np.flatnonzero(nearest == radius)[0]))
-            added.append(float(radius))
-        return pd.DataFrame(
-            {
-                "set_id": pdf["set_id"].iloc[0],
-                "center_rank": np.arange(1, len(chosen) + 1, dtype=np.int32),
-                "order": pdf["order"].iloc[chosen].to_numpy(),
-                "added_distance": added,
-            }
+            chosen.append(farthest)
+            added.append(float(nearest[farthest]))
+        ranks = pa.array(range(1, len(chosen) + 1), pa.int32())
+        rows = group.select(columns).take(pa.array(chosen))
+        return rows.append_column("center_rank", ranks).append_column(
+            "added_distance", pa.array(added, pa.float64())
         )
 
-    ranked = points.withColumn(
-        "order", F.dense_rank().over(Window.partitionBy("set_id").orderBy("key")).cast("bigint")
-    )
-    chosen = ranked.select("set_id", "order", "coords").groupBy("set_id").applyInPandas(
-        lambda pdf: traverse(pdf, k),
-        "set_id bigint, center_rank int, order bigint, added_distance double",
-    )
-    return chosen.join(ranked, ["set_id", "order"]).select(
-        "set_id", "center_rank", "key", "coords", "added_distance"
-    )
+    schema = T.StructType([points.schema[c] for c in columns])
+    schema = schema.add("center_rank", "integer").add("added_distance", "double")
+    found = ordered.groupBy(*group_cols).applyInArrow(traverse, schema)
+    return found.select(*group_cols, "center_rank", "key", "coords", "added_distance")
 
 
-def two_round(points: DataFrame, k: int, shards: int, checkpoint: bool = True):
-    """Composable traversal per set.
+def two_round(points: DataFrame, k: int, shards: int) -> tuple[DataFrame, DataFrame]:
+    """Composable traversal per set: (coreset, centers).
 
-    Round 1 traverses each (set_id, shard) group with distributed passes;
-    round 2 traverses the union of round-1 centers per set, at most
-    ``shards * k`` points, in one grouped pandas task per set.  Returns
-    (coreset, final traversal), where coreset is (set_id, shard,
+    Round 1 traverses each shard of a set and keeps its centers as the coreset
+    (set_id, shard, center_rank, key, coords).  Round 2 traverses the at most
+    ``shards * k`` points of a set's coreset and gives its final centers (set_id,
     center_rank, key, coords).
     """
-    check_count("k", k, 1)
     check_count("shards", shards, 1)
-    spark = points.sparkSession
     sharded = points.select(
         "set_id", shard_of(F.col("key"), shards).alias("shard"), "key", "coords"
     )
-    round1 = farthest_first(sharded, ["set_id", "shard"], k, checkpoint=checkpoint)
-    coreset = centers_frame(spark, round1, sharded).drop("added_distance")
-    final = Traversal(group_cols=["set_id"])
-    rows = small_farthest_first(coreset.select("set_id", "key", "coords"), k).orderBy(
-        "set_id", "center_rank"
-    ).collect()
-    for row in rows:
-        group = (row["set_id"],)
-        final.centers.setdefault(group, []).append(
-            (row["key"], list(row["coords"]), row["added_distance"])
-        )
-    return coreset, final
+    coreset = stable(traverse_groups(sharded, ["set_id", "shard"], k).drop("added_distance"))
+    centers = traverse_groups(coreset.select("set_id", "key", "coords"), ["set_id"], k)
+    return coreset, stable(centers.drop("added_distance"))
 
 
 def nearest_center(points: DataFrame, centers: DataFrame) -> DataFrame:

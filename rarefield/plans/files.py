@@ -1,7 +1,7 @@
 """Jobs that start from raw point files (the ``point_lines`` table).
 
-``outlier_detection_run`` and ``kcenter_outlier_run`` are whole jobs: they
-validate their parameters, quarantine bad lines, write their tables to an
+The ``*_run`` functions are whole jobs, over the stored table or over a folder of
+plain text files: they validate their parameters, quarantine bad lines, write their tables to an
 output folder and return the per-set report.
 """
 
@@ -139,11 +139,50 @@ def outlier_detection_run(
     ``smallest_cells`` (k smallest non-empty cells per set).  Returns the
     report.
     """
+    _check_outlier_settings(d, m, k)
+    out = output_dir or work_dir(spark, "outlier-run")
+    parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
+    # A set whose lines are all blank has a row too.
+    planar = table(spark, tables_dir, "point_sets").where("dims = 2").select("set_id")
+    lines = table(spark, tables_dir, "point_lines").select("set_id").distinct()
+    return _report_outliers(parsed, planar.join(lines, "set_id", "left_semi"), d, m, k, out)
+
+
+def point_folder_outlier_run(
+    spark: SparkSession,
+    path: str,
+    d: float = 10.0,
+    m: int = 10,
+    k: int = 20,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Distance-outlier job over a file or folder of plain ``x,y`` text lines.
+
+    All files together are one point set.  Writes the tables of
+    :func:`outlier_detection_run` to ``output_dir``, with set_id 0, and returns one
+    row: total_points, rejected_lines, exact_outliers, sure_outliers and
+    uncertain_points.  A folder without valid lines gives zeros.
+    """
+    _check_outlier_settings(d, m, k)
+    out = output_dir or work_dir(spark, "point-folder-outliers")
+    only = spark.createDataFrame([(0,)], "set_id bigint")
+    report = _report_outliers(stable(pf.read_point_csv(spark, path)), only, d, m, k, out)
+    return report.select(
+        "total_points", "rejected_lines", "exact_outliers", "sure_outliers", "uncertain_points"
+    )
+
+
+def _check_outlier_settings(d: float, m: int, k: int) -> None:
     grid.check_distance(d)
     grid.check_count("m", m, 0)
     grid.check_count("k", k, 1)
-    out = output_dir or work_dir(spark, "outlier-run")
-    parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
+
+
+def _report_outliers(
+    parsed: DataFrame, sets: DataFrame, d: float, m: int, k: int, out: str
+) -> DataFrame:
+    """Write the tables of the outlier jobs to ``out`` and return the written report."""
+    spark = parsed.sparkSession
     rejected = pf.rejects(parsed)
     rejected.write.parquet(os.path.join(out, "rejected_lines"))
 
@@ -157,10 +196,6 @@ def outlier_detection_run(
     found = exact.outlier_locations(locs, d, m, located=located)
     exact_counts = found.groupBy("set_id").agg(F.sum("w").alias("exact_outliers"))
     rejects_per_set = rejected.groupBy("set_id").agg(F.count(F.lit(1)).alias("rejected_lines"))
-    # A set whose lines are all blank has a row too.
-    planar = table(spark, tables_dir, "point_sets").where("dims = 2").select("set_id")
-    lines = table(spark, tables_dir, "point_lines").select("set_id").distinct()
-    sets = planar.join(lines, "set_id", "left_semi")
     report = (
         sets.join(approx, "set_id", "left")
         .join(exact_counts, "set_id", "left")
@@ -203,11 +238,56 @@ def kcenter_outlier_run(
     total_points, centers, radius, sure_outliers, uncertain_points; the
     counts are null when the radius is 0).  Returns the report.
     """
+    _check_center_settings(k, shards, m)
+    out = output_dir or work_dir(spark, "kcenter-run")
+    parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
+    return _report_centers(parsed, k, shards, m, out)
+
+
+def point_folder_kcenter_run(
+    spark: SparkSession,
+    path: str,
+    k: int = 10,
+    shards: int = 16,
+    m: int = 10,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """k-center job over a file or folder of plain ``x,y`` text lines.
+
+    All files together are one point set.  Writes the tables of
+    :func:`kcenter_outlier_run` to ``output_dir``, with set_id 0, and returns one
+    row: total_points, centers (x, y) in the order chosen, radius, sure_outliers and
+    uncertain_points.  Without valid lines there are no centers and no radius.
+    """
+    _check_center_settings(k, shards, m)
+    out = output_dir or work_dir(spark, "point-folder-centers")
+    report = _report_centers(stable(pf.read_point_csv(spark, path)), k, shards, m, out)
+    chosen = spark.read.parquet(os.path.join(out, "centers")).agg(
+        F.array_sort(F.collect_list(F.struct("center_rank", F.struct("x", "y").alias("at")))).alias("c")
+    )  # at most k rows
+    # Both sides have one row, of set 0; the report has none without valid lines.
+    return (
+        chosen.withColumn("set_id", F.lit(0).cast("bigint"))
+        .join(report.drop("centers"), "set_id", "left")
+        .select(
+            F.coalesce("total_points", F.lit(0)).cast("bigint").alias("total_points"),
+            F.col("c.at").alias("centers"),
+            "radius",
+            "sure_outliers",
+            "uncertain_points",
+        )
+    )
+
+
+def _check_center_settings(k: int, shards: int, m: int) -> None:
     grid.check_count("k", k, 1)
     grid.check_count("shards", shards, 1)
     grid.check_count("m", m, 0)
-    out = output_dir or work_dir(spark, "kcenter-run")
-    parsed = stable(_parsed(spark, tables_dir).where(F.col("dims") == 2))
+
+
+def _report_centers(parsed: DataFrame, k: int, shards: int, m: int, out: str) -> DataFrame:
+    """Write the tables of the k-center jobs to ``out`` and return the written report."""
+    spark = parsed.sparkSession
     pf.rejects(parsed).write.parquet(os.path.join(out, "rejected_lines"))
 
     points = _line_points(parsed)
@@ -217,7 +297,7 @@ def kcenter_outlier_run(
         F.array("x", "y").alias("coords"),
     )
     _, final = kc.two_round(keyed, k, shards)
-    centers = kc.centers_frame(spark, final, keyed).select(
+    centers = final.select(
         "set_id",
         "center_rank",
         F.col("key.file_name").alias("file_name"),

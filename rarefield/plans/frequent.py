@@ -184,6 +184,47 @@ WHERE c.freq >= t.total::DOUBLE * CAST('0.05' AS DOUBLE)"""
 # Sampling
 
 
+def frequent_item_changes(
+    spark: SparkSession, tables_dir: str, n: int = 1000, phi: float = 0.05
+) -> DataFrame:
+    """Items that become or stop being frequent from one window of n items to the next."""
+    items = fq.typed_items(table(spark, tables_dir, "item_events"))
+    return fq.frequent_item_changes(items, n, phi)
+
+
+FREQUENT_ITEM_CHANGES_SQL = """
+WITH typed AS (
+    SELECT DISTINCT stream_id, seq, trim(payload, ' ' || chr(9) || chr(10) || chr(13)) AS p
+    FROM item_events
+),
+items AS (
+    SELECT stream_id, seq, TRY_CAST(p AS BIGINT) AS item FROM typed
+    WHERE regexp_full_match(p, '[+-]?[0-9]+') AND TRY_CAST(p AS BIGINT) IS NOT NULL
+),
+numbered AS (
+    SELECT stream_id, item, count(*) OVER (PARTITION BY stream_id) // 1000 AS complete,
+           (row_number() OVER (PARTITION BY stream_id ORDER BY seq) - 1) // 1000 + 1 AS window_no
+    FROM items
+),
+counts AS (
+    SELECT stream_id, window_no, item, count(*) AS freq FROM numbered
+    WHERE window_no <= complete GROUP BY ALL
+),
+both_sides AS (
+    SELECT coalesce(a.stream_id, b.stream_id) AS stream_id,
+           coalesce(a.window_no, b.window_no + 1) AS window_no, coalesce(a.item, b.item) AS item,
+           coalesce(a.freq, 0) AS freq, coalesce(b.freq, 0) AS previous_freq
+    FROM counts a FULL JOIN counts b
+      ON a.stream_id = b.stream_id AND a.item = b.item AND a.window_no = b.window_no + 1
+)
+SELECT stream_id, window_no, item,
+       CASE WHEN freq >= 1000 * CAST('0.05' AS DOUBLE) THEN 'entered' ELSE 'left' END AS change,
+       freq, previous_freq
+FROM both_sides
+WHERE (freq >= 1000 * CAST('0.05' AS DOUBLE)) <> (previous_freq >= 1000 * CAST('0.05' AS DOUBLE))
+  AND window_no <= (SELECT max(c.window_no) FROM counts c WHERE c.stream_id = both_sides.stream_id)"""
+
+
 def reservoir_sample(
     spark: SparkSession, tables_dir: str, n: int = 10000, phi: float = 0.05, seed: int = 42
 ) -> DataFrame:

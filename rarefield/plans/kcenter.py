@@ -7,12 +7,15 @@ outlier counts with the threshold set to a set's covering radius.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rarefield.operators import exact, grid
 from rarefield.operators import kcenter as kc
+from rarefield.session import work_dir
 from rarefield.sources.tables import load_usable_points, load_usable_vectors
 
 
@@ -80,16 +83,9 @@ def kcenter_coreset(spark: SparkSession, tables_dir: str, k: int = 10, shards: i
     )
 
 
-def _two_round_centers(spark: SparkSession, pts: DataFrame, k: int, shards: int) -> DataFrame:
-    _, round2 = kc.two_round(pts, k, shards)
-    return kc.centers_frame(
-        spark, round2, pts.select("set_id", "key", "coords")
-    ).drop("added_distance")
-
-
 def kcenter_centers(spark: SparkSession, tables_dir: str, k: int = 10, shards: int = 16) -> DataFrame:
     """Final k centers per set from the two-round composable traversal."""
-    centers = _two_round_centers(spark, _points(spark, tables_dir), k, shards)
+    _, centers = kc.two_round(_points(spark, tables_dir), k, shards)
     return centers.select(
         "set_id",
         "center_rank",
@@ -101,9 +97,8 @@ def kcenter_centers(spark: SparkSession, tables_dir: str, k: int = 10, shards: i
 
 def nearest_center(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Distance from each usable point to its nearest farthest-first center."""
-    pts = _points(spark, tables_dir)
-    _, centers = _traversal_centers(spark, pts, k)
-    return kc.nearest_center(pts, centers).select(
+    trav, _ = _traversal_centers(spark, _points(spark, tables_dir), k)
+    return trav.assigned.select(
         F.col("key").alias("point_id"), "set_id", "center_rank", "distance"
     )
 
@@ -112,7 +107,7 @@ def covering_radius(spark: SparkSession, tables_dir: str, k: int = 10, shards: i
     """Round three: largest distance from any usable point to its nearest
     two-round center."""
     pts = _points(spark, tables_dir)
-    centers = _two_round_centers(spark, pts, k, shards)
+    _, centers = kc.two_round(pts, k, shards)
     return kc.covering_radius(pts, centers).select("set_id", "centers", "radius")
 
 
@@ -122,7 +117,7 @@ def kcenter_outlier_counts(
     """Grid outlier counts per set with d equal to its two-round covering radius."""
     grid.check_count("m", m, 0)
     pts = _points(spark, tables_dir)
-    centers = _two_round_centers(spark, pts, k, shards)
+    _, centers = kc.two_round(pts, k, shards)
     # One row per set: computed once and kept as a local table.
     radii = spark.createDataFrame(
         kc.covering_radius(pts, centers).select("set_id", "radius").collect(),
@@ -153,11 +148,9 @@ def kcenter_exact_outlier_count(
 
 def center_cluster_sizes(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Members and reach of each farthest-first center's cluster."""
-    pts = _points(spark, tables_dir)
-    _, centers = _traversal_centers(spark, pts, k)
+    trav, _ = _traversal_centers(spark, _points(spark, tables_dir), k)
     return (
-        kc.nearest_center(pts, centers)
-        .groupBy("set_id", "center_rank")
+        trav.assigned.groupBy("set_id", "center_rank")
         .agg(
             F.count(F.lit(1)).alias("members"),
             F.max("distance").alias("max_distance"),
@@ -166,6 +159,44 @@ def center_cluster_sizes(spark: SparkSession, tables_dir: str, k: int = 10) -> D
     )
 
 
+def kcenter_without_outliers(
+    spark: SparkSession,
+    tables_dir: str,
+    d: float = 10.0,
+    m: int = 10,
+    k: int = 10,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """k centers per set after its exact outliers are dropped.
+
+    A few strays would otherwise become centers and inflate the radius.  Writes
+    ``outliers`` (set_id, point_id, x, y, ball_size) to ``output_dir``.  Returns
+    one row per center with its members (itself included) and the largest distance
+    of one.  A set of outliers alone has no centers.
+    """
+    grid.check_count("k", k, 1)
+    out = output_dir or work_dir(spark, "kcenter-without-outliers")
+    points = load_usable_points(spark, tables_dir)
+    exact.exact_outliers(points, d, m).write.parquet(os.path.join(out, "outliers"))
+    dropped = spark.read.parquet(os.path.join(out, "outliers"))
+    kept = points.join(dropped.select("point_id"), "point_id", "left_anti").select(
+        "set_id", F.col("point_id").alias("key"), F.array("x", "y").alias("coords")
+    )
+    trav, centers = _traversal_centers(spark, kept, k)
+    clusters = trav.assigned.groupBy("set_id", "center_rank").agg(
+        F.count(F.lit(1)).alias("members"), F.max("distance").alias("max_distance")
+    )
+    return centers.join(clusters, ["set_id", "center_rank"]).select(
+        "set_id",
+        "center_rank",
+        F.col("key").alias("point_id"),
+        F.col("coords")[0].alias("x"),
+        F.col("coords")[1].alias("y"),
+        "members",
+        "max_distance",
+    )
+
+
 # ---------------------------------------------------------------------------
 # Vectors
 
@@ -180,7 +211,7 @@ def vector_farthest_first(spark: SparkSession, tables_dir: str, k: int = 10) ->
 def vector_kcenter_centers(
     spark: SparkSession, tables_dir: str, k: int = 10, shards: int = 16
 ) -> DataFrame:
-    centers = _two_round_centers(spark, _vectors(spark, tables_dir), k, shards)
+    _, centers = kc.two_round(_vectors(spark, tables_dir), k, shards)
     return centers.select("set_id", "center_rank", F.col("key").alias("vec_id"))
 
 
@@ -194,8 +225,7 @@ def vector_covering_radius(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 
 def vector_nearest_center(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    vecs = _vectors(spark, tables_dir)
-    _, centers = _traversal_centers(spark, vecs, k)
-    return kc.nearest_center(vecs, centers).select(
+    trav, _ = _traversal_centers(spark, _vectors(spark, tables_dir), k)
+    return trav.assigned.select(
         F.col("key").alias("vec_id"), "set_id", "center_rank", "distance"
     )

@@ -10,11 +10,13 @@ every pair of points instead of using the grid.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rarefield.operators import exact, grid
-from rarefield.session import stable
+from rarefield.operators import alerts, exact, grid, nearest
+from rarefield.session import broadcast_if_small, stable, work_dir
 from rarefield.sources.tables import (
     load_usable_points,
     load_usable_vectors,
@@ -22,6 +24,7 @@ from rarefield.sources.tables import (
     vector_problem,
     vectors_with_dims,
 )
+from rarefield.streaming import ledger
 
 # ---------------------------------------------------------------------------
 # Exact outliers of planar points
@@ -553,6 +556,78 @@ def invalid_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def daily_outlier_alerts(
+    spark: SparkSession,
+    tables_dir: str,
+    d: float = 10.0,
+    m: int = 10,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Outliers of each day's load among the points loaded until then.
+
+    The store keeps the alerts and the days they cover.  A run compares only the
+    loads of new days with their surroundings, so running again adds nothing, and
+    later loads update ``still_outlier``.  Returns (point_id, set_id, load_date,
+    ball_at_load, still_outlier).
+    """
+    grid.check_distance(d)
+    grid.check_count("m", m, 0)
+    store = store_dir or work_dir(spark, "outlier-alerts")
+    ledger.keep_settings(spark, store, d=float(d), m=int(m))
+    folder = os.path.join(store, "alerts")
+    points = load_usable_points(spark, tables_dir, F.to_date("loaded_at").alias("load_date"))
+    version = max(ledger.committed(spark, folder), default=-1) + 1
+    stored = ledger.read_latest(spark, folder, alerts.ALERTS_SCHEMA)
+    # A row without a point marks a day that the alerts cover.
+    days = stored.where("point_id IS NULL").select("load_date")
+    new_days = points.select("load_date").distinct().join(days, "load_date", "left_anti")
+    new_days = stable(new_days)
+    if not new_days.isEmpty():
+        fresh = points.join(broadcast_if_small(new_days), "load_date", "left_semi")
+        updated = alerts.update_alerts(stored.where("point_id IS NOT NULL"), fresh, points, d, m)
+        covered = days.unionByName(new_days)
+        updated = updated.unionByName(covered, allowMissingColumns=True)
+        ledger.write_version(updated, folder, version)
+        stored = ledger.read_latest(spark, folder, alerts.ALERTS_SCHEMA)
+    return stored.where("point_id IS NOT NULL").select(
+        "point_id",
+        "set_id",
+        "load_date",
+        "ball_at_load",
+        (F.col("ball_now") <= int(m)).alias("still_outlier"),
+    )
+
+
+DAILY_OUTLIER_ALERTS_SQL = """
+WITH p AS (
+    SELECT point_id, set_id, x, y, CAST(loaded_at AS DATE) AS load_date FROM points
+    WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+)
+SELECT a.point_id, a.set_id, a.load_date,
+       count(*) FILTER (b.load_date <= a.load_date) AS ball_at_load, count(*) <= 10 AS still_outlier
+FROM p a JOIN p b
+  ON a.set_id = b.set_id
+ AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= 10.0::DOUBLE
+GROUP BY a.point_id, a.set_id, a.load_date
+HAVING ball_at_load <= 10"""
+
+
+def critical_distances(spark: SparkSession, tables_dir: str, m: int = 10) -> DataFrame:
+    """For every usable point, the distance up to which it is an outlier."""
+    return nearest.critical_distances(load_usable_points(spark, tables_dir), m)
+
+
+CRITICAL_DISTANCES_SQL = """
+WITH p AS (
+    SELECT point_id, set_id, x, y FROM points
+    WHERE x IS NOT NULL AND y IS NOT NULL AND isfinite(x) AND isfinite(y)
+)
+SELECT a.point_id, a.set_id,
+       list_sort(list(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))))[11] AS critical_distance
+FROM p a JOIN p b ON a.set_id = b.set_id
+GROUP BY a.point_id, a.set_id"""
+
+
 def point_set_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per set: rows, usable points, bounding box and distinct locations."""
     raw = table(spark, tables_dir, "points").select("set_id", "x", "y")

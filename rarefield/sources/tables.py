@@ -26,19 +26,19 @@ def point_validity(x: Column, y: Column) -> Column:
     return is_finite(x) & is_finite(y)
 
 
-def usable_points(points: DataFrame) -> DataFrame:
-    """Usable planar points as (point_id, set_id, x, y), coordinates as stored.
+def usable_points(points: DataFrame, *more: Column) -> DataFrame:
+    """Usable planar points as (point_id, set_id, x, y, more...), coordinates as stored.
 
     Spark compares -0.0 and 0.0 as equal in grouping and join keys, so equal
     locations meet whatever the sign of a zero.
     """
     return points.where(point_validity(F.col("x"), F.col("y"))).select(
-        "point_id", "set_id", "x", "y"
+        "point_id", "set_id", "x", "y", *more
     )
 
 
-def load_usable_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usable_points(table(spark, tables_dir, "points"))
+def load_usable_points(spark: SparkSession, tables_dir: str, *more: Column) -> DataFrame:
+    return usable_points(table(spark, tables_dir, "points"), *more)
 
 
 def vector_problem(coords: Column, dims: Column) -> Column:

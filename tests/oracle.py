@@ -1,5 +1,7 @@
 """Compare a Spark result with a DuckDB query over the same tables."""
 
+import datetime
+
 import duckdb
 import numpy as np
 import pandas as pd
@@ -36,6 +38,8 @@ def _canon(df: pd.DataFrame) -> pd.DataFrame:
 
 
 def _plain(v):
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     if v is None or v is pd.NaT or (isinstance(v, float) and np.isnan(v)):
         return None
     return v

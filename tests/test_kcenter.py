@@ -173,3 +173,32 @@ def test_outlier_counts_at_the_covering_radius(spark, tiny):
         assert row.radius == pytest.approx(radius, abs=1e-12)
         if radius > 0:
             assert row.outliers == ((distances(coords, coords) <= row.radius).sum(1) <= 5).sum()
+
+
+def test_centers_without_outliers(spark, tiny, tmp_path):
+    found = plans.kcenter_without_outliers(spark, tiny, d=30.0, m=3, k=4, output_dir=str(tmp_path)).toPandas()
+    dropped = spark.read.parquet(f"{tmp_path}/outliers").toPandas()
+    for set_id, g in usable_points(tiny).groupby("set_id"):
+        coords = g[["x", "y"]].values
+        few = (distances(coords, coords) <= 30.0).sum(1) <= 3
+        assert set(dropped[dropped.set_id == set_id].point_id) == set(g.point_id[few])
+        mine = found[found.set_id == set_id].sort_values("center_rank")
+        if few.all():
+            assert mine.empty
+            continue
+        ids, _, _, _ = brute_traversal(g.point_id.values[~few], coords[~few], 4)
+        assert list(mine.point_id) == ids
+        away = distances(coords[~few], mine[["x", "y"]].values)
+        assert list(mine.members) == list(np.bincount(away.argmin(1), minlength=len(ids)))
+        reach = [away.min(1)[away.argmin(1) == c].max() for c in range(len(ids))]
+        assert np.allclose(mine.max_distance, reach)
+
+
+def test_more_centers_than_a_pass_measures(spark, tiny):
+    got = plans.farthest_first_centers(spark, tiny, k=20).toPandas()
+    near = plans.center_cluster_sizes(spark, tiny, k=20).toPandas()
+    for set_id, g in usable_points(tiny).groupby("set_id"):
+        ids, _, _, dist = brute_traversal(g.point_id.values, g[["x", "y"]].values, 20)
+        assert got[got.set_id == set_id].sort_values("center_rank").point_id.tolist() == ids
+        mine = near[near.set_id == set_id]
+        assert mine.members.sum() == len(g) and mine.max_distance.max() == pytest.approx(dist.max())

@@ -137,3 +137,37 @@ def test_readers_write_points_and_quarantine(spark, tmp_path):
     assert spark.read.parquet(folder + "/v/rejected_lines").count() == 2
     report = files.outlier_detection_run(spark, folder).collect()
     assert {r["set_id"]: r["total_points"] for r in report} == {1: 3, 3: 0}
+
+
+def test_folder_jobs_take_a_path(spark, tmp_path):
+    """Two made-up files with one cluster, two strays and three bad lines."""
+    folder = tmp_path / "in"
+    folder.mkdir()
+    (folder / "a.csv").write_text("x,y\n0,0\n 1 , 0\r\n\n0,1\n100,100\n")
+    (folder / "b.csv").write_text("1,1\n1;1\n-300,0\n1,1,1\n")
+    out = str(tmp_path / "outliers")
+    row = files.point_folder_outlier_run(spark, str(folder), d=2.0, m=1, k=1, output_dir=out).first()
+    assert tuple(row) == (6, 3, 2, 2, 0)
+    rejects = spark.read.parquet(f"{out}/rejected_lines").collect()
+    assert sorted((r["file_name"][-5:], r["line"], r["reason"]) for r in rejects) == [
+        ("a.csv", "x,y", "bad_number"),
+        ("b.csv", "1,1,1", "field_count"),
+        ("b.csv", "1;1", "field_count"),
+    ]
+    assert [r["ball_size"] for r in spark.read.parquet(f"{out}/top_outliers").collect()] == [1]
+    assert spark.read.parquet(f"{out}/smallest_cells").count() == 1
+
+    row = files.point_folder_kcenter_run(spark, str(folder), k=3, shards=2, m=1).first()
+    centers = {tuple(c) for c in row["centers"]}
+    assert row["total_points"] == 6 and len(centers) == 3 and {(100, 100), (-300, 0)} <= centers
+    assert row["radius"] <= 2**0.5
+    row = files.point_folder_kcenter_run(spark, str(folder / "a.csv"), k=9, shards=2).first()
+    assert len(row["centers"]) == 4 and row["radius"] == 0 and row["sure_outliers"] is None
+    with pytest.raises(ValueError):
+        files.point_folder_outlier_run(spark, str(folder), d=0)
+
+
+def test_folder_jobs_without_valid_lines(spark, tmp_path):
+    (tmp_path / "bad.txt").write_text("no point\n")
+    assert tuple(files.point_folder_outlier_run(spark, str(tmp_path)).first()) == (0, 1, 0, 0, 0)
+    assert tuple(files.point_folder_kcenter_run(spark, str(tmp_path)).first()) == (0, [], None, None, None)

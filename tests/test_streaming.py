@@ -71,6 +71,22 @@ def test_stream_restart_resumes(spark, tiny, landing, tmp_path):
     assert items.count() == frequent.read_items(spark, tiny).count()
 
 
+def test_payloads_before_the_cutoff_are_quarantined(spark, tmp_path):
+    """A late item moves the cutoff of stream 1 down, past a stored reject."""
+    batches = [
+        [(1, 5, None, "4"), (1, 6, None, "x"), (1, 9, None, "4"), (1, 12, None, "y"), (2, 1, None, None)],
+        [(1, 6, None, "x"), (1, 8, None, "z"), (2, 70, None, "1.5")],
+        [(1, 7, None, "4")],
+    ]
+    sink = si.ItemStreamSink(spark, str(tmp_path / "state"), 2)
+    for batch_id, rows in enumerate(batches):
+        sink(spark.createDataFrame(rows, si.ITEM_EVENTS_SCHEMA), batch_id)
+        if batch_id == 1:
+            assert {r["seq"] for r in sink.rejects().where("stream_id = 1").collect()} == {6, 8}
+    found = sorted((r["stream_id"], r["seq"], r["payload"]) for r in sink.rejects().collect())
+    assert found == [(1, 6, "x"), (2, 1, None), (2, 70, "1.5")]
+
+
 def test_replayed_batch_is_skipped(spark, tmp_path):
     batch = spark.createDataFrame(
         [(1, 5, None, " 4"), (1, 2, None, "4"), (1, 9, None, "x")], si.ITEM_EVENTS_SCHEMA
