@@ -19,6 +19,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,16 +29,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from rarefield.llm.text import mix
 from rarefield.session import broadcast_if_small, work_dir
 from rarefield.sources.tables import table
 
 BUCKET_KEYS = 4096
-#: About as many words' ids are remembered by a task, and texts are encoded in lots of this size.
-KNOWN_WORDS = 400_000
-TEXT_BYTES = 1 << 21
+#: About as many words' ids are remembered by a worker, and texts are encoded in lots of this size.
+KNOWN_WORDS = 300_000
+TEXT_BYTES = 1 << 20
 #: Words that the tokenizer's normaliser and split pattern leave as they are.
 _PLAIN = re.compile("[a-zß-öø-ÿ]+")
 #: Ids of one stretch of a file are read by one task, in order.
@@ -48,9 +49,10 @@ _LEVELS = 64
 class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
-    The tokenizer must drop white space and never join what stands on both sides
-    of it.  Words of small Latin letters need no normalising or splitting, so they
-    go to the merges directly.
+    The tokenizer must drop white space, never join what stands on both sides of
+    it, and mark the last token of a word by a suffix.  Words of small Latin letters
+    need no normalising or splitting, so they go to the merges directly, all in one
+    text; the suffix tells their ids apart.
     """
 
     def __init__(self, rules: bytes, end_id: int, kind: str) -> None:
@@ -58,19 +60,31 @@ class WordEncoder:
         self.full.encode_special_tokens = True  # their names in a text are ordinary text
         self.plain = Tokenizer.from_str(rules.decode())
         self.plain.normalizer = None
-        self.plain.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        self.plain.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        suffix = self.plain.model.end_of_word_suffix
+        self.last = np.zeros(self.plain.get_vocab_size(), bool)
+        self.last[[i for token, i in self.plain.get_vocab().items() if token.endswith(suffix)]] = True
         self.kind, self.end = kind, np.array([end_id], kind).tobytes()
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
         """Add the ids of new words; a stop or comma after a letter is a word of its own."""
-        new = words - self.known.keys()
+        new = {word for word in words if word not in self.known}
         ended = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
         new = (new - ended) | {word[:-1] for word in ended} | {".", ","}
         plain = [word for word in new if _PLAIN.fullmatch(word)]
-        for tokenizer, part in ((self.plain, plain), (self.full, list(new.difference(plain)))):
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.known[word] = np.array(found.ids, self.kind).tobytes()
+        (found,) = self.plain.encode_batch_fast([" ".join(plain)], add_special_tokens=False)
+        ids = np.array(found.ids, self.kind)
+        ends = ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist()
+        packed = ids.tobytes()
+        self.known.update(
+            (word, packed[start:end]) for word, start, end in zip(plain, [0, *ends], ends)
+        )
+        other = list(new.difference(plain))
+        for word, found in zip(other, self.full.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = np.array(found.ids, self.kind).tobytes()
         for word in ended:
             self.known[word] = self.known[word[:-1]] + self.known[word[-1]]
 
@@ -83,6 +97,12 @@ class WordEncoder:
         return [b"".join(map(self.known.__getitem__, words)) + self.end for words in split]
 
 
+@lru_cache(maxsize=1)
+def _encoder(rules: bytes, end_id: int, kind: str) -> WordEncoder:
+    """A Python worker keeps its encoder, with the words it knows, for its next task."""
+    return WordEncoder(rules, end_id, kind)
+
+
 def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, kind: str = "<u4"):
     """Column function from text to packed ids of numpy type ``kind``, the end id last.
 
@@ -95,7 +115,7 @@ def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, kind: st
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        encoder = WordEncoder(shared.value, end_id, kind)
+        encoder = _encoder(shared.value, end_id, kind)
         for texts in batches:
             packed, waiting, size = [], [], 0
             for text in texts.cast(pa.large_binary()):
