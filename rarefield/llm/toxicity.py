@@ -1,7 +1,8 @@
 """Toxicity scores: sparse logistic regression over hashed word n-grams.
 
 Features are the distinct words, neighbouring pairs and pairs with one word
-between them, hashed into a fixed number of slots.  FTRL-proximal learning
+between them, hashed into a fixed number of slots.  Only the beginning of a word
+counts, so that a word is known whatever its ending.  FTRL-proximal learning
 gives every slot its own learning rate, and its L1 term keeps the weights of
 uninformative slots at exactly zero.  What is left is small enough to
 broadcast, and scoring looks only at features with a weight.
@@ -30,13 +31,16 @@ from rarefield.llm.text import (
 from rarefield.sources.tables import table
 
 SLOT_BITS = 20
+#: Bytes of a word that tell it from others.
+WORD_START = 5
 
 
 def _features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(text, slot) of every word, pair and skip-pair of a block."""
     data = LOWER[data]
     starts, ends, bounds = word_spans(data, offsets, NOT_LETTER)
-    words, text = span_hashes(data, starts, ends), owners(bounds)
+    words = span_hashes(data, starts, np.minimum(ends, starts + WORD_START))
+    text = owners(bounds)
     pairs = text[:-1] == text[1:]
     skips = text[:-2] == text[2:]
     gap = np.full(1, 0x5BD1E995, np.uint64)
@@ -110,7 +114,7 @@ def train_toxicity(
     rows: int = 16_000,
     alpha: float = 2.0,
     beta: float = 1.0,
-    l1: float = 5.0,
+    l1: float = 6.0,
     l2: float = 0.1,
     epochs: int = 4,
 ) -> bytes | None:
