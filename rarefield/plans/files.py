@@ -262,16 +262,17 @@ def point_folder_kcenter_run(
     _check_center_settings(k, shards, m)
     out = output_dir or work_dir(spark, "point-folder-centers")
     report = _report_centers(stable(pf.read_point_csv(spark, path)), k, shards, m, out)
-    chosen = spark.read.parquet(os.path.join(out, "centers")).agg(
+    chosen = spark.read.parquet(os.path.join(out, "centers")).groupBy("set_id").agg(
         F.array_sort(F.collect_list(F.struct("center_rank", F.struct("x", "y").alias("at")))).alias("c")
     )  # at most k rows
-    # Both sides have one row, of set 0; the report has none without valid lines.
+    none = F.array().cast("array<struct<x:double,y:double>>")
+    only = spark.createDataFrame([(0,)], "set_id bigint")
     return (
-        chosen.withColumn("set_id", F.lit(0).cast("bigint"))
-        .join(report.drop("centers"), "set_id", "left")
+        only.join(report.drop("centers"), "set_id", "left")
+        .join(chosen, "set_id", "left")
         .select(
             F.coalesce("total_points", F.lit(0)).cast("bigint").alias("total_points"),
-            F.col("c.at").alias("centers"),
+            F.coalesce("c.at", none).alias("centers"),
             "radius",
             "sure_outliers",
             "uncertain_points",
