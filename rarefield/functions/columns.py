@@ -60,14 +60,15 @@ def parse_decimal(field: Column) -> Column:
     return F.when(stripped.rlike(DECIMAL_PATTERN) & is_finite(value), value)
 
 
-def uniform(seed: int, tag: str, *cols: Column) -> Column:
+def uniform(seed: int | Column, tag: str, *cols: Column) -> Column:
     """Repeatable uniform double in [0, 1) from a seed, a tag and key columns.
 
     The first 13 hex digits (52 bits) of the MD5 of "seed:tag:key:..." are
     divided by 2**52.  Equal inputs give equal values on any partitioning,
     and any engine with MD5 can reproduce them.
     """
-    text = F.concat_ws(":", F.lit(str(int(seed))), F.lit(tag), *[c.cast("string") for c in cols])
+    first = seed.cast("string") if isinstance(seed, Column) else F.lit(str(int(seed)))
+    text = F.concat_ws(":", first, F.lit(tag), *[c.cast("string") for c in cols])
     digits = F.conv(F.substring(F.md5(text), 1, 13), 16, 10).cast("bigint")
     return digits.cast("double") / F.lit(float(2 ** 52))
 

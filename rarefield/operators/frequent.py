@@ -162,17 +162,19 @@ def _head_bounds(records: DataFrame, rows: int) -> DataFrame:
     return bounds.select("stream_id", "bound", "last")
 
 
-def stream_heads(records: DataFrame, n: int) -> DataFrame:
+def stream_heads(records: DataFrame, n: int, by: str = "seq") -> DataFrame:
     """The distinct items at the start of each stream: the first n and some more.
 
-    ``records`` may hold copies.  Where copies leave a stream with fewer than n
+    ``by`` names the bigint column whose order counts.  ``records`` may hold
+    copies.  Where copies leave a stream with fewer than n
     items although more follow, the heads are taken again with a higher bound.
     """
     check_n(n)
     rows = 2 * int(n)
+    places = records.select("stream_id", F.col(by).alias("seq"))
     while True:
-        bounds = stable(_head_bounds(records, rows))
-        head = records.join(broadcast_if_small(bounds), "stream_id").where("seq <= bound")
+        bounds = stable(_head_bounds(places, rows))
+        head = records.join(broadcast_if_small(bounds), "stream_id").where(F.col(by) <= F.col("bound"))
         head = stable(head.dropDuplicates(["stream_id", "seq"]))
         short = head.where("bound < last").groupBy("stream_id").count().where(F.col("count") < n)
         if short.isEmpty():
@@ -290,16 +292,18 @@ def prefix_positions(prefix: DataFrame) -> DataFrame:
     )
 
 
-def stream_positions(items: DataFrame) -> DataFrame:
+def stream_positions(items: DataFrame, *order: str) -> DataFrame:
     """Add the 1-based position of every item in its whole stream.
 
-    The items are cut into sorted ranges of about equal size, wherever their seqs
+    Items stand in the order of the columns ``order``, by default ``seq``.
+    They are cut into sorted ranges of about equal size, wherever their seqs
     lie, and numbered from the counts of the earlier ranges.  A long stream
     spreads over many tasks.
     """
+    keys = ["stream_id", *(order or ["seq"])]
     placed = stable(
-        items.repartitionByRange("stream_id", "seq")
-        .sortWithinPartitions("stream_id", "seq")
+        items.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .withColumn("_place", F.monotonically_increasing_id())
         .withColumn("_part", F.spark_partition_id())
     )
@@ -454,10 +458,16 @@ def reservoir_items(sample: DataFrame) -> DataFrame:
 
 
 def sticky_counts(
-    prefix: DataFrame, n: int, phi: float, epsilon: float, delta: float, seed: int
+    prefix: DataFrame,
+    n: int,
+    phi: float,
+    epsilon: float,
+    delta: float,
+    seed: int,
+    order: str = "seq",
 ) -> DataFrame:
-    """(stream_id, item, est_freq): items admitted over the prefix in seq order,
-    counted from the admitting occurrence on.
+    """(stream_id, item, est_freq): items admitted over the prefix in the order of
+    the column ``order``, counted from the admitting occurrence on.
 
     Each occurrence flips its own repeatable coin, so an item is admitted at
     its first occurrence whose coin succeeds.
@@ -469,11 +479,11 @@ def sticky_counts(
     admitted = (
         prefix.where(coin if rate < 1.0 else F.lit(True))
         .groupBy("stream_id", "item")
-        .agg(F.min("seq").alias("since"))
+        .agg(F.min(order).alias("since"))
     )
     return (
         prefix.join(admitted, ["stream_id", "item"])
-        .where(F.col("seq") >= F.col("since"))
+        .where(F.col(order) >= F.col("since"))
         .groupBy("stream_id", "item")
         .agg(F.count(F.lit(1)).alias("est_freq"))
     )
@@ -487,10 +497,10 @@ def sticky_frequent_items(table: DataFrame, n: int, phi: float, epsilon: float)
 # Comparison with the truth
 
 
-def reported_items(reservoir: DataFrame, sticky_reported: DataFrame) -> DataFrame:
-    """(stream_id, method, item) for both sampling methods."""
-    return reservoir.select("stream_id", F.lit(RESERVOIR).alias("method"), "item").unionByName(
-        sticky_reported.select("stream_id", F.lit(STICKY).alias("method"), "item")
+def reported_items(reservoir: DataFrame, sticky_reported: DataFrame, *more: str) -> DataFrame:
+    """(stream_id, method, item, more...) for both sampling methods."""
+    return reservoir.select("stream_id", F.lit(RESERVOIR).alias("method"), "item", *more).unionByName(
+        sticky_reported.select("stream_id", F.lit(STICKY).alias("method"), "item", *more)
     )
 
 

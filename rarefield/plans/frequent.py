@@ -11,15 +11,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rarefield.operators import frequent as fq
+from rarefield.operators.accuracy import sampling_accuracy as measure_accuracy
+from rarefield.operators.arrival import late_impact, late_records
 from rarefield.session import stable, work_dir
 from rarefield.sources.tables import table
 
-_BUCKET_ROWS = 1 << 14
-
 
 class Prefix:
     """Typed items at the start of each stream, the per-stream cutoffs and the prefix."""
@@ -414,61 +414,6 @@ def redelivered_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _seq_buckets(records: DataFrame) -> DataFrame:
-    """Add a bucket number ``b`` per stream so that buckets follow seq order
-    and hold about 16k positions each."""
-    stats = records.groupBy("stream_id").agg(
-        F.min("seq").alias("_lo"), F.max("seq").alias("_hi"), F.count(F.lit(1)).alias("_c")
-    )
-    span = F.col("_hi").cast("decimal(21,0)") - F.col("_lo").cast("decimal(21,0)") + F.lit(1)
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_c") / F.lit(_BUCKET_ROWS)))
-    width = (F.floor(span / parts) + F.lit(1)).cast("decimal(21,0)")
-    return (
-        records.join(stats.withColumn("_w", width), "stream_id")
-        .withColumn(
-            "b",
-            F.floor((F.col("seq").cast("decimal(21,0)") - F.col("_lo")) / F.col("_w")).cast("bigint"),
-        )
-        .drop("_lo", "_hi", "_c", "_w")
-    )
-
-
-def late_records(records: DataFrame) -> DataFrame:
-    """(stream_id, seq, received_at, overtaken_at, delay_us) for positions that
-    arrived after some higher position of their stream.
-
-    overtaken_at is a suffix minimum over seq.  It is built from a minimum
-    per seq bucket, a suffix minimum over the (few) buckets, and a suffix
-    minimum inside each bucket, so no stream is ever ordered in one task.
-    """
-    bucketed = _seq_buckets(records.select("stream_id", "seq", "received_at"))
-    per_bucket = bucketed.groupBy("stream_id", "b").agg(F.min("received_at").alias("bmin"))
-    later_buckets = per_bucket.withColumn(
-        "after",
-        F.min("bmin").over(
-            Window.partitionBy("stream_id").orderBy(F.col("b").desc()).rowsBetween(
-                Window.unboundedPreceding, -1
-            )
-        ),
-    ).select("stream_id", "b", "after")
-    inside = Window.partitionBy("stream_id", "b").orderBy(F.col("seq").desc()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    overtaken = F.least(F.min("received_at").over(inside), F.col("after"))
-    return (
-        bucketed.join(later_buckets, ["stream_id", "b"])
-        .withColumn("overtaken_at", overtaken)
-        .where(F.col("overtaken_at") < F.col("received_at"))
-        .select(
-            "stream_id",
-            "seq",
-            "received_at",
-            "overtaken_at",
-            (F.unix_micros("received_at") - F.unix_micros("overtaken_at")).alias("delay_us"),
-        )
-    )
-
-
 def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (
         table(spark, tables_dir, "item_events")
@@ -514,6 +459,114 @@ def item_stream_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sampling_accuracy(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 10000,
+    phi: float = 0.05,
+    epsilon: float = 0.02,
+    delta: float = 0.1,
+    runs: int = 50,
+) -> DataFrame:
+    """How reliably both sampling methods find the frequent items, over many seeds."""
+    job = Prefix(spark, tables_dir, n)
+    return measure_accuracy(job.prefix, job.cutoffs, n, phi, epsilon, delta, runs)
+
+
+def stream_late_impact(
+    spark: SparkSession,
+    tables_dir: str,
+    n: int = 10000,
+    phi: float = 0.05,
+    epsilon: float = 0.02,
+    delta: float = 0.1,
+    seed: int = 42,
+) -> DataFrame:
+    """What late records change in each stream's first n items and in their samples."""
+    records = fq.item_records(table(spark, tables_dir, "item_events"))
+    return late_impact(records, n, phi, epsilon, delta, seed)
+
+
+SAMPLING_ACCURACY_SQL = (
+    PREFIX_ITEMS_SQL
+    + """,
+tries AS (
+    SELECT stream_id, seq, item, run,
+           ('0x' || substr(md5(run || ':reservoir:' || stream_id || ':' || seq), 1, 13))::BIGINT AS priority,
+           ('0x' || substr(md5(run || ':sticky:' || stream_id || ':' || seq), 1, 13))::BIGINT::DOUBLE
+               / 4503599627370496.0
+           < least(1.0, ln(1.0 / (CAST('0.1' AS DOUBLE) * CAST('0.05' AS DOUBLE)))
+                        / CAST('0.02' AS DOUBLE) / 10000) AS admit
+    FROM prefix, (SELECT unnest(range(1, 51)) AS run)
+),
+found AS (
+    SELECT DISTINCT stream_id, run, 'reservoir' AS method, item FROM (
+        SELECT *, row_number() OVER (PARTITION BY stream_id, run ORDER BY priority, seq) AS r FROM tries)
+    WHERE r <= 20
+    UNION ALL
+    SELECT stream_id, run, 'sticky', item FROM (
+        SELECT *, bool_or(admit) OVER (PARTITION BY stream_id, run, item ORDER BY seq) AS counted FROM tries)
+    WHERE counted GROUP BY ALL
+    HAVING count(*) >= (CAST('0.05' AS DOUBLE) - CAST('0.02' AS DOUBLE)) * 10000
+),
+per_run AS (
+    SELECT s.stream_id, m.method, r.run,
+           (SELECT count(*) FROM truth t WHERE t.stream_id = s.stream_id) AS expected,
+           count(t.item) AS hits, count(f.item) AS reported
+    FROM (SELECT DISTINCT stream_id FROM prefix) s
+    CROSS JOIN (VALUES ('reservoir'), ('sticky')) m(method)
+    CROSS JOIN (SELECT unnest(range(1, 51)) AS run) r
+    LEFT JOIN found f ON f.stream_id = s.stream_id AND f.method = m.method AND f.run = r.run
+    LEFT JOIN truth t ON t.stream_id = f.stream_id AND t.item = f.item
+    GROUP BY ALL
+)
+SELECT stream_id, method, 50::BIGINT AS runs, any_value(expected)::BIGINT AS truly_frequent,
+       sum(expected - hits)::DOUBLE / 50 AS mean_missed, sum(reported - hits)::DOUBLE / 50 AS mean_false,
+       count(*) FILTER (hits < expected)::BIGINT AS failed_runs
+FROM per_run GROUP BY stream_id, method"""
+)
+
+STREAM_LATE_IMPACT_SQL = (
+    PREFIX_ITEMS_SQL
+    + """,
+arrivals AS (
+    SELECT *, row_number() OVER (PARTITION BY stream_id ORDER BY received_at, seq) AS place,
+           min(received_at) OVER (PARTITION BY stream_id ORDER BY seq DESC
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) < received_at AS late
+    FROM ranked
+),
+both_prefixes AS (
+    SELECT 'seq' AS side, position AS place, stream_id, seq, item FROM arrivals WHERE position <= 10000
+    UNION ALL
+    SELECT 'arrival', place, stream_id, seq, item FROM arrivals WHERE place <= 10000
+),
+draws AS (
+    SELECT *, row_number() OVER (PARTITION BY side, stream_id ORDER BY
+                  ('0x' || substr(md5('42:reservoir:' || stream_id || ':' || seq), 1, 13))::BIGINT, seq) AS r,
+           bool_or(('0x' || substr(md5('42:sticky:' || stream_id || ':' || seq), 1, 13))::BIGINT::DOUBLE
+                   / 4503599627370496.0
+                   < least(1.0, ln(1.0 / (CAST('0.1' AS DOUBLE) * CAST('0.05' AS DOUBLE)))
+                                / CAST('0.02' AS DOUBLE) / 10000))
+               OVER (PARTITION BY side, stream_id, item ORDER BY place) AS counted
+    FROM both_prefixes
+),
+samples AS (
+    SELECT stream_id, list(seq ORDER BY seq) FILTER (side = 'seq') AS a,
+           list(seq ORDER BY seq) FILTER (side = 'arrival') AS b
+    FROM draws WHERE r <= 20 GROUP BY stream_id
+),
+tables AS (
+    SELECT stream_id, item, count(*) FILTER (side = 'seq') AS a, count(*) FILTER (side = 'arrival') AS b
+    FROM draws WHERE counted GROUP BY stream_id, item
+)
+SELECT stream_id, count(*) FILTER (late AND position <= 10000)::BIGINT AS late_positions,
+       count(*) FILTER (place <= 10000 AND position > 10000)::BIGINT AS displaced_positions,
+       (SELECT s.a <> s.b FROM samples s WHERE s.stream_id = arrivals.stream_id) AS sample_changed,
+       coalesce((SELECT bool_or(t.a <> t.b) FROM tables t WHERE t.stream_id = arrivals.stream_id), false)
+           AS sticky_changed
+FROM arrivals GROUP BY stream_id"""
+)
+
 READ_ITEMS_SQL = PREFIX_ITEMS_SQL + "\nSELECT stream_id, seq, item, received_at FROM items"
 
 REJECTED_ITEM_PAYLOADS_SQL = (
