@@ -99,6 +99,9 @@ def sampling_accuracy(
     if int(runs) != runs or runs < 1:
         raise ValueError(f"runs must be an integer >= 1, got {runs!r}")
     runs = int(runs)
+    # The prefix is small but meets every run's draws, so it is spread over all cores.
+    cores = prefix.sparkSession.sparkContext.defaultParallelism
+    prefix = stable(prefix.select("stream_id", "seq", "item").repartition(max(cores, prefix.rdd.getNumPartitions())))
     truth = stable(fq.frequent_items(fq.item_counts(prefix), n, phi).select("stream_id", "item"))
     expected = (
         cutoffs.select("stream_id")

@@ -19,6 +19,7 @@ from rarefield.sources.tables import table
 from rarefield.streaming import cells as sc
 from rarefield.streaming import items as si
 from rarefield.streaming import ledger
+from rarefield.streaming import lines as sl
 from rarefield.plans.frequent import PREFIX_ITEMS_SQL
 
 
@@ -108,16 +109,44 @@ def frequent_items_stream_run(
     cutoffs, _, counts, truth, sample, sticky, sticky_reported = si.prefix_results(
         sink, phi, epsilon, delta, seed
     )
-    prefix_versions = ledger.committed(spark, sink.prefix_dir)
-    if prefix_versions:
+    prefix_version = ledger.latest(spark, sink.prefix_dir)
+    if prefix_version:
         ledger.write_version(
             fq.report(cutoffs, counts, truth, sample, sticky, sticky_reported),
             os.path.join(state, "report"),
-            max(prefix_versions),
+            prefix_version[0],
         )
     return si.labelled_estimates(sink, phi, epsilon, delta, seed)
 
 
+def text_stream_frequent_items_run(
+    spark: SparkSession,
+    source: DataFrame,
+    n: int = 10000,
+    phi: float = 0.05,
+    epsilon: float = 0.02,
+    delta: float = 0.1,
+    seed: int = 42,
+    state_dir: str | None = None,
+    once: bool = True,
+) -> DataFrame:
+    """Frequent items among the first n integers of a stream of text lines.
+
+    ``source`` is any streaming DataFrame with one line per row in ``value``;
+    :func:`rarefield.streaming.lines.read_text_lines` reads a folder of text files.
+    Lines that hold no integer are skipped and stored in ``rejects`` in the
+    state folder.  The run stops after the n-th item, or with ``once`` when no
+    more lines are there; the same ``state_dir`` goes on where a run stopped.
+
+    Returns (method, item, estimate, truly_frequent) for the exact, the
+    reservoir and the sticky method; without any item, no rows.
+    """
+    fq.check_n(n)
+    fq.check_sticky(phi, epsilon, delta)
+    sink = sl.run_line_stream(spark, source, state_dir or work_dir(spark, "text-stream"), n, once)
+    return si.labelled_estimates(sink, phi, epsilon, delta, seed).drop("stream_id")
+
+
 def stream_approx_outlier_counts(
     spark: SparkSession,
     tables_dir: str,

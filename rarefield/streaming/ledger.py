@@ -23,30 +23,45 @@ def _fs(spark: SparkSession, root: str):
     return jvm, path, path.getFileSystem(conf)
 
 
+def _folders(spark: SparkSession, root: str, pattern: str = "v*") -> list[tuple[int, str]]:
+    """(version, folder) of every version folder, finished or not, newest first."""
+    jvm, path, fs = _fs(spark, root)
+    found = []
+    for status in fs.globStatus(jvm.org.apache.hadoop.fs.Path(path, pattern)) or []:
+        head = status.getPath().getName()[1:].split("-", 1)[0]
+        if status.isDirectory() and head.isdigit():
+            found.append((int(head), status.getPath().toString()))
+    return sorted(found, reverse=True)
+
+
+def _finished(spark: SparkSession, folder: str) -> bool:
+    _, path, fs = _fs(spark, os.path.join(folder, "_SUCCESS"))
+    return fs.exists(path)
+
+
 def committed(spark: SparkSession, root: str) -> dict[int, str]:
     """Committed versions under ``root``: version number -> folder."""
-    jvm, path, fs = _fs(spark, root)
-    if not fs.exists(path):
-        return {}
-    found: dict[int, str] = {}
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if not status.isDirectory() or not name.startswith("v"):
-            continue
-        head = name[1:].split("-", 1)[0]
-        if not head.isdigit():
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.setdefault(int(head), status.getPath().toString())
-    return found
+    return {v: folder for v, folder in _folders(spark, root) if _finished(spark, folder)}
+
+
+def latest(spark: SparkSession, root: str, before: int | None = None) -> tuple[int, str] | None:
+    """(version, folder) of the newest committed version, or of the newest below ``before``.
+
+    Looks into no older version than the one it returns.
+    """
+    for version, folder in _folders(spark, root):
+        if (before is None or version < before) and _finished(spark, folder):
+            return version, folder
+    return None
 
 
 def write_version(df: DataFrame, root: str, version: int) -> str:
     """Write one version unless it is already committed; return its folder."""
-    done = committed(df.sparkSession, root)
-    if version in done:
-        return done[version]
-    folder = os.path.join(root, f"v{version:012d}-{uuid.uuid4().hex[:8]}")
+    name = f"v{version:012d}-"
+    for _, folder in _folders(df.sparkSession, root, name + "*"):
+        if _finished(df.sparkSession, folder):
+            return folder
+    folder = os.path.join(root, name + uuid.uuid4().hex[:8])
     df.write.parquet(folder)
     return folder
 
@@ -62,11 +77,10 @@ def read_all(spark: SparkSession, root: str, schema: str, before: int | None = N
 
 def read_latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
     """The newest committed version (optionally the newest below ``before``)."""
-    versions = committed(spark, root)
-    usable = [v for v in versions if before is None or v < before]
-    if not usable:
+    found = latest(spark, root, before)
+    if found is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[max(usable)])
+    return spark.read.schema(schema).parquet(found[1])
 
 
 def keep_settings(spark: SparkSession, state_dir: str, **settings) -> None:
