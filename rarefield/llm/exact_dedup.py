@@ -13,13 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rarefield.session import stable
+from rarefield.session import broadcast_if_small, stable
 from rarefield.sources.tables import table
 
 #: White space that does not count when texts are compared.
 IGNORED = " \t\n\x0b\f\r"
-# Rows looked at to find hot texts, and how many of them make one slice.
-SAMPLE_ROWS = 20_000
+# Rows of one hot text that a task gets, and how many of them a sample shows on average.
+SLICE_ROWS = 2_000
 SLICE_SAMPLES = 10
 # Characters of a text that its range is chosen by.
 HEAD_CHARS = 32
@@ -30,24 +30,25 @@ def normalised(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), IGNORED, "")
 
 
-def _hot_texts(rows: DataFrame) -> DataFrame:
+def _hot_texts(rows: DataFrame, slice_rows: int) -> DataFrame:
     """Hashes of texts with many copies and the number of slices for each.
 
-    Each of them fills at least two slices' worth of a sample of about
-    ``SAMPLE_ROWS`` rows, so there are at most SAMPLE_ROWS / (2 * SLICE_SAMPLES).
-    A missed hot text costs balance, never a wrong result.
+    The sample grows with the table, so a text with more than a few times
+    ``slice_rows`` copies is found whatever its share of all rows.  One that the sample
+    misses is only a little larger; it costs balance, never a wrong result.
     """
-    share = min(1.0, SAMPLE_ROWS / max(rows.count(), 1))
+    share = min(1.0, SLICE_SAMPLES / slice_rows)
+    in_slice = share * slice_rows
     seen = rows.select("row.text").sample(share, seed=11)
     return (
         seen.groupBy(F.xxhash64(normalised(F.col("text"))).alias("_hash"))
         .count()
-        .where(F.col("count") >= 2 * SLICE_SAMPLES)
-        .select("_hash", F.ceil(F.col("count") / SLICE_SAMPLES).alias("_slices"))
+        .where(F.col("count") >= 2 * in_slice)
+        .select("_hash", F.ceil(F.col("count") / in_slice).alias("_slices"))
     )
 
 
-def sorted_runs(docs: DataFrame) -> DataFrame:
+def sorted_runs(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """Every document with what its run of equal texts says about it.
 
     Returns row (all columns of the document), content (the normalised text),
@@ -55,11 +56,11 @@ def sorted_runs(docs: DataFrame) -> DataFrame:
     row), copies (rows in the run) and first (true for one row of the run).
     """
     rows = docs.select(F.struct("*").alias("row"))
-    hot = F.broadcast(_hot_texts(rows))  # at most 1,000 hashes
+    hot = broadcast_if_small(stable(_hot_texts(rows, slice_rows)))
     sliced = (
         rows.withColumn("_hash", F.xxhash64(normalised(F.col("row.text"))))
         .join(hot, "_hash", "left")
-        .select("row", (F.monotonically_increasing_id() % F.col("_slices")).alias("slice"))
+        .select("row", F.pmod(F.xxhash64(F.monotonically_increasing_id()), "_slices").alias("slice"))
     )
     # Splitters come from the first characters and a hash, so they stay short however long
     # the texts are; the text itself crosses the network once.
@@ -87,21 +88,23 @@ def sorted_runs(docs: DataFrame) -> DataFrame:
     )
 
 
-def _best_slice() -> list[Column]:
-    """Order in which the first rows of a hot text's slices are preferred."""
-    return [F.col("keep.chars").desc(), F.col("keep.doc_id").asc_nulls_last(), F.col("slice")]
+def _preference() -> Column:
+    """The smallest value marks the slice of a hot text that holds the row to keep."""
+    doc_id = F.col("keep.doc_id")
+    return F.struct(-F.col("keep.chars"), doc_id.isNull(), doc_id, "slice")
 
 
-def exact_copies(docs: DataFrame) -> DataFrame:
+def exact_copies(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """The decision on every document: doc_id, keep_id, group_size, kept, text_sha256.
 
     Of documents with the same text apart from white space, the one with the
     most characters stays, then the one with the smallest doc_id (a missing id
     comes last); of rows that tie even then, exactly one is kept.  Empty and
-    null texts are equal to each other.
+    null texts are equal to each other.  A text with many copies is sorted in
+    slices of about ``slice_rows`` rows.
     """
     runs = stable(
-        sorted_runs(docs.select("doc_id", "text")).select(
+        sorted_runs(docs.select("doc_id", "text"), slice_rows).select(
             F.col("row.doc_id").alias("doc_id"),
             F.sha2("content", 256).alias("text_sha256"),
             "slice",
@@ -111,37 +114,28 @@ def exact_copies(docs: DataFrame) -> DataFrame:
         )
     )
     firsts = runs.where(F.col("first") & F.col("slice").isNotNull())
-    group = Window.partitionBy("text_sha256")
-    merged = (
-        firsts.withColumn("_place", F.row_number().over(group.orderBy(*_best_slice())))
-        .withColumn("_size", F.sum("copies").over(group))
-        .where(F.col("_place") == 1)
-        .select(
-            "text_sha256",
-            F.col("keep.doc_id").alias("_keep_id"),
-            F.col("slice").alias("_slice"),
-            "_size",
-        )
-    )
+    best = F.min_by(F.struct("keep.doc_id", "slice"), _preference())
+    merged = firsts.groupBy("text_sha256").agg(best.alias("_best"), F.sum("copies").alias("_size"))
+    merged = broadcast_if_small(stable(merged))
     hot = F.col("slice").isNotNull()
-    return runs.join(F.broadcast(merged), "text_sha256", "left").select(  # one row per hot text
+    return runs.join(merged, "text_sha256", "left").select(
         "doc_id",
-        F.when(hot, F.col("_keep_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
+        F.when(hot, F.col("_best.doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
         F.when(hot, F.col("_size")).otherwise(F.col("copies")).alias("group_size"),
-        (F.col("first") & (~hot | (F.col("slice") == F.col("_slice")))).alias("kept"),
+        (F.col("first") & (~hot | (F.col("slice") == F.col("_best.slice")))).alias("kept"),
         "text_sha256",
     )
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
+def drop_exact_copies(docs: DataFrame, slice_rows: int = SLICE_ROWS) -> DataFrame:
     """One document of each group of equal texts, with all its columns.
 
     The same document stays as in ``exact_copies``.
     """
-    firsts = sorted_runs(docs).where("first")
+    firsts = sorted_runs(docs, slice_rows).where("first")
     ordinary = firsts.where(F.col("slice").isNull())
-    place = F.row_number().over(Window.partitionBy("content").orderBy(*_best_slice()))
-    hot = firsts.where(F.col("slice").isNotNull()).withColumn("_place", place).where("_place = 1")
+    hot = firsts.where(F.col("slice").isNotNull()).groupBy("content")
+    hot = hot.agg(F.min_by("row", _preference()).alias("row"))
     return ordinary.select("row.*").unionByName(hot.select("row.*"))
 
 

@@ -71,12 +71,14 @@ def test_exact_copies_keep_the_longest_then_the_smallest_id(spark):
 def test_a_hot_text_is_sliced_and_still_one_group(spark):
     texts = [(i, "hot text" if i % 2 else f"text {i}") for i in range(400)]
     docs = docs_of(spark, texts)
-    runs = exact_dedup.sorted_runs(docs)
-    assert runs.where("first and slice is not null").count() > 1
-    found = exact_dedup.exact_copies(docs).where("group_size > 1").collect()
+    runs = exact_dedup.sorted_runs(docs, slice_rows=20).where("first").collect()
+    slices = [r["copies"] for r in runs if r["slice"] is not None]
+    assert len(slices) > 5 and sum(slices) == 200 and max(slices) <= 40
+    found = exact_dedup.exact_copies(docs, slice_rows=20).where("group_size > 1").collect()
     assert len(found) == 200 and {r["group_size"] for r in found} == {200}
     assert [r["doc_id"] for r in found if r["kept"]] == [1]
-    assert exact_dedup.drop_exact_copies(docs).count() == 201
+    left = exact_dedup.drop_exact_copies(docs, slice_rows=20).collect()
+    assert len(left) == 201 and [r["doc_id"] for r in left if r["text"] == "hot text"] == [1]
 
 
 def test_url_parts_and_longest_rule(spark):
