@@ -8,236 +8,83 @@ The all-pairs loop is replaced by a grid equi-join that stays exact:
 
 * Equal locations are collapsed first into one row with a weight, so
   repeated coordinates and reloaded rows cost nothing extra.
-* Locations are put in the cells of side ``d / (2*sqrt(2))`` used by the
-  grid approximation.  Only the 7x7 block of cells around a cell can hold
-  points within ``d`` of its own.
-* Two cells that lie wholly within ``d`` of each other count each other's
-  points without looking at them.  Where the circle runs through a pair of
-  cells, their points are compared if they are few; otherwise both cells are
-  cut into four, and the smaller cells meet again on the next level.  A small
-  margin keeps the decision safe from rounding.
-
-Dense areas are therefore counted cell by cell, and only the points along the
-circle are compared.  For the outlier listings only locations in cells with
-``n3 <= m`` can be outliers (the 3x3 block is inside the disc), so only they
-are measured at all.
+* Locations are compared tile by tile (see :mod:`rarefield.operators.tiles`).
+  Areas that lie wholly within ``d`` are counted without looking at their
+  points, so only the points along the circle are compared.
 
-Vectors of more than two dimensions are bucketed on up to their first three
-coordinates with buckets of side slightly above ``d``; a neighbour within
-``d`` differs by at most one bucket on each of those coordinates, and the
-full distance is checked on the candidates.
+For the outlier listings only locations in cells of the grid approximation with
+``n3 <= m`` can be outliers (the 3x3 block is inside the disc), so only they
+are measured at all.  Vectors with more than ``m`` neighbours in their own tile
+are settled there.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rarefield.functions.columns import CELL_SIDE_DIVISOR, squared_distance
+from rarefield.functions.columns import CELL_SIDE_DIVISOR
 from rarefield.operators import grid
 from rarefield.operators.grid import Threshold, check_count, with_threshold
+from rarefield.operators.tiles import Tiles, within
 from rarefield.session import stable
 
-# Relative slack that keeps the whole-cell decisions exact under rounding.
-_MARGIN = 1e-12
-
-# Two cells with at most this many pairs of locations are compared location by location.
-_LEAF_PAIRS = 4096
-
-# Number of times that a cell can be halved, and the index from which on it is not.
-_FINEST = 12
-_FAR_INDEX = 2.0**50
-
-# Number of leading vector coordinates used as join keys, and the widening
-# of the bucket side that keeps "within d" inside neighbouring buckets.
-_VECTOR_KEY_DIMS = 3
-_BUCKET_WIDENING = 1.0 + 1e-9
-
-
 def location_weights(points: DataFrame) -> DataFrame:
     """(set_id, x, y, w): distinct locations and how many points sit there."""
     return points.groupBy("set_id", "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
 def located_locations(locs: DataFrame, d: Threshold) -> DataFrame:
-    """Distinct locations with the grid cell (i, j) and threshold ``_d`` of each.
-
-    Materialised once: every later step reads this compact table instead of
-    regrouping the points.
-    """
+    """Distinct locations with the grid cell (i, j) and threshold ``_d`` of each."""
     side = F.col("_d") / F.lit(CELL_SIDE_DIVISOR)
-    return stable(
+    return (
         with_threshold(locs, d)
-        .withColumn("_side", side)
         .withColumn("i", grid.cell_of("x", side))
         .withColumn("j", grid.cell_of("y", side))
     )
 
 
-def _index_at(level: int, coord: str, coarse: str) -> F.Column:
-    """Cell index on the grid whose cells are ``2**level`` times smaller.
-
-    Halving the side doubles ``coord / side`` without rounding, so the four
-    smaller cells fill theirs exactly.  Coordinates too far out to be told apart
-    on the finest grid keep their index.
-    """
-    index = F.col(coord) / F.col("_side")
-    return F.when(F.abs(index) >= _FAR_INDEX, F.col(coarse)).otherwise(
-        F.floor(index * F.lit(float(2**level))).cast("bigint")
-    )
+def _counted(tiles: Tiles, enough: int | None = None, **asked) -> DataFrame:
+    """(set_id, coords, w, c): points within reach of the askers, in parts for each tile."""
 
+    def answer(tile, coords, reach):
+        return {"c": pa.array(within(tile, coords, reach, enough))}
 
-def _at_level(located: DataFrame, level: int) -> DataFrame:
-    """The locations with their cells (i, j) at a level and (up_i, up_j) one above."""
-    def cell(level: int, coord: str, coarse: str) -> F.Column:
-        return _index_at(level, coord, coarse) if level > 0 else F.col(coarse)
-
-    return located.select(
-        "set_id",
-        "x",
-        "y",
-        "w",
-        "_d",
-        cell(level, "x", "i").alias("i"),
-        cell(level, "y", "j").alias("j"),
-        cell(level - 1, "x", "i").alias("up_i"),
-        cell(level - 1, "y", "j").alias("up_j"),
-    )
-
-
-def _cells(located: DataFrame) -> DataFrame:
-    """(set_id, i, j, up_i, up_j, size, locations) of the cells of one level."""
-    return located.groupBy("set_id", "i", "j", "up_i", "up_j").agg(
-        F.sum("w").alias("size"), F.count(F.lit(1)).alias("locations")
-    )
-
-
-def _prefixed(cells: DataFrame, prefix: str) -> DataFrame:
-    return cells.select("set_id", *[F.col(c).alias(prefix + c) for c in cells.columns[1:]])
-
-
-def _compared(pairs: DataFrame, level: int) -> DataFrame:
-    """Pairs of cells (a, b) that can hold points within ``d`` of each other.
-
-    ``inside`` tells the pairs where all points do.  Distances are measured in
-    cells of level 0, in which ``d`` is a constant.
-    """
-    side = F.lit(0.5**level)
-    di, dj = F.abs(F.col("b_i") - F.col("a_i")), F.abs(F.col("b_j") - F.col("a_j"))
-
-    def length(u: F.Column, v: F.Column) -> F.Column:
-        return F.sqrt(u * u + v * v) * side
-
-    zero = F.lit(0)
-    near = length(F.greatest(di - 1, zero), F.greatest(dj - 1, zero))
-    far = length(di + 1, dj + 1)
-    out = (F.abs(F.col("a_i").cast("double")) + F.abs(F.col("a_j").cast("double"))) * side
-    slack = F.lit(_MARGIN) * (out + F.lit(CELL_SIDE_DIVISOR + 1))
-    return pairs.where(near <= F.lit(CELL_SIDE_DIVISOR) + slack).withColumn(
-        "inside", far <= F.lit(CELL_SIDE_DIVISOR) - slack
-    )
-
-
-def _finest_level(located: DataFrame) -> int:
-    """First level at which no pair of cells has more than ``_LEAF_PAIRS`` location pairs."""
-    for level in range(_FINEST):
-        cells = _cells(_at_level(located, level))
-        most = cells.agg(F.max("locations")).first()[0] or 0
-        if most * most <= _LEAF_PAIRS:
-            return level
-    return _FINEST
+    return tiles.search(answer, "c bigint", **asked)
 
 
 def location_ball_sizes(
-    locs: DataFrame,
-    d: Threshold,
-    probe_cells: DataFrame | None = None,
-    located: DataFrame | None = None,
+    locs: DataFrame, d: Threshold, probe_cells: DataFrame | None = None
 ) -> DataFrame:
     """Ball size of distinct locations: (set_id, x, y, w, ball_size).
 
-    ``locs`` is (set_id, x, y, w).  When ``probe_cells`` (set_id, i, j) is
-    given, only locations in those cells are measured.  ``located`` is the
-    result of :func:`located_locations` when the caller already has it.
+    ``locs`` is a materialised table (set_id, x, y, w).  When ``probe_cells``
+    (set_id, i, j) is given, only locations in those cells are measured.
     """
-    if located is None:
-        located = located_locations(locs, d)
-    probers = located
+    coords = F.array("x", "y").alias("coords")
+    tiles = Tiles(locs.where("set_id IS NOT NULL").select("set_id", coords, "w"))
+    located = located_locations(locs, d)
     if probe_cells is not None:
-        probers = located.join(
-            probe_cells.select("set_id", "i", "j"), ["set_id", "i", "j"], "left_semi"
-        )
-    finest = _finest_level(located)
-    if finest and probe_cells is not None:
-        probers = stable(probers)
-
-    # Level 0: every cell meets the 7x7 block around it.
-    offset = F.explode(F.sequence(F.lit(-3), F.lit(3)))
-    pairs = (
-        _prefixed(_cells(_at_level(probers, 0)), "a_")
-        .withColumn("di", offset)
-        .withColumn("dj", offset)
-        .withColumn("b_i", F.col("a_i") + F.col("di"))
-        .withColumn("b_j", F.col("a_j") + F.col("dj"))
-        .drop("di", "dj")
-        .join(_prefixed(_cells(_at_level(located, 0)), "b_"), ["set_id", "b_i", "b_j"])
-    )
-    counts = []
-    for level in range(finest + 1):
-        askers, targets = _at_level(probers, level), _at_level(located, level)
-        if level:
-            # The pairs left over from the level above meet again as their smaller cells.
-            above = ["set_id", "a_up_i", "a_up_j"], ["set_id", "b_up_i", "b_up_j"]
-            pairs = pairs.join(_prefixed(_cells(askers), "a_"), above[0]).join(
-                _prefixed(_cells(targets), "b_"), above[1]
-            )
-        pairs = _compared(pairs, level)
-        large = F.col("a_locations") * F.col("b_locations") > _LEAF_PAIRS
-        split = ~F.col("inside") & large if level < finest else F.lit(False)
-        if level < finest:
-            pairs = stable(pairs)
-
-        asker = askers.select(
-            "set_id", F.col("i").alias("a_i"), F.col("j").alias("a_j"), "x", "y", "_d"
-        )
-        whole = pairs.where("inside").groupBy("set_id", "a_i", "a_j").agg(F.sum("b_size").alias("c"))
-        counts.append(asker.join(whole, ["set_id", "a_i", "a_j"]).select("set_id", "x", "y", "c"))
-        # Up to 40 cells for each location, a table whose size is not known before: the
-        # joins shuffle, and adaptive execution splits skewed partitions.
-        target = targets.select(
-            "set_id",
-            F.col("i").alias("b_i"),
-            F.col("j").alias("b_j"),
-            F.col("x").alias("qx"),
-            F.col("y").alias("qy"),
-            F.col("w").alias("c"),
-        )
-        dx, dy = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
-        counts.append(
-            pairs.where(~F.col("inside") & ~split)
-            .select("set_id", "a_i", "a_j", "b_i", "b_j")
-            .join(asker.hint("merge"), ["set_id", "a_i", "a_j"])
-            .join(target.hint("merge"), ["set_id", "b_i", "b_j"])
-            .where(F.sqrt(dx * dx + dy * dy) <= F.col("_d"))
-            .select("set_id", "x", "y", "c")
-        )
-        pairs = pairs.where(split).select(
-            "set_id",
-            *[F.col(f"{p}_{c}").alias(f"{p}_up_{c}") for p in "ab" for c in "ij"],
-        )
-
-    balls = reduce(DataFrame.unionByName, counts).groupBy("set_id", "x", "y").agg(
-        F.sum("c").alias("ball_size")
+        cell = ["set_id", "i", "j"]
+        located = located.join(probe_cells.select(*cell), cell, "left_semi")
+    askers = located.where("set_id IS NOT NULL").select("set_id", coords, "w", F.col("_d").alias("reach"))
+    if probe_cells is None:
+        counts = _counted(tiles, home=askers, away=askers)
+    else:
+        counts = _counted(tiles, away=askers, to="all")
+    x, y = F.col("coords")[0].alias("x"), F.col("coords")[1].alias("y")
+    return (
+        counts.select("set_id", x, y, "w", "c")
+        .groupBy("set_id", "x", "y")
+        .agg(F.first("w").alias("w"), F.sum("c").alias("ball_size"))
     )
-    return probers.select("set_id", "x", "y", "w").join(balls, ["set_id", "x", "y"])
 
 
 def ball_sizes(points: DataFrame, d: Threshold) -> DataFrame:
     """Exact ball size of every usable point: (point_id, set_id, ball_size)."""
     grid.check_distance(d)
-    balls = location_ball_sizes(location_weights(points), d)
+    balls = location_ball_sizes(stable(location_weights(points)), d)
     return points.join(balls.drop("w"), ["set_id", "x", "y"]).select(
         "point_id", "set_id", "ball_size"
     )
@@ -249,22 +96,18 @@ def _candidate_cells(located: DataFrame, m: int) -> DataFrame:
     return grid.cell_neighborhoods(cells).where(F.col("n3") <= int(m))
 
 
-def outlier_locations(
-    locs: DataFrame, d: Threshold, m: int, located: DataFrame | None = None
-) -> DataFrame:
+def outlier_locations(locs: DataFrame, d: Threshold, m: int) -> DataFrame:
     """Locations whose ball size is at most m: (set_id, x, y, w, ball_size)."""
     check_count("m", m, 0)
-    if located is None:
-        located = located_locations(locs, d)
-    candidates = _candidate_cells(located, m)
-    balls = location_ball_sizes(locs, d, probe_cells=candidates, located=located)
+    candidates = _candidate_cells(located_locations(locs, d), m)
+    balls = location_ball_sizes(locs, d, probe_cells=candidates)
     return balls.where(F.col("ball_size") <= int(m))
 
 
 def exact_outliers(points: DataFrame, d: Threshold, m: int) -> DataFrame:
     """All exact outliers: (point_id, set_id, x, y, ball_size)."""
     grid.check_distance(d)
-    found = outlier_locations(location_weights(points), d, m).drop("w")
+    found = outlier_locations(stable(location_weights(points)), d, m).drop("w")
     return points.join(found, ["set_id", "x", "y"]).select(
         "point_id", "set_id", "x", "y", "ball_size"
     )
@@ -318,74 +161,53 @@ def vector_weights(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_keys(df: DataFrame) -> DataFrame:
-    side = F.col("_d") * F.lit(_BUCKET_WIDENING)
-    for k in range(_VECTOR_KEY_DIMS):
-        df = df.withColumn(
-            f"b{k}",
-            F.when(
-                F.col("dims") > k,
-                grid.cell_index(F.try_element_at("coords", F.lit(k + 1)), side),
-            ).otherwise(F.lit(0).cast("bigint")),
-        )
-    return df
-
-
-def vector_location_ball_sizes(locs: DataFrame, d: Threshold) -> DataFrame:
-    """(set_id, coords, w, ball_size) for distinct vectors."""
-    keyed = _bucket_keys(with_threshold(locs, d))
-    keys = [f"b{k}" for k in range(_VECTOR_KEY_DIMS)]
-    probes = keyed
-    for k in range(_VECTOR_KEY_DIMS):
-        off = F.explode(
-            F.when(F.col("dims") > k, F.sequence(F.lit(-1), F.lit(1))).otherwise(
-                F.array(F.lit(0))
-            )
-        )
-        probes = probes.withColumn(f"o{k}", off)
-    probes = probes.select(
-        "set_id",
-        "coords",
-        "_d",
-        *[(F.col(f"b{k}") + F.col(f"o{k}")).alias(f"b{k}") for k in range(_VECTOR_KEY_DIMS)],
-    ).hint("merge")
-    targets = keyed.select(
-        "set_id", *keys, F.col("coords").alias("q"), F.col("w").alias("qw")
-    )
-    balls = (
-        probes.join(targets, ["set_id", *keys])
-        .where(F.sqrt(squared_distance(F.col("coords"), F.col("q"))) <= F.col("_d"))
-        .groupBy("set_id", "coords")
-        .agg(F.sum("qw").alias("ball_size"))
+def vector_location_ball_sizes(locs: DataFrame, d: Threshold, enough: int | None = None) -> DataFrame:
+    """(set_id, coords, w, ball_size) for distinct vectors, given as a materialised table.
+
+    With ``enough``, vectors with more neighbours than that are left out.
+    """
+    locs = with_threshold(locs.where("set_id IS NOT NULL"), d).select(
+        "set_id", "coords", "w", F.col("_d").alias("reach")
     )
-    return locs.select("set_id", "coords", "w").join(balls, ["set_id", "coords"])
+    tiles = Tiles(locs)
+    if enough is None:
+        counts = _counted(tiles, home=locs, away=locs)
+    else:
+        few = stable(_counted(tiles, enough, home=locs).where(F.col("c") <= int(enough)))
+        askers = with_threshold(few, d).select("set_id", "coords", "w", F.col("_d").alias("reach"))
+        counts = few.unionByName(_counted(tiles, enough, away=askers))
+    balls = counts.groupBy("set_id", "coords").agg(F.first("w").alias("w"), F.sum("c").alias("ball_size"))
+    return balls if enough is None else balls.where(F.col("ball_size") <= int(enough))
 
 
-def vector_ball_sizes(vectors: DataFrame, d: Threshold) -> DataFrame:
-    """(vec_id, set_id, ball_size) for every usable vector."""
+def _vector_balls(vectors: DataFrame, d: Threshold, enough: int | None = None) -> DataFrame:
     grid.check_distance(d)
-    balls = vector_location_ball_sizes(vector_weights(vectors), d)
+    balls = vector_location_ball_sizes(stable(vector_weights(vectors)), d, enough)
     return vectors.join(balls.drop("w"), ["set_id", "coords"]).select(
         "vec_id", "set_id", "ball_size"
     )
 
 
+def vector_ball_sizes(vectors: DataFrame, d: Threshold) -> DataFrame:
+    """(vec_id, set_id, ball_size) for every usable vector."""
+    return _vector_balls(vectors, d)
+
+
 def vector_exact_outliers(vectors: DataFrame, d: Threshold, m: int) -> DataFrame:
     """(vec_id, set_id, ball_size) for usable vectors with ball_size <= m."""
     check_count("m", m, 0)
-    return vector_ball_sizes(vectors, d).where(F.col("ball_size") <= int(m))
+    return _vector_balls(vectors, d, int(m))
 
 
 def vector_exact_outlier_count(vectors: DataFrame, d: Threshold, m: int) -> DataFrame:
     """(set_id, valid_vectors, outliers)."""
     check_count("m", m, 0)
     grid.check_distance(d)
-    balls = vector_location_ball_sizes(vector_weights(vectors), d)
-    return balls.groupBy("set_id").agg(
-        F.sum("w").alias("valid_vectors"),
-        F.coalesce(
-            F.sum(F.when(F.col("ball_size") <= int(m), F.col("w"))), F.lit(0)
-        ).cast("bigint").alias("outliers"),
+    locs = stable(vector_weights(vectors))
+    totals = with_threshold(locs, d).groupBy("set_id").agg(F.sum("w").alias("valid_vectors"))
+    found = vector_location_ball_sizes(locs, d, int(m)).groupBy("set_id").agg(F.sum("w").alias("outliers"))
+    return totals.join(found, "set_id", "left").select(
+        "set_id", "valid_vectors", F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers")
     )
 
 

@@ -172,29 +172,31 @@ VECTOR_SWEEP_DISTANCES = (2.0, 5.0, 10.0, 20.0)
 def vector_outlier_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact vector outlier counts per spatial set over a grid of (d, m).
 
-    For each d the ball sizes of the distinct vectors are measured once and
-    every m is read off them: (set_id, d, m, valid_vectors, exact_outliers).
+    For each d the ball sizes of the distinct vectors are measured once, as far as
+    the largest m asks, and every m is read off them:
+    (set_id, d, m, valid_vectors, exact_outliers).
     """
     locs = stable(exact.vector_weights(load_usable_vectors(spark, tables_dir)))
+    totals = locs.groupBy("set_id").agg(F.sum("w").alias("valid_vectors"))
     ms = F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in SWEEP_COUNTS]))
     parts = []
     for d in VECTOR_SWEEP_DISTANCES:
-        balls = exact.vector_location_ball_sizes(locs, d)
-        parts.append(
-            balls.select("set_id", "w", "ball_size", ms.alias("m"))
+        found = (
+            exact.vector_location_ball_sizes(locs, d, max(SWEEP_COUNTS))
+            .select("set_id", "w", "ball_size", ms.alias("m"))
+            .where(F.col("ball_size") <= F.col("m"))
             .groupBy("set_id", "m")
-            .agg(
-                F.sum("w").alias("valid_vectors"),
-                F.sum(F.when(F.col("ball_size") <= F.col("m"), F.col("w")).otherwise(0)).alias(
-                    "exact_outliers"
-                ),
-            )
+            .agg(F.sum("w").alias("exact_outliers"))
+        )
+        parts.append(
+            totals.select("set_id", "valid_vectors", ms.alias("m"))
+            .join(found, ["set_id", "m"], "left")
             .select(
                 "set_id",
                 F.lit(float(d)).alias("d"),
                 "m",
-                F.col("valid_vectors").cast("bigint").alias("valid_vectors"),
-                F.col("exact_outliers").cast("bigint").alias("exact_outliers"),
+                "valid_vectors",
+                F.coalesce("exact_outliers", F.lit(0)).cast("bigint").alias("exact_outliers"),
             )
         )
     result = parts[0]
@@ -391,11 +393,11 @@ def resolve_uncertain_points(
     """
     grid.check_count("m", m, 0)
     points = load_usable_points(spark, tables_dir)
-    locs = exact.location_weights(points)
+    locs = stable(exact.location_weights(points))
     located = exact.located_locations(locs, d)
     cells = grid.cell_neighborhoods(located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size")))
     candidates = grid.classify_cells(cells.where(F.col("n3") <= int(m)), m)
-    balls = exact.location_ball_sizes(locs, d, probe_cells=candidates, located=located).drop("w")
+    balls = exact.location_ball_sizes(locs, d, probe_cells=candidates).drop("w")
     labelled = grid.assign_cells(points, d).join(
         candidates.select("set_id", "i", "j", "class"), ["set_id", "i", "j"]
     )
@@ -430,7 +432,7 @@ def outlier_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
             located.groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
         )
         balls = exact.location_ball_sizes(
-            locs, d, probe_cells=cells.where(F.col("n3") <= top_m), located=located
+            locs, d, probe_cells=cells.where(F.col("n3") <= top_m)
         )
         per_m_exact = (
             balls.select("set_id", "w", "ball_size", ms.alias("m"))
