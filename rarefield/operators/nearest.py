@@ -3,84 +3,25 @@
 The critical distance of a point is the distance to its (m+1)-th nearest point,
 itself counted as the first.  Up to that threshold the point is an outlier.
 
-Each set is covered by one square cell, which is halved again and again.  A
-location searches in two steps:
+Each set is cut into tiles of about equally many locations.  A location searches in
+two steps:
 
-1. In the smallest cell around it that holds more than ``m`` points.  The
-   (m+1)-th nearest point there bounds the radius.
-2. In those cells of the same size that lie within that radius.
-
-Sparse locations search large cells and dense ones small cells, so both look at a
-few times ``m`` points, whatever the density.  Only the ``m + 1`` nearest of each
-cell's points leave a task.
+1. In its own tile, whose (m+1)-th nearest point bounds the radius.
+2. If that radius crosses the tile's border, in all tiles within it.  Only the
+   ``m + 1`` nearest points of each tile leave a task.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rarefield.operators.exact import location_weights
 from rarefield.operators.grid import check_count
-from rarefield.session import broadcast_if_small, stable
-
-#: How often a set's square is halved at most.
-LEVELS = 26
-# Relative slack for distances to the edges of cells.
-_MARGIN = 1e-9
-
-
-def _located(points: DataFrame) -> DataFrame:
-    """Distinct locations with their position (u, v) in the unit square of the set."""
-    locs = stable(location_weights(points))
-    x0, y0 = F.min("x"), F.min("y")
-    frames = locs.groupBy("set_id").agg(
-        x0.alias("x0"), y0.alias("y0"), F.greatest(F.max("x") - x0, F.max("y") - y0).alias("width")
-    )
-    # Sets are few, and the width leaves the last point inside the square.
-    frames = broadcast_if_small(stable(frames))
-    width = F.col("width") * (1 + 2 * _MARGIN)
-    width = F.when(width > 0, width).otherwise(1.0)
-    return locs.join(frames, "set_id").select(
-        "set_id",
-        "x",
-        "y",
-        "w",
-        width.alias("width"),
-        ((F.col("x") - F.col("x0")) / width).alias("u"),
-        ((F.col("y") - F.col("y0")) / width).alias("v"),
-    )
-
-
-def _cells_on(rows: DataFrame, level: F.Column) -> DataFrame:
-    scale = F.pow(F.lit(2.0), F.col("level"))
-    return (
-        rows.withColumn("level", level)
-        .withColumn("i", F.floor(F.col("u") * scale))
-        .withColumn("j", F.floor(F.col("v") * scale))
-    )
-
-
-def _nearest(candidates: DataFrame, m: int) -> DataFrame:
-    """The first candidates (set_id, x, y, distance, c) of each location until ``m`` is passed."""
-    near = Window.partitionBy("set_id", "x", "y").orderBy("distance", "qx", "qy")
-    return (
-        candidates.withColumn("rank", F.row_number().over(near))
-        .where(F.col("rank") <= m + 1)
-        .withColumn("before", F.sum("c").over(near) - F.col("c"))
-        .where(F.col("before") <= m)
-        .drop("rank", "before")
-    )
-
-
-def _distances(askers: DataFrame, targets: DataFrame) -> DataFrame:
-    """Pairs of an asker and a target in the same cell, with their distance."""
-    dx, dy = F.col("x") - F.col("qx"), F.col("y") - F.col("qy")
-    return (
-        askers.hint("merge")
-        .join(targets.hint("merge"), ["set_id", "level", "i", "j"])
-        .withColumn("distance", F.sqrt(dx * dx + dy * dy))
-    )
+from rarefield.operators.tiles import Tile, Tiles, nearest
+from rarefield.session import stable
 
 
 def critical_distances(points: DataFrame, m: int) -> DataFrame:
@@ -91,54 +32,46 @@ def critical_distances(points: DataFrame, m: int) -> DataFrame:
     """
     check_count("m", m, 0)
     m = int(m)
-    located = _located(points)
-    key = ["set_id", "x", "y"]
-    cell = ["set_id", "level", "i", "j"]
-    leveled = _cells_on(located, F.explode(F.sequence(F.lit(0), F.lit(LEVELS))))
-    full = leveled.groupBy(*cell).agg(F.sum("w").alias("size")).where(F.col("size") > m)
-    # The smallest cell with more than m points around each location, and its neighbours' points.
-    own = stable(
-        leveled.join(full.select(*cell), cell)
-        .groupBy(*key, "w", "width", "u", "v")
-        .agg(F.max("level").alias("level"))
-    )
-    askers = _cells_on(own, F.col("level")).select(*cell, "x", "y", "width", "u", "v")
-    searched = F.explode(F.sequence(F.lit(-2), F.lit(2)))
-    wanted = (
-        askers.select(*cell)
-        .distinct()
-        .withColumn("di", searched)
-        .withColumn("dj", searched)
-        .select("set_id", "level", (F.col("i") + F.col("di")).alias("i"), (F.col("j") + F.col("dj")).alias("j"))
-        .distinct()
-    )
-    targets = stable(
-        leveled.join(wanted, cell).select(
-            *cell, F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("c")
-        )
-    )
-
-    first = stable(_nearest(_distances(askers, targets).select(*key, "qx", "qy", "c", "distance"), m))
-    reach = first.groupBy(*key).agg(F.max("distance").alias("reach"))
-
-    side = F.pow(F.lit(2.0), -F.col("level"))
 
-    def gap(position: str, index: str) -> F.Column:
-        low = F.col(index) * side
-        return F.greatest(low - F.col(position), F.col(position) - low - side, F.lit(0.0))
+    def radius(tile: Tile, coords: np.ndarray, reach: np.ndarray) -> dict[str, pa.Array]:
+        found = np.full(len(coords), np.inf)
+        for rows, distance, w in nearest(tile, coords, reach, m):
+            passed = np.cumsum(w, axis=1) > m
+            full = passed[:, -1]
+            found[rows[full]] = distance[full, passed[full].argmax(axis=1)]
+        return {"reach": pa.array(found)}
+
+    def candidates(tile: Tile, coords: np.ndarray, reach: np.ndarray) -> dict[str, pa.Array]:
+        lists = [((), ())] * len(coords)
+        for rows, distance, w in nearest(tile, coords, reach, m):
+            for row, near, weights in zip(rows, distance, w):
+                within = near <= reach[row]
+                lists[row] = near[within], weights[within]
+        distances, weights = zip(*lists)
+        return {"distance": pa.array(distances, pa.list_(pa.float64())), "c": pa.array(weights, pa.list_(pa.int64()))}
+
+    locs = stable(
+        location_weights(points.where("set_id IS NOT NULL")).select("set_id", F.array("x", "y").alias("coords"), "w")
+    )
+    tiles = Tiles(locs)
+    first = stable(tiles.search(radius, "reach double", home=locs.withColumn("reach", F.lit(float("inf")))))
+    around = tiles.search(candidates, "distance array<double>, c array<bigint>", away=first, to="border")
 
-    around = (
-        askers.join(reach, key)
-        .withColumn("di", searched)
-        .withColumn("dj", searched)
-        .where((F.col("di") != 0) | (F.col("dj") != 0))
-        .withColumn("i", F.col("i") + F.col("di"))
-        .withColumn("j", F.col("j") + F.col("dj"))
-        .withColumn("gap", F.hypot(gap("u", "i"), gap("v", "j")) - _MARGIN)
-        .where(F.col("gap") * F.col("width") <= F.col("reach"))
-        .select(*cell, "x", "y", "reach")
+    key = ["set_id", "x", "y"]
+    at = F.col("coords")[0].alias("x"), F.col("coords")[1].alias("y")
+    near = Window.partitionBy(*key).orderBy("distance").rowsBetween(Window.unboundedPreceding, 0)
+    merged = (
+        around.select("set_id", *at, F.inline(F.arrays_zip("distance", "c")))
+        .withColumn("upto", F.sum("c").over(near))
+        .where(F.col("upto") > m)
+        .select(*key, "distance")
+    )
+    # The search around can only shorten a distance found in the own tile.
+    critical = (
+        first.select("set_id", *at, F.col("reach").alias("distance"))
+        .unionByName(merged)
+        .groupBy(*key)
+        .agg(F.min("distance").alias("distance"))
+        .select(*key, F.when(F.col("distance") < float("inf"), F.col("distance")).alias("critical_distance"))
     )
-    further = _distances(around, targets).where(F.col("distance") < F.col("reach"))
-    found = _nearest(first.unionByName(further.select(first.columns)), m)
-    critical = found.groupBy(*key).agg(F.max("distance").alias("critical_distance"))
     return points.join(critical, key, "left").select("point_id", "set_id", "critical_distance")

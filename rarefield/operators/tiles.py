@@ -155,7 +155,14 @@ def nearest(tile: Tile, coords: np.ndarray, reach: np.ndarray, m: int) -> Iterat
         # The nearest boxes with more than m points bound the search for the whole block.
         order = np.argsort(far)
         full = np.flatnonzero(np.cumsum(tile.weights[order]) > m)
-        bound = min(far[order[full[0]]] if len(full) else np.inf, reach[rows].max())
+        bound = reach[rows].max()
+        if len(full) and far[order[full[0]]] < bound:
+            bound = far[order[full[0]]]
+            closest = np.zeros(len(far), dtype=bool)
+            closest[order[: full[0] + 1]] = True
+            distance, _ = tile.distances(block, closest)
+            if distance.shape[1] > m:
+                bound = np.partition(distance, m, axis=1)[:, m].max()
         distance, w = tile.distances(block, near <= bound)
         if len(w) > m + 1:
             first = np.argpartition(distance, m, axis=1)[:, : m + 1]
