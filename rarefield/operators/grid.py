@@ -12,16 +12,19 @@ threshold ``d`` that is either one number or a DataFrame ``(set_id, d)``
 giving each set its own threshold.  Sets never interact.
 
 Plan shape: one projection, one hash aggregate per cell (partial aggregation
-runs before the shuffle), and one more aggregate that scatters each cell's
-size to the 49 cells whose 7x7 block contains it.  No join is needed to find
-the neighbourhoods, and only cells, never points, are shuffled after the
-first aggregate.
+runs before the shuffle), and one more that gathers the cells in squares, in
+which the neighbourhoods are summed.  Only cells, never points, are shuffled
+after the first aggregate.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import Union
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -116,37 +119,52 @@ def cell_sizes(points: DataFrame, d: Threshold) -> DataFrame:
     )
 
 
+# Cells along the side of the squares in which neighbourhoods are summed, with the rim of
+# three cells that the outermost 7x7 blocks reach.
+_SQUARE = 16
+_RIMMED = _SQUARE + 6
+
+
+def _block_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(set_id, i, j, size, n3, n7) of the cells of each square, whose rim is given as well."""
+    for batch in batches:
+        cells = batch["cells"]
+        square = cells.value_parent_indices().to_numpy()
+        i, j, size = (column.to_numpy() for column in cells.flatten().flatten())
+        low_i, low_j = (batch[c].to_numpy()[square] * _SQUARE - 3 for c in ("si", "sj"))
+        row, column = i - low_i, j - low_j
+        sizes = np.zeros((batch.num_rows, _RIMMED, _RIMMED), dtype=np.int64)
+        sizes[square, row, column] = size
+        own = (np.minimum(row, column) >= 3) & (np.maximum(row, column) < _SQUARE + 3)
+        at = square[own], row[own] - 3, column[own] - 3
+        n7 = sliding_window_view(sliding_window_view(sizes, 7, 1).sum(-1), 7, 2).sum(-1)[at]
+        inner = sizes[:, 2:-2, 2:-2]
+        n3 = sliding_window_view(sliding_window_view(inner, 3, 1).sum(-1), 3, 2).sum(-1)[at]
+        sets = batch["set_id"].take(pa.array(square[own]))
+        columns = [sets, *(pa.array(c) for c in (i[own], j[own], size[own], n3, n7))]
+        yield pa.RecordBatch.from_arrays(columns, names=["set_id", "i", "j", "size", "n3", "n7"])
+
+
 def cell_neighborhoods(cells: DataFrame) -> DataFrame:
     """Size, n3 and n7 of every non-empty cell.
 
     Takes (set_id, i, j, size) and returns (set_id, i, j, size, n3, n7).
-    Each cell sends its size to the 49 cells whose 7x7 block contains it;
-    summing what a cell receives gives n7, the part from the inner 3x3 gives
-    n3, and the part it sends to itself is its own size, which also tells the
-    non-empty cells apart from empty targets.
+    The cells are gathered in squares, each with the rim of cells around it, so a
+    cell is shuffled once or, near an edge, with up to three neighbouring squares.
     """
-    offset = F.explode(F.sequence(F.lit(-3), F.lit(3)))
-    scattered = (
-        cells.select("set_id", "i", "j", "size")
-        .withColumn("di", offset)
-        .withColumn("dj", offset)
-        .select(
-            "set_id",
-            (F.col("i") + F.col("di")).alias("i"),
-            (F.col("j") + F.col("dj")).alias("j"),
-            F.col("size"),
-            ((F.col("di") == 0) & (F.col("dj") == 0)).alias("own"),
-            ((F.abs(F.col("di")) <= 1) & (F.abs(F.col("dj")) <= 1)).alias("inner"),
-        )
-    )
+    bits = _SQUARE.bit_length() - 1
+
+    def squares(index: str) -> F.Column:
+        ends = F.array(*[F.shiftright(F.col(index) + F.lit(k), bits) for k in (-3, 3)])
+        return F.explode(F.array_distinct(ends))
+
     return (
-        scattered.groupBy("set_id", "i", "j")
-        .agg(
-            F.sum(F.when(F.col("own"), F.col("size"))).alias("size"),
-            F.sum(F.when(F.col("inner"), F.col("size"))).alias("n3"),
-            F.sum("size").alias("n7"),
-        )
-        .where(F.col("size").isNotNull())
+        cells.select("set_id", "i", "j", F.col("size").cast("bigint").alias("size"))
+        .withColumn("si", squares("i"))
+        .withColumn("sj", squares("j"))
+        .groupBy("set_id", "si", "sj")
+        .agg(F.collect_list(F.struct("i", "j", "size")).alias("cells"))
+        .mapInArrow(_block_sums, "set_id bigint, i bigint, j bigint, size bigint, n3 bigint, n7 bigint")
     )
 
 

@@ -130,3 +130,17 @@ def test_far_coordinates_keep_their_neighbours(spark):
     vectors = points.selectExpr("point_id AS vec_id", "set_id", "2 AS dims", "array(x, y) AS coords")
     balls = {r["vec_id"]: r["ball_size"] for r in exact.vector_ball_sizes(vectors, 1.0).collect()}
     assert balls == {1: 2, 2: 2, 3: 1, 4: 1, 5: 1, 6: 1}
+
+
+def test_neighbourhoods_shuffle_few_copies_of_a_cell(spark):
+    """A cell is gathered with its square and the next ones, not with each of 49 cells."""
+    rows = [(1, i, j, i * 100 + j + 1) for i in range(-20, 20) for j in range(-20, 20)]
+    cells = spark.createDataFrame(rows, "set_id bigint, i bigint, j bigint, size bigint")
+    sizes = {(i, j): n for _, i, j, n in rows}
+
+    def block(i, j, k):
+        return sum(sizes.get((i + a, j + b), 0) for a in range(-k, k + 1) for b in range(-k, k + 1))
+
+    found = grid.cell_neighborhoods(cells)
+    assert {tuple(r) for r in found.collect()} == {(1, i, j, n, block(i, j, 1), block(i, j, 3)) for _, i, j, n in rows}
+    assert "sequence(-3" not in found._jdf.queryExecution().toString()
