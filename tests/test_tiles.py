@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from oracle import check
 from rarefield.operators import exact, nearest, tiles
+from rarefield.plans import outliers
 
 POINTS = "point_id bigint, set_id bigint, x double, y double"
 
@@ -55,3 +57,19 @@ def test_only_visits_are_shuffled(crowd, small_tiles):
     assert cut.number > 5
     visits = cut._dealt(locs, "other").count()
     assert 0 < visits < 6 * locs.count() < (away <= 0.7).sum() / 10
+
+
+@pytest.fixture(scope="module")
+def wide(spark):
+    """Made-up vectors of five coordinates: a crowd, repeats and strays."""
+    draw = np.random.default_rng(3)
+    coords = np.concatenate([draw.normal(0, 1, (700, 5)), draw.normal(9, 4, (60, 5)), np.ones((12, 5))])
+    gaps = np.sqrt(((coords[:, None] - coords) ** 2).sum(axis=2))
+    rows = [(k, 1, 5, c) for k, c in enumerate(coords.tolist())]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, set_id bigint, dims int, coords array<double>")
+    return vectors, dict(enumerate((gaps <= 1.5).sum(axis=1).tolist()))
+
+
+def test_wide_vector_balls(wide, small_tiles):
+    vectors, sizes = wide
+    assert {r["vec_id"]: r["ball_size"] for r in exact.vector_ball_sizes(vectors, 1.5).collect()} == sizes
