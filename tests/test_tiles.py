@@ -73,3 +73,10 @@ def wide(spark):
 def test_wide_vector_balls(wide, small_tiles):
     vectors, sizes = wide
     assert {r["vec_id"]: r["ball_size"] for r in exact.vector_ball_sizes(vectors, 1.5).collect()} == sizes
+
+
+def test_wide_vector_outlier_count(wide, small_tiles):
+    vectors, sizes = wide
+    few = sum(n <= 4 for n in sizes.values())
+    assert [tuple(r) for r in exact.vector_exact_outlier_count(vectors, 1.5, 4).collect()] == [(1, len(sizes), few)]
+    assert exact.vector_exact_outlier_count(vectors, 1.5, 0).first()["outliers"] == 0
