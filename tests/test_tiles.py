@@ -80,3 +80,10 @@ def test_wide_vector_outlier_count(wide, small_tiles):
     few = sum(n <= 4 for n in sizes.values())
     assert [tuple(r) for r in exact.vector_exact_outlier_count(vectors, 1.5, 4).collect()] == [(1, len(sizes), few)]
     assert exact.vector_exact_outlier_count(vectors, 1.5, 0).first()["outliers"] == 0
+
+
+def test_crowded_vectors_are_settled_at_home(wide, small_tiles):
+    """Vectors with enough neighbours in their tile visit no other, and the rest stay exact."""
+    vectors, sizes = wide
+    found = {r["vec_id"]: r["ball_size"] for r in exact.vector_exact_outliers(vectors, 1.5, 4).collect()}
+    assert found == {k: n for k, n in sizes.items() if n <= 4}
