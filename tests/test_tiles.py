@@ -87,3 +87,9 @@ def test_crowded_vectors_are_settled_at_home(wide, small_tiles):
     vectors, sizes = wide
     found = {r["vec_id"]: r["ball_size"] for r in exact.vector_exact_outliers(vectors, 1.5, 4).collect()}
     assert found == {k: n for k, n in sizes.items() if n <= 4}
+
+
+def test_wide_vector_top_outliers(wide, small_tiles):
+    vectors, sizes = wide
+    top = exact.vector_top_outliers(vectors, 1.5, 4, 9).orderBy("rank").collect()
+    assert [(r["ball_size"], r["vec_id"]) for r in top] == sorted((n, k) for k, n in sizes.items() if n <= 4)[:9]
