@@ -93,3 +93,7 @@ def test_wide_vector_top_outliers(wide, small_tiles):
     vectors, sizes = wide
     top = exact.vector_top_outliers(vectors, 1.5, 4, 9).orderBy("rank").collect()
     assert [(r["ball_size"], r["vec_id"]) for r in top] == sorted((n, k) for k, n in sizes.items() if n <= 4)[:9]
+
+
+def test_stored_vector_sweep_across_tiles(spark, tiny, small_tiles):
+    check(spark, tiny, outliers.vector_outlier_parameter_sweep, outliers.VECTOR_OUTLIER_PARAMETER_SWEEP_SQL)
