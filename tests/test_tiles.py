@@ -97,3 +97,7 @@ def test_wide_vector_top_outliers(wide, small_tiles):
 
 def test_stored_vector_sweep_across_tiles(spark, tiny, small_tiles):
     check(spark, tiny, outliers.vector_outlier_parameter_sweep, outliers.VECTOR_OUTLIER_PARAMETER_SWEEP_SQL)
+
+
+def test_stored_flags_across_tiles(spark, tiny, small_tiles):
+    check(spark, tiny, outliers.grid_vs_exact_flags, outliers.GRID_VS_EXACT_FLAGS_SQL)
