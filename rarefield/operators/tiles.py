@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 # Locations of a tile, and of a box within it.
 _TILE = 20_000
 _BOX = 48
+# Boxes whose locations are compared with a block at once.
+_LOT = 100
 # Locations of a tile among those that the borders are laid by.
 _SAMPLED = 64
 
@@ -99,6 +101,11 @@ def _boxes(coords: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
     yield from _boxes(coords, rows[order[len(rows) // 2 :]])
 
 
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All numbers of the ranges that begin at ``starts``."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+
+
 class Tile:
     """The locations of one tile, ordered in boxes."""
 
@@ -111,6 +118,11 @@ class Tile:
         self.low = np.minimum.reduceat(self.axes, starts, axis=1)
         self.high = np.maximum.reduceat(self.axes, starts, axis=1)
         self.weights = np.add.reduceat(self.w, starts)
+        self.starts = starts
+        with np.errstate(over="ignore"):
+            squares = (self.axes * self.axes).sum(axis=0)
+            self.factors = np.vstack([-2.0 * self.axes, np.ones(len(squares)), squares])
+        self.widest = squares.max()
 
     def bounds(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Least and largest distance that locations of each box can have from those of a block."""
@@ -128,19 +140,41 @@ class Tile:
             gaps = (block[:, k, None] - axis[chosen] for k, axis in enumerate(self.axes))
             return _distance(gaps), self.w[chosen]
 
+    def count(self, block: np.ndarray, boxes: np.ndarray, reach: float) -> np.ndarray:
+        """Points in the boxes, given by number, within ``reach`` of each location of a block.
+
+        Products of matrices give the squares of all distances, but for a rounding error below
+        ``slack``.  Pairs that are so close to the border are measured one by one.
+        """
+        found = np.zeros(len(block))
+        with np.errstate(over="ignore", invalid="ignore"):
+            squares = (block * block).sum(axis=1)
+            slack = 8 * len(self.factors) * np.finfo(float).eps * (squares.max() + self.widest + reach * reach)
+            low, high = reach * reach - slack, reach * reach + slack
+            factors = np.column_stack([block, squares, np.ones(len(block))])
+            for lot in np.split(boxes, range(_LOT, len(boxes), _LOT)):
+                chosen = _ranges(self.starts[lot], self.sizes[lot])
+                away, w = factors @ self.factors[:, chosen], self.w[chosen].astype(np.float64)
+                sure, beyond = away <= low, away > high
+                found += sure @ w
+                if np.count_nonzero(sure) + np.count_nonzero(beyond) < away.size:
+                    row, there = np.nonzero(~(sure | beyond))
+                    gaps = (block[row, k] - axis[chosen[there]] for k, axis in enumerate(self.axes))
+                    near = _distance(gaps) <= reach
+                    found += np.bincount(row[near], w[there[near]], minlength=len(block))
+        return found.astype(np.int64)
+
 
 def within(tile: Tile, coords: np.ndarray, reach: np.ndarray, enough: int | None) -> np.ndarray:
     """Points of a tile within ``reach``, which is the same for all.  More than ``enough`` need not be exact."""
     found = np.zeros(len(coords), dtype=np.int64)
     for rows in _boxes(coords, np.arange(len(coords))):
-        block = coords[rows]
-        near, far = tile.bounds(block)
+        near, far = tile.bounds(coords[rows])
         inside = far <= reach[0]
-        found[rows] = whole = tile.weights[inside].sum()
-        if enough is None or whole <= enough:
-            distance, w = tile.distances(block, (near <= reach[0]) & ~inside)
-            near = (distance <= reach[0]).astype(np.float64)
-            found[rows] += (near @ w.astype(np.float64)).astype(np.int64)
+        found[rows] = tile.weights[inside].sum()
+        boxes = np.flatnonzero((near <= reach[0]) & ~inside)
+        if len(boxes) and (enough is None or found[rows[0]] <= enough):
+            found[rows] += tile.count(coords[rows], boxes, reach[0])
     return found
 
 

@@ -101,3 +101,14 @@ def test_stored_vector_sweep_across_tiles(spark, tiny, small_tiles):
 
 def test_stored_flags_across_tiles(spark, tiny, small_tiles):
     check(spark, tiny, outliers.grid_vs_exact_flags, outliers.GRID_VS_EXACT_FLAGS_SQL)
+
+
+@pytest.mark.parametrize("stray", [50.0, 1e9, 1e300])
+def test_counts_are_exact_at_the_border(stray):
+    """Many pairs lie at distance 5 exactly, and a stray far away makes products inexact."""
+    coords = np.array([(x, y, 0.0) for x in range(30) for y in range(30)] + [(stray, 0.0, 0.0)])
+    w = np.arange(len(coords)) % 3 + 1
+    with np.errstate(over="ignore"):
+        near = np.sqrt(((coords[:, None] - coords) ** 2).sum(axis=2)) <= 5.0
+    found = tiles.within(tiles.Tile(coords, w), coords, np.full(len(coords), 5.0), None)
+    assert found.tolist() == (near @ w).tolist()
