@@ -27,6 +27,8 @@ _TILE = 20_000
 _BOX = 48
 # Boxes whose locations are compared with a block at once.
 _LOT = 100
+# A search for enough neighbours pauses after so many of the closest boxes.
+_CLOSEST = (4, 20, 100)
 # Locations of a tile among those that the borders are laid by.
 _SAMPLED = 64
 
@@ -173,8 +175,15 @@ def within(tile: Tile, coords: np.ndarray, reach: np.ndarray, enough: int | None
         inside = far <= reach[0]
         found[rows] = tile.weights[inside].sum()
         boxes = np.flatnonzero((near <= reach[0]) & ~inside)
-        if len(boxes) and (enough is None or found[rows[0]] <= enough):
-            found[rows] += tile.count(coords[rows], boxes, reach[0])
+        if enough is None:
+            lots = [boxes]
+        else:  # The closest boxes settle most locations of a crowd.
+            lots = np.split(boxes[np.argsort(far[boxes])], _CLOSEST)
+        for lot in lots:
+            if enough is not None:
+                rows = rows[found[rows] <= enough]
+            if len(rows) and len(lot):
+                found[rows] += tile.count(coords[rows], np.sort(lot), reach[0])
     return found
 
 

@@ -112,3 +112,22 @@ def test_counts_are_exact_at_the_border(stray):
         near = np.sqrt(((coords[:, None] - coords) ** 2).sum(axis=2)) <= 5.0
     found = tiles.within(tiles.Tile(coords, w), coords, np.full(len(coords), 5.0), None)
     assert found.tolist() == (near @ w).tolist()
+
+
+def test_closest_boxes_settle_a_crowd(monkeypatch):
+    """Locations with enough neighbours nearby are not compared with all others in reach."""
+    coords = np.random.default_rng(5).normal(0, 1, (6000, 4))
+    tile, compared, count = tiles.Tile(coords, np.ones(6000, dtype=np.int64)), [], tiles.Tile.count
+
+    def counted(self, block, boxes, reach):
+        compared.append(len(block) * self.sizes[boxes].sum())
+        return count(self, block, boxes, reach)
+
+    monkeypatch.setattr(tiles.Tile, "count", counted)
+    reach = np.full(len(coords), 1.5)
+    every = tiles.within(tile, coords, reach, None)
+    whole = sum(compared)
+    compared.clear()
+    some = tiles.within(tile, coords, reach, 5)
+    assert sum(compared) < whole / 4
+    assert np.array_equal(some[every <= 5], every[every <= 5]) and (some[every > 5] > 5).all()
