@@ -369,10 +369,14 @@ def grid_vs_exact_flags(spark: SparkSession, tables_dir: str, d: float = 1.0, m:
     """Per point: grid bounds, exact ball size, class and outlier flag."""
     grid.check_count("m", m, 0)
     points = load_usable_points(spark, tables_dir)
-    cells = grid.neighborhoods(points, d).select("set_id", "i", "j", "n3", "n7")
-    flagged = grid.assign_cells(points, d).join(cells, ["set_id", "i", "j"])
-    balls = exact.ball_sizes(points, d)
-    return flagged.join(balls, ["point_id", "set_id"]).select(
+    grid.check_distance(d)
+    locs = stable(exact.location_weights(points))
+    sizes = exact.located_locations(locs, d).groupBy("set_id", "i", "j").agg(F.sum("w").alias("size"))
+    cells = grid.cell_neighborhoods(sizes).select("set_id", "i", "j", "n3", "n7")
+    # A point takes its ball size along to its cell, so no table of all points is joined by id.
+    balls = exact.location_ball_sizes(locs, d).drop("w")
+    sized = points.select("point_id", "set_id", "x", "y").join(balls, ["set_id", "x", "y"])
+    return exact.located_locations(sized, d).join(cells, ["set_id", "i", "j"]).select(
         "point_id",
         "set_id",
         "n3",
