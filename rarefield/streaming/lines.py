@@ -2,8 +2,9 @@
 
 Such lines carry neither a key nor a position, so the job numbers them itself.
 A batch is cut into the pieces in which its source delivers it (the splits of
-its files, or the partitions of any other source).  Counts per piece tell where
-the n-th item lies; only pieces up to there are numbered, each on its own.
+its files, or the partitions of any other source), and these into blocks of some
+thousand lines.  Counts per block tell where the n-th item lies; only blocks up to
+there are numbered, each on its own, so a long file does not fill a task.
 
 Every batch stores its numbered lines under its batch id, and then how many
 lines and items have been seen.  A batch that is repeated after a stop starts
@@ -27,6 +28,9 @@ NUMBERED_SCHEMA = "line_no bigint, item_no bigint, item bigint"
 REJECTS_SCHEMA = "line_no bigint, line string"
 SEEN_SCHEMA = "lines bigint, items bigint"
 
+# A block has up to two to the power of this many lines.
+_BLOCK_BITS = 14
+
 
 def read_text_lines(spark: SparkSession, path: str, max_files_per_trigger: int = 64) -> DataFrame:
     """Lines of the text files in a folder, and of those that land there later.
@@ -90,24 +94,28 @@ class LineStreamSink:
             F.col("value").alias("line"),
             parse_item(F.col("value")).alias("item"),
         )
-        # One row per piece, so a window over all of them stays small.
-        earlier = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-        pieces = (
-            typed.groupBy("piece")
+        # Places count the rows of a partition, so a block is a run of lines that follow each other.
+        typed = typed.withColumn("block", F.shiftright("place", _BLOCK_BITS))
+        # One row per block, so a window over all of them stays small.
+        earlier = Window.orderBy("piece", "block").rowsBetween(Window.unboundedPreceding, -1)
+        blocks = (
+            typed.groupBy("piece", "block")
             .agg(F.count(F.lit(1)).alias("lines"), F.count("item").alias("items"))
             .select(
                 "piece",
+                "block",
                 (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) + lines).alias("lines_before"),
                 (F.coalesce(F.sum("items").over(earlier), F.lit(0)) + items).alias("items_before"),
             )
             .where(F.col("items_before") < self.n)
         )
-        upto = Window.partitionBy("piece").orderBy("place").rowsBetween(
+        # Every block has lines, so the number of those before it is its own.
+        upto = Window.partitionBy("lines_before").orderBy("place").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
         item_no = F.col("items_before") + F.count("item").over(upto)
         numbered = (
-            typed.join(broadcast_if_small(stable(pieces)), "piece")
+            typed.join(broadcast_if_small(stable(blocks)), ["piece", "block"])
             .withColumn("line_no", F.col("lines_before") + F.row_number().over(upto))
             .withColumn("item_no", item_no)
             .where(
@@ -119,9 +127,9 @@ class LineStreamSink:
     def prefix(self) -> DataFrame:
         """The first n items as one stream, (stream_id, seq, item), ``seq`` counting them from 1."""
         stored = ledger.read_all(self.spark, self.items_dir, NUMBERED_SCHEMA)
-        return stored.select(
-            F.lit(0).cast("bigint").alias("stream_id"), F.col("item_no").alias("seq"), "item"
-        )
+        one = F.lit(0).cast("bigint").alias("stream_id")
+        # Materialised, because a constant key would turn later joins by stream into loops over pairs.
+        return stable(stored.select(one, F.col("item_no").alias("seq"), "item"))
 
     def rejects(self) -> DataFrame:
         """(line_no, line) of the lines before the n-th item that give no item."""

@@ -97,3 +97,23 @@ def test_folder_without_items(spark, tmp_path):
     source = sl.read_text_lines(spark, str(tmp_path / "in"))
     found = text_stream_frequent_items_run(spark, source, n=3, state_dir=str(tmp_path / "state"))
     assert found.columns == ["method", "item", "estimate", "truly_frequent"] and found.count() == 0
+
+
+def test_long_files_are_numbered_in_blocks(spark, tmp_path, monkeypatch):
+    """Only blocks up to the n-th item are sorted, however long their file is."""
+    monkeypatch.setattr(sl, "_BLOCK_BITS", 3)
+    _land(str(tmp_path / "in"), 0, ["x" if k % 5 == 0 else str(k) for k in range(1000)])
+    _land(str(tmp_path / "in"), 1, map(str, range(1000, 1100)))
+    joined = []
+    monkeypatch.setattr(sl, "broadcast_if_small", lambda blocks: joined.append(blocks.count()) or blocks)
+    for n, blocks in ((20, 4), (850, 132)):
+        sink = sl.run_line_stream(spark, sl.read_text_lines(spark, str(tmp_path / "in")), str(tmp_path / f"{n}"), n)
+        items = [k for k in range(1100) if k % 5 or k >= 1000][:n]
+        assert _stored(sink) == (list(enumerate(items, 1)), [(k + 1, "x") for k in range(0, min(items[-1], 1000), 5)])
+        assert joined.pop() == blocks
+
+
+def test_methods_join_by_stream(spark, tmp_path):
+    _land(str(tmp_path / "in"), 0, LINES)
+    found = text_stream_frequent_items_run(spark, sl.read_text_lines(spark, str(tmp_path / "in")), n=6)
+    assert "NestedLoop" not in found._jdf.queryExecution().executedPlan().toString()
