@@ -18,7 +18,7 @@ import math
 import os
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -103,28 +103,39 @@ def _encoder(rules: bytes, end_id: int, kind: str) -> WordEncoder:
     return WordEncoder(rules, end_id, kind)
 
 
-def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, kind: str = "<u4"):
-    """Column function from text to packed ids of numpy type ``kind``, the end id last.
+def word_packer(
+    spark: SparkSession, tokenizer_file: str, end_id: int, kind: str = "<u4"
+) -> Callable[[pa.Array], pa.Array]:
+    """Function from an Arrow array of texts to their packed ids of numpy type ``kind``, the end id last.
 
-    A null text counts as empty.  The driver reads the file, so executors need no
-    copy.  See :class:`WordEncoder` for the tokenizers that fit.
+    It runs in tasks.  A null text counts as empty.  The driver reads the file, so executors
+    need no copy.  See :class:`WordEncoder` for the tokenizers that fit.
     """
     with open(tokenizer_file, "rb") as file:
         shared = spark.sparkContext.broadcast(file.read())
 
-    @F.arrow_udf("binary")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def pack(texts: pa.Array) -> pa.Array:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = _encoder(shared.value, end_id, kind)
-        for texts in batches:
-            packed, waiting, size = [], [], 0
-            for text in texts.cast(pa.large_binary()):
-                waiting.append(text.as_py() or b"")
-                size += len(waiting[-1])
-                if size > TEXT_BYTES:
-                    packed += encoder.encode(waiting)
-                    waiting, size = [], 0
-            yield pa.array(packed + encoder.encode(waiting), pa.binary())
+        packed, waiting, size = [], [], 0
+        for text in texts.cast(pa.large_binary()):
+            waiting.append(text.as_py() or b"")
+            size += len(waiting[-1])
+            if size > TEXT_BYTES:
+                packed += encoder.encode(waiting)
+                waiting, size = [], 0
+        return pa.array(packed + encoder.encode(waiting), pa.binary())
+
+    return pack
+
+
+def word_encoder(spark: SparkSession, tokenizer_file: str, end_id: int, kind: str = "<u4"):
+    """:func:`word_packer` as a column function."""
+    pack = word_packer(spark, tokenizer_file, end_id, kind)
+
+    @F.arrow_udf("binary")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(pack, batches)
 
     return encode
 
@@ -195,10 +206,14 @@ def _index_bucket(rows: pa.Table) -> pa.Table:
     )
 
 
-def write_token_files(rows: DataFrame, folder: str, kind: str = "<u4") -> None:
+def write_token_files(
+    rows: DataFrame, folder: str, kind: str = "<u4", pack: Callable[[pa.Array], pa.Array] | None = None
+) -> None:
     """Write (key, ids) to token files under ``folder``, with their index.
 
-    ``ids`` are packed as the numpy type ``kind``, ``<u2`` or ``<u4``.
+    ``ids`` are packed as the numpy type ``kind``, ``<u2`` or ``<u4``.  With ``pack``, the
+    column holds what that function makes ids of: then one Python worker encodes and writes,
+    where an encoded column would take a second one for every task.
 
     The rows come in order: partition by partition, and sorted by key inside.
     Equal keys share a partition and are told apart by their copy number, from 0.
@@ -218,7 +233,8 @@ def write_token_files(rows: DataFrame, folder: str, kind: str = "<u4") -> None:
                 store.create_dir(f"{base}/ids")
                 out = store.open_output_stream(f"{base}/ids/{name}")
             copies, starts, sizes = [], [], []
-            for key, ids in zip(batch["key"].to_pylist(), batch["ids"]):
+            packed = pack(batch["ids"]) if pack else batch["ids"]
+            for key, ids in zip(batch["key"].to_pylist(), packed):
                 copy = copy + 1 if copy >= 0 and key == last else 0
                 last = key
                 out.write(ids.as_buffer())
@@ -356,16 +372,16 @@ def document_token_files(
     tokenizer_file = tokenizer_file or os.path.join(
         os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"
     )
-    encode = word_encoder(spark, tokenizer_file, end_id, "<u2")  # it has fewer than 65,536 ids
+    pack = word_packer(spark, tokenizer_file, end_id, "<u2")  # it has fewer than 65,536 ids
     folder = work_dir(spark, "token-files")
     documents = table(spark, tables_dir, "documents")
     write_token_files(
-        documents.select(F.col("doc_id").alias("key"), "text")
+        documents.select(F.col("doc_id").alias("key"), F.col("text").alias("ids"))
         .repartitionByRange("key")
-        .sortWithinPartitions("key")
-        .select("key", encode("text").alias("ids")),
+        .sortWithinPartitions("key"),
         folder,
         "<u2",
+        pack,
     )
     copies = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id")) - 1
     keys = documents.select(F.col("doc_id").alias("key"), copies.cast("long").alias("copy"))

@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -67,6 +68,19 @@ def test_documents_equal_the_tokenizer(spark, tmp_path):
     assert [tuple(r) for r in got] == expected
 
 
+def test_one_worker_encodes_and_writes(spark, tmp_path):
+    """Ids made while writing are read back like given ones."""
+    rows = spark.createDataFrame([(k, "a" * k) for k in range(50)], "key long, ids string").coalesce(1)
+
+    def pack(texts):
+        return pa.array([np.arange(len(text.as_py()), dtype="<u2").tobytes() for text in texts], pa.binary())
+
+    write_token_files(rows.sortWithinPartitions("key"), f"file://{tmp_path}/files", "<u2", pack)
+    asked = rows.selectExpr("key", "0L AS copy")
+    found = {r["key"]: bytes(r["ids"]) for r in read_token_files(asked, f"file://{tmp_path}/files").collect()}
+    assert found == {k: np.arange(k, dtype="<u4").tobytes() for k in range(50)}
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(
         f"{tmp_path}/documents.parquet"
