@@ -25,10 +25,16 @@ from pyspark.sql import functions as F
 # Locations of a tile, and of a box within it.
 _TILE = 20_000
 _BOX = 48
+# Locations that are counted at once.
+_BLOCK = 200
+# Axes along which boxes are cut.
+_CUT = 3
 # Boxes whose locations are compared with a block at once.
-_LOT = 100
+_LOT = 25
 # A search for enough neighbours pauses after so many of the closest boxes.
 _CLOSEST = (4, 20, 100)
+# Up to this part of all pairs, those within reach are measured one by one.
+_FEW = 0.01
 # Locations of a tile among those that the borders are laid by.
 _SAMPLED = 64
 
@@ -90,17 +96,30 @@ def _distance(gaps: Iterable[np.ndarray]) -> np.ndarray:
     return np.sqrt(total, out=total)
 
 
-def _boxes(coords: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """The rows in groups of close locations."""
-    if len(rows) <= _BOX:
+def _boxes(coords: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Row numbers in groups of up to ``size`` close locations.
+
+    Only the few axes with the widest spread are cut.  Boxes halved once along each of many axes
+    would all touch one another; boxes that are thin along some of them leave most others out of reach.
+    """
+    axes = np.arange(coords.shape[1])
+    if len(axes) > _CUT and len(coords) > size:
+        tenth = len(coords) // 10
+        ordered = np.partition(coords, [tenth, len(coords) - 1 - tenth], axis=0)
+        with np.errstate(over="ignore"):
+            axes = np.argsort(ordered[tenth] - ordered[len(coords) - 1 - tenth])[:_CUT]
+    return _parts(coords[:, axes], np.arange(len(coords)), size)
+
+
+def _parts(there: np.ndarray, rows: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    if len(rows) <= size:
         yield rows
         return
-    there = coords[rows]
     with np.errstate(over="ignore"):
         axis = int(np.argmax(there.max(axis=0) - there.min(axis=0)))
     order = np.argpartition(there[:, axis], len(rows) // 2)
-    yield from _boxes(coords, rows[order[: len(rows) // 2]])
-    yield from _boxes(coords, rows[order[len(rows) // 2 :]])
+    for half in np.split(order, [len(rows) // 2]):
+        yield from _parts(there[half], rows[half], size)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -112,7 +131,7 @@ class Tile:
     """The locations of one tile, ordered in boxes."""
 
     def __init__(self, coords: np.ndarray, w: np.ndarray):
-        boxes = list(_boxes(coords, np.arange(len(coords))))
+        boxes = list(_boxes(coords, _BOX))
         order = np.concatenate(boxes)
         self.sizes = np.array([len(box) for box in boxes])
         starts = np.cumsum(self.sizes) - self.sizes
@@ -123,7 +142,7 @@ class Tile:
         self.starts = starts
         with np.errstate(over="ignore"):
             squares = (self.axes * self.axes).sum(axis=0)
-            self.factors = np.vstack([-2.0 * self.axes, np.ones(len(squares)), squares])
+            self.factors = np.column_stack([-2.0 * self.axes.T, np.ones(len(squares)), squares])
         self.widest = squares.max()
 
     def bounds(self, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,26 +170,35 @@ class Tile:
         found = np.zeros(len(block))
         with np.errstate(over="ignore", invalid="ignore"):
             squares = (block * block).sum(axis=1)
-            slack = 8 * len(self.factors) * np.finfo(float).eps * (squares.max() + self.widest + reach * reach)
+            slack = 8 * self.factors.shape[1] * np.finfo(float).eps * (squares.max() + self.widest + reach * reach)
             low, high = reach * reach - slack, reach * reach + slack
             factors = np.column_stack([block, squares, np.ones(len(block))])
             for lot in np.split(boxes, range(_LOT, len(boxes), _LOT)):
                 chosen = _ranges(self.starts[lot], self.sizes[lot])
-                away, w = factors @ self.factors[:, chosen], self.w[chosen].astype(np.float64)
-                sure, beyond = away <= low, away > high
-                found += sure @ w
-                if np.count_nonzero(sure) + np.count_nonzero(beyond) < away.size:
-                    row, there = np.nonzero(~(sure | beyond))
-                    gaps = (block[row, k] - axis[chosen[there]] for k, axis in enumerate(self.axes))
-                    near = _distance(gaps) <= reach
-                    found += np.bincount(row[near], w[there[near]], minlength=len(block))
+                away = factors @ self.factors[chosen].T
+                close = away <= high if np.isfinite(high) else np.ones(away.shape, dtype=bool)
+                n_close = np.count_nonzero(close)
+                if not n_close:
+                    continue
+                w = self.w[chosen].astype(np.float64)
+                if n_close > _FEW * close.size:
+                    sure = away <= low
+                    found += sure @ w
+                    close ^= sure
+                # Few of the rows have such pairs, so that most need no second look.
+                rows = np.flatnonzero(close.any(axis=1))
+                row, there = np.nonzero(close[rows])
+                row = rows[row]
+                gaps = (block[row, k] - axis[chosen[there]] for k, axis in enumerate(self.axes))
+                near = _distance(gaps) <= reach
+                found += np.bincount(row[near], w[there[near]], minlength=len(block))
         return found.astype(np.int64)
 
 
 def within(tile: Tile, coords: np.ndarray, reach: np.ndarray, enough: int | None) -> np.ndarray:
     """Points of a tile within ``reach``, which is the same for all.  More than ``enough`` need not be exact."""
     found = np.zeros(len(coords), dtype=np.int64)
-    for rows in _boxes(coords, np.arange(len(coords))):
+    for rows in _boxes(coords, _BLOCK):
         near, far = tile.bounds(coords[rows])
         inside = far <= reach[0]
         found[rows] = tile.weights[inside].sum()
@@ -192,7 +220,7 @@ def nearest(tile: Tile, coords: np.ndarray, reach: np.ndarray, m: int) -> Iterat
 
     Locations beyond ``reach`` may be missing.
     """
-    for rows in _boxes(coords, np.arange(len(coords))):
+    for rows in _boxes(coords, _BOX):
         block = coords[rows]
         near, far = tile.bounds(block)
         # The nearest boxes with more than m points bound the search for the whole block.
@@ -320,7 +348,7 @@ class Tiles:
         # As many partitions as tiles, up to a number that keeps all cores busy: the work of a
         # tile is more than its few bytes tell.
         usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        partitions = min(self.number + len(self.trees), max(usual, self.number // 8))
+        partitions = min(self.number + len(self.trees), max(4 * usual, self.number // 8))
         return (
             rows.repartition(partitions, "set_id", "tile")
             .sortWithinPartitions("set_id", "tile", "visits")

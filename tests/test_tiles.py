@@ -131,3 +131,20 @@ def test_closest_boxes_settle_a_crowd(monkeypatch):
     some = tiles.within(tile, coords, reach, 5)
     assert sum(compared) < whole / 4
     assert np.array_equal(some[every <= 5], every[every <= 5]) and (some[every > 5] > 5).all()
+
+
+def test_boxes_of_wide_vectors_are_thin(monkeypatch):
+    """With many coordinates, most locations of a tile are still out of reach of a block."""
+    coords = np.random.default_rng(6).normal(0, 22, (20_000, 8))
+    tile, compared, count = tiles.Tile(coords, np.ones(20_000, dtype=np.int64)), [], tiles.Tile.count
+
+    def counted(self, block, boxes, reach):
+        compared.append(len(block) * self.sizes[boxes].sum())
+        return count(self, block, boxes, reach)
+
+    monkeypatch.setattr(tiles.Tile, "count", counted)
+    found = tiles.within(tile, coords, np.full(20_000, 5.0), 10)
+    assert sum(compared) < 20_000**2 / 5
+    some = slice(0, 20_000, 100)
+    near = np.sqrt(((coords[some, None] - coords) ** 2).sum(axis=2)) <= 5.0
+    assert np.array_equal(found[some], near.sum(axis=1))
