@@ -183,8 +183,12 @@ def vector_location_ball_sizes(locs: DataFrame, d: Threshold, enough: int | None
 def _vector_balls(vectors: DataFrame, d: Threshold, enough: int | None = None) -> DataFrame:
     grid.check_distance(d)
     balls = vector_location_ball_sizes(stable(vector_weights(vectors)), d, enough)
-    return vectors.join(balls.drop("w"), ["set_id", "coords"]).select(
-        "vec_id", "set_id", "ball_size"
+    # Sorting by a hash first spares the join most comparisons of whole vectors.
+    key = F.xxhash64("set_id", "coords").alias("key")
+    return (
+        vectors.select(key, "vec_id", "set_id", "coords")
+        .join(balls.select(key, "set_id", "coords", "ball_size"), ["key", "set_id", "coords"])
+        .select("vec_id", "set_id", "ball_size")
     )
 
 

@@ -148,3 +148,10 @@ def test_boxes_of_wide_vectors_are_thin(monkeypatch):
     some = slice(0, 20_000, 100)
     near = np.sqrt(((coords[some, None] - coords) ** 2).sum(axis=2)) <= 5.0
     assert np.array_equal(found[some], near.sum(axis=1))
+
+
+def test_join_of_vectors_sorts_by_hash(wide):
+    """Whole vectors are compared only where their hashes are equal."""
+    vectors, _ = wide
+    plan = exact.vector_top_outliers(vectors, 1.5, 4, 9)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort [key#" in plan
