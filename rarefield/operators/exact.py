@@ -20,6 +20,7 @@ are settled there.
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -161,11 +162,53 @@ def vector_weights(vectors: DataFrame) -> DataFrame:
     )
 
 
-def vector_location_ball_sizes(locs: DataFrame, d: Threshold, enough: int | None = None) -> DataFrame:
+def _few_at_distances(locs: DataFrame, ds: tuple[float, ...], enough: int) -> DataFrame:
+    """(set_id, coords, w, d, ball_size) with ball sizes up to ``enough``, from one search for all distances."""
+    ds = tuple(sorted(float(d) for d in ds))
+    names = [f"c{k}" for k in range(len(ds))]
+
+    def counted(tiles: Tiles, least: int, **asked) -> DataFrame:
+        def answer(tile, coords, reach):
+            found = np.zeros((len(ds), len(coords)), dtype=np.int64)
+            for k in reversed(range(len(ds))):
+                rows = np.flatnonzero(reach >= ds[k])
+                if k + 1 < len(ds):
+                    # Who has no neighbours here within a distance has none within a shorter one.
+                    alone = (reach[rows] >= ds[k + 1]) & (found[k + 1, rows] <= least)
+                    found[k, rows[alone]] = found[k + 1, rows[alone]]
+                    rows = rows[~alone]
+                if len(rows):
+                    found[k, rows] = within(tile, coords[rows], np.full(len(rows), ds[k]), enough)
+            return {name: pa.array(c) for name, c in zip(names, found)}
+
+        return tiles.search(answer, ", ".join(f"{name} bigint" for name in names), **asked)
+
+    locs = locs.where("set_id IS NOT NULL").select("set_id", "coords", "w", F.lit(ds[-1]).alias("reach"))
+    tiles = Tiles(locs)
+    few = stable(counted(tiles, 1, home=locs).where(F.col(names[0]) <= int(enough)))
+    # The widest distance at which a vector can still have few neighbours.
+    reach = F.coalesce(*[F.when(F.col(c) <= int(enough), F.lit(d)) for c, d in reversed(list(zip(names, ds)))])
+    visits = counted(tiles, 0, away=few.select("set_id", "coords", "w", reach.alias("reach")))
+    sizes = F.array(*[F.struct(F.lit(d).alias("d"), F.sum(c).alias("ball_size")) for c, d in zip(names, ds)])
+    return (
+        few.unionByName(visits)
+        .groupBy("set_id", "coords")
+        .agg(F.first("w").alias("w"), sizes.alias("sizes"))
+        .select("set_id", "coords", "w", F.inline("sizes"))
+        .where(F.col("ball_size") <= int(enough))
+    )
+
+
+def vector_location_ball_sizes(
+    locs: DataFrame, d: Threshold | tuple[float, ...], enough: int | None = None
+) -> DataFrame:
     """(set_id, coords, w, ball_size) for distinct vectors, given as a materialised table.
 
-    With ``enough``, vectors with more neighbours than that are left out.
+    With ``enough``, vectors with more neighbours than that are left out.  Then ``d`` may be
+    several distances, and the result has a column ``d``.
     """
+    if isinstance(d, tuple):
+        return _few_at_distances(locs, d, enough)
     locs = with_threshold(locs.where("set_id IS NOT NULL"), d).select(
         "set_id", "coords", "w", F.col("_d").alias("reach")
     )

@@ -172,37 +172,30 @@ VECTOR_SWEEP_DISTANCES = (2.0, 5.0, 10.0, 20.0)
 def vector_outlier_parameter_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact vector outlier counts per spatial set over a grid of (d, m).
 
-    For each d the ball sizes of the distinct vectors are measured once, as far as
+    The ball sizes of the distinct vectors are measured in one search for all d, as far as
     the largest m asks, and every m is read off them:
     (set_id, d, m, valid_vectors, exact_outliers).
     """
     locs = stable(exact.vector_weights(load_usable_vectors(spark, tables_dir)))
     totals = locs.groupBy("set_id").agg(F.sum("w").alias("valid_vectors"))
-    ms = F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in SWEEP_COUNTS]))
-    parts = []
-    for d in VECTOR_SWEEP_DISTANCES:
-        found = (
-            exact.vector_location_ball_sizes(locs, d, max(SWEEP_COUNTS))
-            .select("set_id", "w", "ball_size", ms.alias("m"))
-            .where(F.col("ball_size") <= F.col("m"))
-            .groupBy("set_id", "m")
-            .agg(F.sum("w").alias("exact_outliers"))
-        )
-        parts.append(
-            totals.select("set_id", "valid_vectors", ms.alias("m"))
-            .join(found, ["set_id", "m"], "left")
-            .select(
-                "set_id",
-                F.lit(float(d)).alias("d"),
-                "m",
-                "valid_vectors",
-                F.coalesce("exact_outliers", F.lit(0)).cast("bigint").alias("exact_outliers"),
-            )
+    ds = F.explode(F.array(*[F.lit(float(d)) for d in VECTOR_SWEEP_DISTANCES])).alias("d")
+    ms = F.explode(F.array(*[F.lit(int(m)).cast("bigint") for m in SWEEP_COUNTS])).alias("m")
+    found = (
+        exact.vector_location_ball_sizes(locs, VECTOR_SWEEP_DISTANCES, max(SWEEP_COUNTS))
+        .select("set_id", "w", "d", "ball_size", ms)
+        .where(F.col("ball_size") <= F.col("m"))
+        .groupBy("set_id", "d", "m")
+        .agg(F.sum("w").alias("exact_outliers"))
+    )
+    return (
+        totals.select("set_id", "valid_vectors", ds)
+        .select("set_id", "d", "valid_vectors", ms)
+        .join(found, ["set_id", "d", "m"], "left")
+        .select(
+            "set_id", "d", "m", "valid_vectors",
+            F.coalesce("exact_outliers", F.lit(0)).cast("bigint").alias("exact_outliers"),
         )
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    )
 
 
 VECTOR_OUTLIER_PARAMETER_SWEEP_SQL = """

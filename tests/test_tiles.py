@@ -155,3 +155,18 @@ def test_join_of_vectors_sorts_by_hash(wide):
     vectors, _ = wide
     plan = exact.vector_top_outliers(vectors, 1.5, 4, 9)._jdf.queryExecution().executedPlan().toString()
     assert "Sort [key#" in plan
+
+
+@pytest.mark.parametrize("enough", [0, 4, 60])
+def test_several_distances_in_one_search(wide, small_tiles, enough):
+    vectors, _ = wide
+    locs = exact.vector_weights(vectors).localCheckpoint()
+    ds = (0.5, 1.5, 4.0)
+    found = exact.vector_location_ball_sizes(locs, ds, enough).collect()
+    sizes = {(r["d"], tuple(r["coords"])): (r["w"], r["ball_size"]) for r in found}
+    assert len(sizes) == len(found)
+    expected = {}
+    for d in ds:
+        for r in exact.vector_location_ball_sizes(locs, d).where(f"ball_size <= {enough}").collect():
+            expected[d, tuple(r["coords"])] = r["w"], r["ball_size"]
+    assert sizes == expected
